@@ -45,7 +45,8 @@ rx AS (
     SELECT visit_id, string_agg(item, '; ' ORDER BY item COLLATE "binary") AS prescription
     FROM rx_items GROUP BY visit_id),
 exam_reason AS (
-    SELECT record_id, arg_min(reason, exam_id) AS reason FROM exams GROUP BY record_id),
+    SELECT e.record_id, e.reason FROM exams e
+    WHERE e.exam_id = (SELECT min(x.exam_id) FROM exams x WHERE x.record_id = e.record_id)),
 first_appt AS (
     SELECT a.record_id, a.created_by, CAST(a.due_at AS DATE) AS due_date
     FROM appointments a

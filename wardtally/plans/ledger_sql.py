@@ -189,20 +189,30 @@ LEFT JOIN cat odoc ON odoc.kind = 'staff' AND odoc.id = tf.assistant_id
 LEFT JOIN cat pdoc ON pdoc.kind = 'staff' AND pdoc.id = tf.performer_id
 """
 
-# The 40-column ledger of lines admitted in [${start}, ${end}], one copy per
-# owner whose range covers the admission day.
-REVENUE_LEDGER_SQL = f"""
-WITH {COMMON_CTES_SQL},
+# CTEs ending in ``ledger``: the 40-column ledger of lines admitted in
+# [${start}, ${end}], one copy per owner whose range covers the admission day.
+LEDGER_CTES_SQL = f"""
+{COMMON_CTES_SQL},
 lines AS MATERIALIZED ({SERVICE_REVENUE_LINES_SQL}
     UNION ALL BY NAME
-    {MEDICINE_REVENUE_LINES_SQL})
-SELECT x.* EXCLUDE (line_id, referrer_code), o.salesperson
-FROM lines x
-LEFT JOIN referrer_owners o
-    ON o.referrer_code = x.referrer_code AND o.group_name = x.referrer_group
-    AND x.admission_date BETWEEN o.valid_from AND coalesce(o.valid_to, ${{end}})
-WHERE x.admission_date BETWEEN ${{start}} AND ${{end}}
+    {MEDICINE_REVENUE_LINES_SQL}),
+ledger AS MATERIALIZED (
+    SELECT x.* EXCLUDE (line_id, referrer_code), o.salesperson
+    FROM lines x
+    LEFT JOIN referrer_owners o
+        ON o.referrer_code = x.referrer_code AND o.group_name = x.referrer_group
+        AND x.admission_date BETWEEN o.valid_from AND coalesce(o.valid_to, ${{end}})
+    WHERE x.admission_date BETWEEN ${{start}} AND ${{end}})
 """
 
+REVENUE_LEDGER_SQL = f"WITH {LEDGER_CTES_SQL}\nSELECT * FROM ledger"
+
+# The treating-doctor variant: service lines name the first treatment's performer.
+REVENUE_LEDGER_TREATING_DOCTOR_SQL = REVENUE_LEDGER_SQL.replace(
+    "s.performer_id AS performer_id, pdoc.name AS performer",
+    "ft.performer_id AS performer_id, pdoc.name AS performer").replace(
+    "LEFT JOIN cat pdoc ON pdoc.kind = 'staff' AND pdoc.id = s.performer_id",
+    "LEFT JOIN cat pdoc ON pdoc.kind = 'staff' AND pdoc.id = ft.performer_id")
+
 SERVICE_REVENUE_LINES_FULL_SQL = f"WITH {COMMON_CTES_SQL}\n{SERVICE_REVENUE_LINES_SQL}"
 MEDICINE_REVENUE_LINES_FULL_SQL = f"WITH {COMMON_CTES_SQL}\n{MEDICINE_REVENUE_LINES_SQL}"

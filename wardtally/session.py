@@ -46,12 +46,24 @@ def build_session(app_name: str = "wardtally", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state put it here, so that a lost
-    executor never takes the only copy with it.
+    Jobs that cut lineage, keep streaming state or stage report targets put
+    them here, so that a lost executor never takes the only copy with it.
+    When the setting is absent, the context's checkpoint folder is used, and
+    failing that a folder under the session's warehouse location (the
+    cluster's shared table store), which also becomes the context's
+    checkpoint folder.  A machine-local temporary folder is never chosen.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_wardtally_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+    return path.rstrip("/")
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one run of ``name``."""
+    import uuid
+    return f"{checkpoint_dir(spark)}/{name}/{uuid.uuid4().hex}"
