@@ -469,3 +469,15 @@ FROM {name}"""
         ("medicine_bills", ["bill_id"]), ("medicines", ["line_id"]), ("appointments", ["appointment_id"]),
         ("exams", ["exam_id"]), ("referrer_owners", ["referrer_code", "group_name", "valid_from"]),
         ("catalog", ["kind", "id"])])
+
+DAILY_REVENUE_STREAM_SQL = """
+SELECT CAST(performed_at AS DATE) AS service_date, count(*) AS lines,
+       CAST(sum(total - other_source) AS DOUBLE) AS revenue
+FROM services WHERE quantity <> 0 GROUP BY ALL
+"""
+
+BOOKING_COUNTS_STREAM_SQL = """
+SELECT CAST(created_at AS DATE) AS created_date, room_id, count(*) AS appointments,
+       count(DISTINCT visit_id) AS visits
+FROM appointments GROUP BY ALL
+"""

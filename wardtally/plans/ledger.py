@@ -43,10 +43,15 @@ LINE_COLUMNS = ("line_id",) + LEDGER_COLUMNS[:-1] + ("referrer_code",)
 
 
 def conform(df: DataFrame, schema_columns: tuple[str, ...]) -> DataFrame:
-    """Select ``schema_columns`` in order with the ledger types (plus line_id, referrer_code)."""
+    """Select ``schema_columns`` in order with the ledger types (plus line_id, referrer_code).
+
+    Only columns whose type differs are cast, which keeps the plan small.
+    """
     types = {f.name: f.dataType for f in LEDGER_SCHEMA.fields}
     types.update(line_id=_L, referrer_code=_S)
-    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in schema_columns])
+    have = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[F.col(c) if have.get(c) == types[c] else F.col(c).cast(types[c]).alias(c)
+                       for c in schema_columns])
 
 
 def visit_facts(t: Tables) -> DataFrame:

@@ -430,3 +430,37 @@ def approx_line_revenue_quantiles(spark: SparkSession, location: str) -> DataFra
 
 def approx_top_referrers(spark: SparkSession, location: str) -> DataFrame:
     return approximate.approx_top_referrers(load_tables(spark, location).services)
+
+
+# -- streams -------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str, target: str | None, checkpoint: str | None):
+    base = work_path(spark, f"streams/{name}")
+    return target or f"{base}/sink", checkpoint or f"{base}/checkpoint"
+
+
+def _table_glob(location: str, name: str) -> str:
+    """A glob naming a table's files, usable as a stream source for a one-file table."""
+    return f"{location.rstrip('/')}/{name}.parq*"
+
+
+def daily_revenue_stream(spark: SparkSession, location: str, source: str | None = None,
+                         target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    from .streaming import jobs as stream_jobs
+    sink, ckpt = _stream_paths(spark, "daily_revenue_stream", target, checkpoint)
+    return stream_jobs.daily_revenue_stream(spark, source or _table_glob(location, "services"), sink, ckpt)
+
+
+def booking_counts_stream(spark: SparkSession, location: str, source: str | None = None,
+                          target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    from .streaming import jobs as stream_jobs
+    sink, ckpt = _stream_paths(spark, "booking_counts_stream", target, checkpoint)
+    return stream_jobs.booking_counts_stream(spark, source or _table_glob(location, "appointments"), sink, ckpt)
+
+
+def service_lines_stream(spark: SparkSession, location: str, source: str | None = None,
+                         target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    from .streaming import jobs as stream_jobs
+    sink, ckpt = _stream_paths(spark, "service_lines_stream", target, checkpoint)
+    return stream_jobs.service_lines_stream(load_tables(spark, location),
+                                            source or _table_glob(location, "services"), sink, ckpt)
