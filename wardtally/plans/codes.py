@@ -20,9 +20,24 @@ def small(t: Tables, df: DataFrame, source: str = "catalog") -> DataFrame:
     return bounded_broadcast(df, t.dimension_rows[source])
 
 
+def unique_catalog(t: Tables) -> DataFrame:
+    """The catalog with one row per (kind, id).
+
+    (kind, id) is measured once per table set; only a catalog that repeats
+    keys pays for a de-duplication, so look-ups normally broadcast a plain
+    filtered scan with no shuffle at all.
+    """
+    return t.memo("unique_catalog",
+                  lambda: t.catalog.dropDuplicates(["kind", "id"]) if t.catalog_keys_repeat else t.catalog)
+
+
+def kind_rows(t: Tables, kind: str) -> DataFrame:
+    return unique_catalog(t).filter(F.col("kind") == kind)
+
+
 def names(t: Tables, kind: str, id_name: str, name_name: str) -> DataFrame:
     """(id, name) of one catalog kind, ready to broadcast."""
-    return small(t, ids_named(t.catalog, kind, id_name, name_name))
+    return small(t, kind_rows(t, kind).select(F.col("id").alias(id_name), F.col("name").alias(name_name)))
 
 
 def referrer_group_names(catalog: DataFrame) -> DataFrame:
@@ -37,4 +52,4 @@ def referrer_group_names(catalog: DataFrame) -> DataFrame:
 
 
 def referrers(t: Tables) -> DataFrame:
-    return small(t, referrer_group_names(t.catalog))
+    return t.memo("referrers", lambda: small(t, referrer_group_names(unique_catalog(t))))

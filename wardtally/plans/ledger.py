@@ -87,22 +87,33 @@ def _referrer_columns(t: Tables, df: DataFrame, name_default: str, group_default
             .drop("_rname", "_gname"))
 
 
-def service_revenue_lines(t: Tables, treating_doctor: bool = False) -> DataFrame:
+def _admitted_in(period: tuple[_dt.date, _dt.date] | None) -> F.Column:
+    if period is None:
+        return F.lit(True)
+    return F.col("v_admission_date").between(date_lit(period[0]), date_lit(period[1]))
+
+
+def service_revenue_lines(t: Tables, treating_doctor: bool = False,
+                          period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Valid service lines in ledger form, before any period filter.
 
     Lines with quantity 0 (or NULL), lines of cancelled or excluded records,
     and lines of test patients or unknown visits are dropped.  A line is
     repeated once per reception of its visit on the service day.
+
+    With ``period``, only visits admitted in it are kept, and that filter
+    meets the lines first (at the visit join, whose admission filter reaches
+    the visits scan), so every later shuffle carries only the period's lines.
     """
     s = t.services.filter(F.col("quantity") != 0).withColumnRenamed("payer_type", "line_payer_type")
+    v = visit_facts(t).filter(F.col("real_patient") & _admitted_in(period)).drop("referrer_id")
+    s = s.join(v, "visit_id", "inner")
+    s = services.with_same_day_receptions(s, t.receptions, "performed_at")
     inv = services.valid_service_invoices(t.invoices).select(
         "invoice_id", F.col("amount").alias("inv_amount"), F.col("discount").alias("inv_discount"))
     s = left_join_skip_nulls(s, inv, "invoice_id").withColumn("share", services.discount_share())
     s = s.join(services.excluded_records(t.records), "record_id", "left_anti")
     s = services.with_first_treatment(s, t.treatments)
-    v = visit_facts(t).filter(F.col("real_patient")).drop("referrer_id")
-    s = s.join(v, "visit_id", "inner")
-    s = services.with_same_day_receptions(s, t.receptions, "performed_at")
     s = _referrer_columns(t, s, L.WALK_IN, L.WALK_IN_UPPER)
     s = services.with_group_codes(t, s)
     s = services.with_staff_places(t, s, treating_doctor=treating_doctor)
@@ -132,13 +143,18 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False) -> DataFrame
     return conform(out, LINE_COLUMNS)
 
 
-def medicine_revenue_lines(t: Tables) -> DataFrame:
+def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Lines of cashiered medicine bills in ledger form, before any period filter.
 
     Retail bills (visit 0) have no visit: they skip the visit and reception
-    joins instead of crowding one shuffle partition.
+    joins instead of crowding one shuffle partition.  With ``period``, retail
+    bills are filtered on their bill day and visit bills on the admission day
+    before the line joins.
     """
     bills = medicines.cashiered_medicine_bills(t.medicine_bills)
+    if period is not None:
+        bills = bills.filter(~medicines.is_retail() | day("billed_at").between(date_lit(period[0]),
+                                                                                date_lit(period[1])))
     lines = t.medicines.select("line_id", "bill_id", "item_code", "item_name",
                                medicines.line_amount().alias("amount"))
     m = lines.join(bills, "bill_id", "inner")
@@ -155,6 +171,8 @@ def medicine_revenue_lines(t: Tables) -> DataFrame:
     retail = retail.select("*", *[F.lit(None).cast(v.schema[c].dataType).alias(c) for c in vcols])
     retail = retail.withColumn("reception_type", F.lit(L.RETAIL_MEDICINE))
     visit_lines = m.filter(~medicines.is_retail()).join(v, "visit_id", "left")
+    if period is not None:
+        visit_lines = visit_lines.filter(_admitted_in(period))
     visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at")
     m = visit_lines.unionByName(retail)
 
@@ -210,13 +228,14 @@ def with_salesperson(t: Tables, lines: DataFrame, open_end: _dt.date | None = No
         dim_columns=("salesperson",))
 
 
-def ledger_lines(t: Tables, treating_doctor: bool = False) -> DataFrame:
-    return service_revenue_lines(t, treating_doctor).unionByName(medicine_revenue_lines(t))
+def ledger_lines(t: Tables, treating_doctor: bool = False,
+                 period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+    return service_revenue_lines(t, treating_doctor, period).unionByName(medicine_revenue_lines(t, period))
 
 
 def revenue_ledger(t: Tables, start: _dt.date, end: _dt.date, treating_doctor: bool = False) -> DataFrame:
     """The 40-column revenue ledger of lines admitted in [start, end]."""
-    lines = ledger_lines(t, treating_doctor).filter(
+    lines = ledger_lines(t, treating_doctor, (start, end)).filter(
         F.col("admission_date").between(date_lit(start), date_lit(end)))
     return conform(with_salesperson(t, lines, open_end=end), LEDGER_COLUMNS)
 

@@ -59,13 +59,10 @@ def category(group_id: F.Column) -> F.Column:
 
 
 def with_group_codes(t: Tables, services: DataFrame) -> DataFrame:
-    cat = t.catalog
-    groups = codes.small(t, cat.filter(F.col("kind") == "service_group").select(
-        F.col("id").alias("group_id"), F.col("code").alias("_g_code"),
-        F.col("name").alias("_g_name")).dropDuplicates(["group_id"]))
-    subgroups = codes.small(t, cat.filter(F.col("kind") == "service_subgroup").select(
-        F.col("id").alias("subgroup_id"), F.col("code").alias("_sg_code"),
-        F.col("name").alias("_sg_name")).dropDuplicates(["subgroup_id"]))
+    groups = codes.small(t, codes.kind_rows(t, "service_group").select(
+        F.col("id").alias("group_id"), F.col("code").alias("_g_code"), F.col("name").alias("_g_name")))
+    subgroups = codes.small(t, codes.kind_rows(t, "service_subgroup").select(
+        F.col("id").alias("subgroup_id"), F.col("code").alias("_sg_code"), F.col("name").alias("_sg_name")))
     return (services.join(groups, "group_id", "left").join(subgroups, "subgroup_id", "left")
             .withColumn("category", category(F.col("group_id")))
             .withColumn("subgroup_code", F.coalesce("_sg_code", "_g_code"))

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 # Settings every report job needs: calendar days are computed in UTC so that
 # "day of a timestamp" never depends on the machine zone, year-1 placeholder
-# dates are read as written, and adaptive execution may re-plan joins and
-# split skewed partitions at run time.
+# dates are read as written, adaptive execution may re-plan joins and split
+# skewed partitions at run time, and partition overwrites replace only the
+# partitions written.
 REPORT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInRead": "CORRECTED",
@@ -18,6 +19,9 @@ REPORT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A join on (visit, day) may reuse a partitioning on visit alone, so the
+    # same-day reception join does not reshuffle lines already split by visit.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

@@ -63,6 +63,7 @@ class Tables:
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._memo: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -78,12 +79,43 @@ class Tables:
         """A copy with some tables swapped, e.g. a stream or a test fixture."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.location, merged)
+        out = Tables(self.spark, self.location, merged)
+        if "catalog" not in frames and "referrer_owners" not in frames:
+            for key in ("dimension_rows", "catalog_keys_repeat", "_dimension_stats"):
+                if key in self.__dict__:
+                    out.__dict__[key] = self.__dict__[key]
+        return out
+
+    def memo(self, key: str, build) -> DataFrame:
+        """A derived frame built once per table set, so every plan that uses it shares one subplan."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @cached_property
     def dimension_rows(self) -> dict[str, int]:
         """Row counts of the fixed code lists, measured once per run."""
-        return {name: self[name].count() for name in DIMENSION_TABLES}
+        return {name: self._dimension_stats[name][0] for name in DIMENSION_TABLES}
+
+    @cached_property
+    def catalog_keys_repeat(self) -> bool:
+        """True when some (kind, id) of the catalog has more than one row."""
+        rows, keys = self._dimension_stats["catalog"]
+        return keys != rows
+
+    @cached_property
+    def _dimension_stats(self) -> dict[str, tuple[int, int]]:
+        from pyspark.sql import functions as F
+        out = {}
+        for name in DIMENSION_TABLES:
+            df = self[name]
+            if name == "catalog":
+                r = df.agg(F.count(F.lit(1)), F.count_distinct("kind", "id")).first()
+                out[name] = (r[0], r[1])
+            else:
+                n = df.count()
+                out[name] = (n, n)
+        return out
 
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
