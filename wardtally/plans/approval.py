@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..functions.expressions import day
+from ..functions.expressions import date_lit, day
 from ..operators.aggregates import agg_revenue
 from ..operators.filters import filter_period_or_pending
 from ..operators.joins import join_valid_interval
@@ -79,9 +79,9 @@ def _service_lines(t: Tables, v: DataFrame) -> DataFrame:
     s = (t.services.filter(F.col("quantity") != 0)
          .select("line_id", "visit_id", "record_id", "referrer_id", "group_id", "performed_at",
                  "total", "other_source", "insurer_pay"))
-    s = s.join(services.excluded_records(t.records), "record_id", "left_anti")
     s = s.join(v.filter(F.col("real_patient")).drop("referrer_id"), "visit_id", "inner")
     s = services.with_same_day_receptions(s, t.receptions, "performed_at")
+    s = services.with_record_facts(s, t.records)
     s = _with_referrer(t, s)
     return s.select(
         F.lit("service").alias("source"), "line_id",
@@ -139,10 +139,19 @@ def _medicine_lines(t: Tables, v: DataFrame) -> DataFrame:
         F.lit(0).cast("decimal(38,4)").alias("insurer_pay"))
 
 
-def approval_lines_exact(t: Tables) -> DataFrame:
-    """Approval lines with exact decimal money, for summing."""
+def approval_lines_exact(t: Tables, period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+    """Approval lines with exact decimal money, for summing.
+
+    With ``period``, service lines meet only visits approved in it or still
+    pending, before any line is shuffled.  Medicine lines are filtered after
+    their visit join, since a bill of an unknown visit is pending.
+    """
     v = _visit_columns(t)
-    return _service_lines(t, v).unionByName(_medicine_lines(t, v))
+    sv = v
+    if period is not None:
+        approved = F.col("v_approval_date")
+        sv = v.filter(approved.between(date_lit(period[0]), date_lit(period[1])) | approved.isNull())
+    return _service_lines(t, sv).unionByName(_medicine_lines(t, v))
 
 
 def approval_revenue_lines(t: Tables) -> DataFrame:
@@ -160,7 +169,7 @@ def payment_approval_summary(t: Tables, start: _dt.date, end: _dt.date,
     owner whose range covers its admission day (open ranges end at
     ``open_end``).  Money is summed exactly and printed as double.
     """
-    lines = filter_period_or_pending(approval_lines_exact(t), "approval_date", start, end)
+    lines = filter_period_or_pending(approval_lines_exact(t, (start, end)), "approval_date", start, end)
     lines = join_valid_interval(
         lines, ledger.owners(t), [("referrer_code", "referrer_code"), ("referrer_group", "group_name")],
         at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=open_end,

@@ -119,14 +119,25 @@ def _callable_visits(t: Tables) -> DataFrame:
 
 
 def _with_visit_details(t: Tables, v: DataFrame) -> DataFrame:
-    """Add assistant, prescription, exam reason and the exam record's first booking."""
+    """Add assistant, prescription, exam reason and the exam record's first booking.
+
+    The per-visit and per-record aggregates are restricted to the cohort's
+    visits and exam records (semi joins) before they aggregate, so a
+    one-month call list does not aggregate all history.
+    """
     staff = codes.names(t, "staff", "_sid", "_sname")
-    assistant = visit_max_assistant(t).select("visit_id", "assistant")
-    prescription = agg_distinct_text(prescription_items(t.services, t.medicines), "visit_id", "item", "; ",
-                                     "prescription")
-    reason = record_exam_reason(t.exams).withColumnRenamed("record_id", "exam_record_id") \
-        .withColumnRenamed("reason", "visit_reason")
-    first_booking = (record_first_appointment(t.appointments)
+    cohort = v.select("visit_id")
+    exam_records = v.select(F.col("exam_record_id").alias("record_id"))
+    assistant = (t.treatments.join(cohort, "visit_id", "left_semi")
+                 .groupBy("visit_id").agg(F.max("assistant_id").alias("_aid"))
+                 .join(staff.withColumnRenamed("_sid", "_aid").withColumnRenamed("_sname", "assistant"),
+                       "_aid", "left")
+                 .select("visit_id", "assistant"))
+    items = prescription_items(t.services.join(cohort, "visit_id", "left_semi"), t.medicines)
+    prescription = agg_distinct_text(items, "visit_id", "item", "; ", "prescription")
+    reason = (record_exam_reason(t.exams.join(exam_records, "record_id", "left_semi"))
+              .withColumnRenamed("record_id", "exam_record_id").withColumnRenamed("reason", "visit_reason"))
+    first_booking = (record_first_appointment(t.appointments.join(exam_records, "record_id", "left_semi"))
                      .select(F.col("record_id").alias("exam_record_id"),
                              F.col("created_by").alias("first_booker_id"),
                              F.col("due_date").alias("first_due_date"))
@@ -154,7 +165,8 @@ def followup_booked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
     doctor = record_assistants(t.records).join(
         staff.withColumnRenamed("_sid", "assistant_id").withColumnRenamed("_sname", "doctor"),
         "assistant_id", "left").select("record_id", "doctor")
-    v = _with_visit_details(t, _callable_visits(t))
+    v = _callable_visits(t).join(appts.select("visit_id").distinct(), "visit_id", "left_semi")
+    v = _with_visit_details(t, v)
     b = (appts.join(v, "visit_id", "inner")
          .join(rooms, "room_id", "left")
          .join(records, "record_id", "left")

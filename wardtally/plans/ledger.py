@@ -112,8 +112,7 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False,
     inv = services.valid_service_invoices(t.invoices).select(
         "invoice_id", F.col("amount").alias("inv_amount"), F.col("discount").alias("inv_discount"))
     s = left_join_skip_nulls(s, inv, "invoice_id").withColumn("share", services.discount_share())
-    s = s.join(services.excluded_records(t.records), "record_id", "left_anti")
-    s = services.with_first_treatment(s, t.treatments)
+    s = services.with_record_facts(s, t.records, t.treatments)
     s = _referrer_columns(t, s, L.WALK_IN, L.WALK_IN_UPPER)
     s = services.with_group_codes(t, s)
     s = services.with_staff_places(t, s, treating_doctor=treating_doctor)

@@ -140,6 +140,35 @@ def with_same_day_receptions(lines: DataFrame, receptions: DataFrame, ts: str) -
                           .otherwise(F.lit(L.NO_SAME_DAY_RECEPTION))).drop("same_day")
 
 
+def record_facts(records: DataFrame, treatments: DataFrame | None = None) -> DataFrame:
+    """Per record: whether its lines are excluded (cancelled or excluded discharge type),
+    and with ``treatments`` its first treatment as ``ft_*`` columns.
+
+    Lines take both from one left join keyed by record.  A left join stays
+    where it is written (an anti join would be pushed below the visit join and
+    shuffle every line of all history before the period filter applies).
+    """
+    flags = records.select(
+        "record_id",
+        (F.coalesce(F.col("status") == L.CANCELLED_RECORD_STATUS, F.lit(False))
+         | F.coalesce(F.col("discharge_type") == L.EXCLUDED_DISCHARGE_TYPE, F.lit(False))).alias("_excluded"))
+    flags = flags.groupBy("record_id").agg(F.max("_excluded").alias("record_excluded"))
+    if treatments is None:
+        return flags
+    first = first_treatment_per_record(treatments).select(
+        "record_id",
+        F.col("room_id").alias("ft_room_id"), F.col("department_id").alias("ft_department_id"),
+        F.col("assistant_id").alias("ft_assistant_id"), F.col("performer_id").alias("ft_performer_id"))
+    return flags.join(first, "record_id", "full")
+
+
+def with_record_facts(lines: DataFrame, records: DataFrame, treatments: DataFrame | None = None) -> DataFrame:
+    """Drop lines of excluded records (NULL codes and missing records pass); add record facts."""
+    facts = record_facts(records, treatments)
+    return (lines.join(facts, "record_id", "left")
+            .filter(~F.coalesce(F.col("record_excluded"), F.lit(False))).drop("record_excluded"))
+
+
 def excluded_records(records: DataFrame) -> DataFrame:
     return records.filter((F.col("status") == L.CANCELLED_RECORD_STATUS)
                           | (F.col("discharge_type") == L.EXCLUDED_DISCHARGE_TYPE)).select("record_id")
