@@ -76,3 +76,23 @@ def test_key_audit_counts(odd_tables):
     assert got["receptions"].repeated_rows == len(rec) - len(set(map(tuple, rec)))
     ids = [r.reception_id for r in rec if r.reception_id is not None]
     assert got["receptions"].repeated_keys == len(ids) - len(set(ids))
+
+
+def test_owner_gaps_brute_force(odd_tables):
+    import datetime as dt
+    far = dt.date(9999, 12, 31)
+    ranges = defaultdict(set)
+    for r in odd_tables.referrer_owners.collect():
+        if r.referrer_code is not None:
+            ranges[(r.referrer_code, r.group_name)].add((r.valid_from, r.valid_to or far))
+    expected = set()
+    for key, rs in ranges.items():
+        rs = sorted(rs)
+        covered = rs[0][1]
+        for start, end in rs[1:]:
+            if start > covered + dt.timedelta(days=1):
+                expected.add((*key, covered + dt.timedelta(days=1), start - dt.timedelta(days=1),
+                              (start - covered).days - 1))
+            covered = max(covered, end)
+    got = {tuple(r) for r in audits.referrer_owner_gaps(odd_tables.referrer_owners).collect()}
+    assert got == expected

@@ -125,3 +125,25 @@ def source_schema_check(spark: SparkSession, location: str) -> DataFrame:
                 rows.append((name, col_name, None, got, False))
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
 
+
+
+def referrer_owner_gaps(owners: DataFrame) -> DataFrame:
+    """Uncovered day ranges between the ownership ranges of each referrer.
+
+    Per (referrer_code, group_name), ranges are sorted by start; a gap opens
+    when a range starts after the latest end seen so far plus one day.  Ledger
+    lines admitted inside a gap carry no salesperson.  One sorted pass per
+    referrer, no pairing of rows.  Rows with a NULL code are skipped (they
+    never match a line).
+    """
+    key = ["referrer_code", "group_name"]
+    end = F.coalesce(F.col("valid_to"), F.lit(FAR_FUTURE).cast("date"))
+    w = Window.partitionBy(*key).orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    ranged = (owners.filter(F.col("referrer_code").isNotNull()).select(*key, "valid_from", "valid_to").distinct()
+              .withColumn("_covered_to", F.max(end).over(before)))
+    gaps = ranged.filter(F.col("_covered_to").isNotNull()
+                         & (F.col("valid_from") > F.date_add(F.col("_covered_to"), 1)))
+    return gaps.select(*key, F.date_add(F.col("_covered_to"), 1).alias("gap_from"),
+                       F.date_sub(F.col("valid_from"), 1).alias("gap_to"),
+                       (F.datediff(F.col("valid_from"), F.col("_covered_to")) - 1).cast("int").alias("gap_days"))

@@ -481,3 +481,23 @@ SELECT CAST(created_at AS DATE) AS created_date, room_id, count(*) AS appointmen
        count(DISTINCT visit_id) AS visits
 FROM appointments GROUP BY ALL
 """
+
+# Brute force on purpose: a day d in a gap of a key lies after some range and
+# before some later range, and inside none; consecutive uncovered days are
+# grouped into one gap.
+REFERRER_OWNER_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT referrer_code, group_name, valid_from,
+                  coalesce(valid_to, DATE '9999-12-31') AS valid_to
+           FROM referrer_owners WHERE referrer_code IS NOT NULL),
+span AS (SELECT referrer_code, group_name, min(valid_from) AS f, max(valid_from) AS l FROM r GROUP BY ALL),
+days AS (SELECT s.referrer_code, s.group_name, CAST(d AS DATE) AS d
+         FROM span s, generate_series(s.f, s.l, INTERVAL 1 DAY) g(d)),
+uncovered AS (
+    SELECT d.* FROM days d
+    WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.referrer_code = d.referrer_code
+                      AND r.group_name IS NOT DISTINCT FROM d.group_name AND d.d BETWEEN r.valid_from AND r.valid_to)),
+grouped AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY referrer_code, group_name ORDER BY d) AS INTEGER) AS g
+            FROM uncovered)
+SELECT referrer_code, group_name, min(d) AS gap_from, max(d) AS gap_to, CAST(count(*) AS INTEGER) AS gap_days
+FROM grouped GROUP BY referrer_code, group_name, g
+"""

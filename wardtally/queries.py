@@ -377,6 +377,10 @@ def owner_interval_overlap_audit(spark: SparkSession, location: str) -> DataFram
     return audits.owner_interval_overlap_audit(load_tables(spark, location).referrer_owners)
 
 
+def referrer_owner_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return audits.referrer_owner_gaps(load_tables(spark, location).referrer_owners)
+
+
 def same_day_reception_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return audits.same_day_reception_duplicates(load_tables(spark, location).receptions)
 
