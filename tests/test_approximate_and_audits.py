@@ -90,7 +90,7 @@ def test_owner_gaps_brute_force(odd_tables):
         rs = sorted(rs)
         covered = rs[0][1]
         for start, end in rs[1:]:
-            if start > covered + dt.timedelta(days=1):
+            if covered < far and start > covered + dt.timedelta(days=1):
                 expected.add((*key, covered + dt.timedelta(days=1), start - dt.timedelta(days=1),
                               (start - covered).days - 1))
             covered = max(covered, end)
