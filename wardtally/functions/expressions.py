@@ -94,6 +94,11 @@ def concat_strict(*parts: ColumnOrName) -> Column:
     return F.concat(*[col(p) for p in parts])
 
 
+def concat_lenient(*parts: ColumnOrName) -> Column:
+    """Concatenate as text, skipping NULL parts (never NULL itself); numbers render as text."""
+    return F.concat_ws("", *[col(p).cast("string") for p in parts])
+
+
 def code_text(code: ColumnOrName, text: ColumnOrName) -> Column:
     """``code-description`` text, NULL if either part is NULL."""
     return concat_strict(code, F.lit("-"), text)
@@ -111,9 +116,14 @@ def to_double(c: ColumnOrName) -> Column:
     return col(c).cast("double")
 
 
-def result_link(patient_id: ColumnOrName, base_url: str = L.RESULT_LINK_BASE) -> Column:
-    """Results page link: base URL plus the hex SHA-256 of the decimal patient id."""
-    return F.concat(F.lit(base_url), F.sha2(col(patient_id).cast("string"), 256))
+def sha256_text(c: ColumnOrName) -> Column:
+    """Lower-case hex SHA-256 of the value's UTF-8 text."""
+    return F.sha2(col(c).cast("string"), 256)
+
+
+def result_link(patient_id: ColumnOrName, base_url: str = L.RESULT_LINK_BASE, encoder=sha256_text) -> Column:
+    """Results page link: base URL plus the encoded patient id (SHA-256 hex unless another encoder is given)."""
+    return F.concat(F.lit(base_url), encoder(col(patient_id)))
 
 
 def first_of_month(c: ColumnOrName) -> Column:

@@ -28,6 +28,16 @@ def exclude_containing(df: DataFrame, c: ColumnOrName, text: str) -> DataFrame:
     return df.filter(~col(c).contains(text))
 
 
+def exclude_like(df: DataFrame, c: ColumnOrName, pattern: str) -> DataFrame:
+    """Drop rows matching a case-sensitive SQL LIKE pattern; NULL text drops too."""
+    return df.filter(~col(c).like(pattern))
+
+
+def exclude_ilike(df: DataFrame, c: ColumnOrName, pattern: str) -> DataFrame:
+    """Drop rows matching a case-insensitive LIKE pattern; NULL text drops too."""
+    return df.filter(~col(c).ilike(pattern))
+
+
 def contains_ignore_case(c: ColumnOrName, text: str):
     return F.lower(col(c)).contains(text.lower())
 

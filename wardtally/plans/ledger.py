@@ -21,6 +21,7 @@ from ..functions import labels as L
 from ..functions.expressions import date_lit, day, decode
 from ..functions.periods import in_period
 from ..operators.joins import bounded_broadcast, join_valid_interval, left_join_skip_nulls
+from ..operators.projections import project_conform
 from ..sources.tables import Tables
 from . import codes, medicines, services, visits
 from .treatments import treatment_first_attributes
@@ -42,16 +43,14 @@ LEDGER_COLUMNS = tuple(LEDGER_SCHEMA.fieldNames())
 LINE_COLUMNS = ("line_id",) + LEDGER_COLUMNS[:-1] + ("referrer_code",)
 
 
-def conform(df: DataFrame, schema_columns: tuple[str, ...]) -> DataFrame:
-    """Select ``schema_columns`` in order with the ledger types (plus line_id, referrer_code).
+LINE_SCHEMA = StructType([StructField("line_id", _L, True)] + list(LEDGER_SCHEMA.fields[:-1])
+                         + [StructField("referrer_code", _S, True)])
 
-    Only columns whose type differs are cast, which keeps the plan small.
-    """
-    types = {f.name: f.dataType for f in LEDGER_SCHEMA.fields}
-    types.update(line_id=_L, referrer_code=_S)
-    have = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[F.col(c) if have.get(c) == types[c] else F.col(c).cast(types[c]).alias(c)
-                       for c in schema_columns])
+
+def conform(df: DataFrame, schema_columns: tuple[str, ...]) -> DataFrame:
+    """Select ``schema_columns`` in order with the ledger types (plus line_id, referrer_code)."""
+    schema = LINE_SCHEMA if schema_columns == LINE_COLUMNS else LEDGER_SCHEMA
+    return project_conform(df, schema)
 
 
 def visit_facts(t: Tables) -> DataFrame:
