@@ -97,14 +97,15 @@ def _service_lines(t: Tables, v: DataFrame) -> DataFrame:
         F.col("insurer_pay").cast("decimal(38,4)").alias("insurer_pay"))
 
 
-def _retail_specialty(t: Tables) -> DataFrame:
-    """Specialty of retail sales: one row, since all retail bills share visit 0."""
-    flag = (t.medicine_bills.filter(F.col("visit_id") == L.RETAIL_VISIT_ID)
-            .agg(F.max(F.coalesce(_gastro(t.medicine_bills), F.lit(False))).alias("bill_gastro")))
-    return F.broadcast(flag.select(
-        F.lit(L.RETAIL_VISIT_ID).cast("bigint").alias("visit_id"),
-        F.when(F.coalesce(F.col("bill_gastro"), F.lit(False)), F.lit(L.GASTRO))
-        .otherwise(F.lit(L.GENERAL)).alias("retail_specialty")))
+def _retail_specialty(t: Tables) -> F.Column:
+    """Specialty of retail sales as a scalar: all retail bills share visit 0.
+
+    An uncorrelated scalar subquery: evaluated once, then used as a constant
+    on every retail line.
+    """
+    any_gastro = (t.medicine_bills.filter(F.col("visit_id") == L.RETAIL_VISIT_ID)
+                  .select(F.max(F.coalesce(_gastro(t.medicine_bills), F.lit(False)))).scalar())
+    return F.when(F.coalesce(any_gastro, F.lit(False)), F.lit(L.GASTRO)).otherwise(F.lit(L.GENERAL))
 
 
 def _medicine_lines(t: Tables, v: DataFrame) -> DataFrame:
@@ -117,8 +118,7 @@ def _medicine_lines(t: Tables, v: DataFrame) -> DataFrame:
     visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at").drop("reception_type")
     retail = m.filter(medicines.is_retail()).select(
         "*", *[F.lit(None).cast(v.schema[c].dataType).alias(c) for c in vcols])
-    retail = (retail.join(_retail_specialty(t), "visit_id", "left")
-              .withColumn("medicine_specialty", F.col("retail_specialty")).drop("retail_specialty"))
+    retail = retail.withColumn("medicine_specialty", _retail_specialty(t))
     m = _with_referrer(t, visit_lines.unionByName(retail))
     dates = medicines.approval_bill_dates("discharged_at", "approved_at")
     ledger_dates = medicines.ledger_bill_dates("_adm_at")
