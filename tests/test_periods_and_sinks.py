@@ -140,3 +140,15 @@ def test_slice_load_resumes_without_duplicates(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     with pytest.raises(ValueError):
         batches.load_by_slice(rows, "admission_date", start, end, 0, target)
+
+
+def test_scan_fails_on_wrong_type_or_missing_column(spark):
+    from wardtally.sources.tables import SchemaMismatch, scan_table
+    folder = tempfile.mkdtemp(prefix="src-")
+    spark.createDataFrame([(1, "x")], "exam_id string, record_id string").write.parquet(f"{folder}/exams.parquet")
+    with pytest.raises(SchemaMismatch, match="exam_id"):
+        scan_table(spark, folder, "exams")
+    spark.createDataFrame([(1, 2)], "exam_id bigint, record_id bigint").write.parquet(f"{folder}/exams2.parquet")
+    from wardtally.schemas import TABLES
+    with pytest.raises(SchemaMismatch, match="missing column reason"):
+        scan_table(spark, folder, "exams2", TABLES["exams"])

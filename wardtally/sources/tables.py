@@ -36,18 +36,40 @@ def schema_differences(declared: StructType, found: StructType) -> list[str]:
     return problems
 
 
+# Sources whose stored schema was already checked in this process, by path
+# and a fingerprint of the files (modification time and total length).
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getFileStatus(jpath).getModificationTime()), int(fs.getContentSummary(jpath).getLength())
+
+
 def scan_table(spark: SparkSession, location: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` under ``location`` and conform it to its schema.
 
     Only schema metadata is touched here; the scan itself stays lazy, so
-    column pruning and filter pushdown still reach the Parquet reader.
+    column pruning and filter pushdown still reach the Parquet reader.  The
+    stored schema is checked once per process and set of files; later reads
+    of the same files use the declared schema directly, without inference.
     """
     declared = schema or TABLES[name]
-    raw = spark.read.parquet(table_path(location, name))
+    path = table_path(location, name)
+    fingerprint = _fingerprint(spark, path)
+    if fingerprint is not None and (path, *fingerprint) in _CHECKED:
+        return spark.read.schema(declared).parquet(path)
+    raw = spark.read.parquet(path)
     problems = schema_differences(declared, raw.schema)
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    if fingerprint is not None and schema is None:
+        _CHECKED.add((path, *fingerprint))
     return raw.select(*[f.name for f in declared.fields])
 
 
