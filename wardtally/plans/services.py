@@ -94,24 +94,19 @@ def with_staff_places(t: Tables, lines: DataFrame, treating_doctor: bool = False
     """Name ordering places and doctor (from the first treatment) and performing ones (from the line).
 
     With ``treating_doctor`` the performer is the first treatment's performer
-    instead of the line's.
+    instead of the line's.  Each role joins its own broadcast copy of the
+    code list, renamed to the role's key column.
     """
-    rooms = codes.names(t, "room", "_rid", "_rname")
-    depts = codes.names(t, "department", "_did", "_dname")
-    staff = codes.names(t, "staff", "_sid", "_sname")
-    performer = F.col("ft_performer_id") if treating_doctor else F.col("performer_id")
-    df = lines.withColumn("performer_id", performer)
-
-    def name(df, dim, id_col, out, dim_id, dim_name):
-        return (df.join(dim.withColumnRenamed(dim_id, f"_{out}_id").withColumnRenamed(dim_name, out),
-                        df[id_col] == F.col(f"_{out}_id"), "left").drop(f"_{out}_id"))
-
-    df = name(df, depts, "ft_department_id", "ordering_department", "_did", "_dname")
-    df = name(df, rooms, "ft_room_id", "ordering_room", "_rid", "_rname")
-    df = name(df, depts, "performing_department_id", "performing_department", "_did", "_dname")
-    df = name(df, rooms, "performing_room_id", "performing_room", "_rid", "_rname")
-    df = name(df, staff, "ft_assistant_id", "ordering_doctor", "_sid", "_sname")
-    df = name(df, staff, "performer_id", "performer", "_sid", "_sname")
+    rooms = codes.kind_rows(t, "room")
+    depts = codes.kind_rows(t, "department")
+    staff = codes.kind_rows(t, "staff")
+    df = lines.withColumn("performer_id", F.col("ft_performer_id")) if treating_doctor else lines
+    roles = [(depts, "ft_department_id", "ordering_department"), (rooms, "ft_room_id", "ordering_room"),
+             (depts, "performing_department_id", "performing_department"),
+             (rooms, "performing_room_id", "performing_room"),
+             (staff, "ft_assistant_id", "ordering_doctor"), (staff, "performer_id", "performer")]
+    for dim, key, out in roles:
+        df = df.join(codes.small(t, dim.select(F.col("id").alias(key), F.col("name").alias(out))), key, "left")
     return df.withColumn("ordering_doctor_id", F.col("ft_assistant_id"))
 
 
