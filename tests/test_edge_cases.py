@@ -231,3 +231,21 @@ def test_pending_approval_once_and_medicine_approval_dates(spark):
          for r in medicines.medicine_bill_dates_approval(bills.medicine_bills, bills.visits).collect()}
     assert d[1] == (None, dt.date(2001, 1, 1))
     assert d[2] == (None, dt.date(2025, 3, 12))
+
+
+def test_single_match_keeps_each_line_once(spark):
+    t = make_tables(
+        spark,
+        visits=[visit(1)],
+        services=[service(1, 1)],
+        receptions=[{"reception_id": 1, "visit_id": 1, "received_at": ts(2025, 3, 10, 7)},
+                    {"reception_id": 2, "visit_id": 1, "received_at": ts(2025, 3, 10, 15)}],
+        referrer_owners=[
+            {"referrer_code": "NGT1", "group_name": "Phòng khám đối tác", "salesperson": "Sale A",
+             "valid_from": dt.date(2025, 1, 1), "valid_to": dt.date(2025, 3, 10)},
+            {"referrer_code": "NGT1", "group_name": "Phòng khám đối tác", "salesperson": "Sale B",
+             "valid_from": dt.date(2025, 3, 10), "valid_to": None}])
+    assert len(ledger.revenue_ledger(t, *MARCH).collect()) == 4
+    rows = ledger.revenue_ledger(t, *MARCH, single_match=True).collect()
+    assert [(r.salesperson, r.reception_type) for r in rows] == [("Sale B", L.SAME_DAY_RECEPTION)]
+    assert ledger.revenue_ledger(t, *MARCH, single_match=True).columns == list(ledger.LEDGER_COLUMNS)

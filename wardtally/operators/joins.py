@@ -43,15 +43,19 @@ def same_day_counts(right: DataFrame, key: str, ts: str, day_name: str = "match_
 
 def join_same_day(left: DataFrame, right_counts: DataFrame, key: str, left_ts: ColumnOrName,
                   day_name: str = "match_day", count_name: str = "matches",
-                  matched_name: str = "same_day") -> DataFrame:
+                  matched_name: str = "same_day", single_match: bool = False) -> DataFrame:
     """Repeat each left row once per right row on the same key and calendar day.
 
     ``right_counts`` comes from :func:`same_day_counts`.  A left row without
     a match is kept once; ``matched_name`` tells the two cases apart.  Rows
-    with a NULL key never match.
+    with a NULL key never match.  With ``single_match`` a matched row is kept
+    once however many right rows match.
     """
     joined = (left.withColumn(day_name, day(left_ts))
                   .join(right_counts, on=[key, day_name], how="left"))
+    if single_match:
+        return (joined.withColumn(matched_name, F.col(count_name).isNotNull())
+                      .drop(count_name, day_name))
     repeat = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col(count_name), F.lit(1)).cast("int")))
     return (joined.withColumn("_repeat", repeat)
                   .withColumn(matched_name, F.col(count_name).isNotNull())

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
@@ -93,7 +93,8 @@ def _admitted_in(period: tuple[_dt.date, _dt.date] | None) -> F.Column:
 
 
 def service_revenue_lines(t: Tables, treating_doctor: bool = False,
-                          period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+                          period: tuple[_dt.date, _dt.date] | None = None,
+                          single_match: bool = False) -> DataFrame:
     """Valid service lines in ledger form, before any period filter.
 
     Lines with quantity 0 (or NULL), lines of cancelled or excluded records,
@@ -107,7 +108,7 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False,
     s = t.services.filter(F.col("quantity") != 0).withColumnRenamed("payer_type", "line_payer_type")
     v = visit_facts(t).filter(F.col("real_patient") & _admitted_in(period)).drop("referrer_id")
     s = s.join(v, "visit_id", "inner")
-    s = services.with_same_day_receptions(s, t.receptions, "performed_at")
+    s = services.with_same_day_receptions(s, t.receptions, "performed_at", single_match)
     inv = services.valid_service_invoices(t.invoices).select(
         "invoice_id", F.col("amount").alias("inv_amount"), F.col("discount").alias("inv_discount"))
     s = left_join_skip_nulls(s, inv, "invoice_id").withColumn("share", services.discount_share())
@@ -141,7 +142,8 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False,
     return conform(out, LINE_COLUMNS)
 
 
-def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None = None,
+                           single_match: bool = False) -> DataFrame:
     """Lines of cashiered medicine bills in ledger form, before any period filter.
 
     Retail bills (visit 0) have no visit: they skip the visit and reception
@@ -171,7 +173,7 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
     visit_lines = m.filter(~medicines.is_retail()).join(v, "visit_id", "left")
     if period is not None:
         visit_lines = visit_lines.filter(_admitted_in(period))
-    visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at")
+    visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at", single_match)
     m = visit_lines.unionByName(retail)
 
     m = _referrer_columns(t, m, L.WALK_IN, L.WALK_IN)
@@ -227,15 +229,40 @@ def with_salesperson(t: Tables, lines: DataFrame, open_end: _dt.date | None = No
 
 
 def ledger_lines(t: Tables, treating_doctor: bool = False,
-                 period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
-    return service_revenue_lines(t, treating_doctor, period).unionByName(medicine_revenue_lines(t, period))
+                 period: tuple[_dt.date, _dt.date] | None = None, single_match: bool = False) -> DataFrame:
+    svc = service_revenue_lines(t, treating_doctor, period, single_match)
+    med = medicine_revenue_lines(t, period, single_match)
+    if single_match:
+        svc, med = svc.withColumn("_source", F.lit("service")), med.withColumn("_source", F.lit("medicine"))
+    return svc.unionByName(med)
 
 
-def revenue_ledger(t: Tables, start: _dt.date, end: _dt.date, treating_doctor: bool = False) -> DataFrame:
-    """The 40-column revenue ledger of lines admitted in [start, end]."""
-    lines = ledger_lines(t, treating_doctor, (start, end)).filter(
+def _one_owner(lines: DataFrame) -> DataFrame:
+    """Keep one owner per line: the range that started last, then the first salesperson by name."""
+    w = Window.partitionBy("_source", "line_id").orderBy(
+        F.col("_owner_from").desc_nulls_last(), F.col("salesperson").asc_nulls_last())
+    return lines.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def revenue_ledger(t: Tables, start: _dt.date, end: _dt.date, treating_doctor: bool = False,
+                   single_match: bool = False) -> DataFrame:
+    """The 40-column revenue ledger of lines admitted in [start, end].
+
+    By default a line repeats once per same-day reception of its visit and
+    once per owner whose range covers its admission day, as the sales sheets
+    count it.  ``single_match`` keeps each line once: one reception match and
+    the owner whose range started last.
+    """
+    lines = ledger_lines(t, treating_doctor, (start, end), single_match).filter(
         F.col("admission_date").between(date_lit(start), date_lit(end)))
-    return conform(with_salesperson(t, lines, open_end=end), LEDGER_COLUMNS)
+    if not single_match:
+        return conform(with_salesperson(t, lines, open_end=end), LEDGER_COLUMNS)
+    owned = join_valid_interval(
+        lines, owners(t).withColumn("_owner_from", F.col("valid_from")),
+        [("referrer_code", "referrer_code"), ("referrer_group", "group_name")],
+        at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=end,
+        dim_columns=("salesperson", "_owner_from"))
+    return conform(_one_owner(owned), LEDGER_COLUMNS)
 
 
 def revenue_ledger_treating_doctor(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:

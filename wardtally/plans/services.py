@@ -127,10 +127,15 @@ def service_reception_type(services: DataFrame, receptions: DataFrame) -> DataFr
                     .otherwise(F.lit(L.NO_SAME_DAY_RECEPTION)).alias("reception_type")))
 
 
-def with_same_day_receptions(lines: DataFrame, receptions: DataFrame, ts: str) -> DataFrame:
-    """Repeat lines once per reception of their visit on the day of ``ts``; add ``reception_type``."""
+def with_same_day_receptions(lines: DataFrame, receptions: DataFrame, ts: str,
+                             single_match: bool = False) -> DataFrame:
+    """Repeat lines once per reception of their visit on the day of ``ts``; add ``reception_type``.
+
+    With ``single_match`` a line is kept once even when several receptions
+    fall on its day.
+    """
     counts = same_day_counts(receptions, "visit_id", "received_at")
-    out = join_same_day(lines, counts, "visit_id", F.col(ts))
+    out = join_same_day(lines, counts, "visit_id", F.col(ts), single_match=single_match)
     return out.withColumn("reception_type", F.when(F.col("same_day"), F.lit(L.SAME_DAY_RECEPTION))
                           .otherwise(F.lit(L.NO_SAME_DAY_RECEPTION))).drop("same_day")
 
