@@ -19,7 +19,6 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from ..functions import labels as L
 from ..functions.expressions import date_lit, day, decode
-from ..functions.periods import in_period
 from ..operators.joins import bounded_broadcast, join_valid_interval, left_join_skip_nulls
 from ..operators.projections import project_conform
 from ..sources.tables import Tables
