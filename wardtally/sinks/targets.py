@@ -93,6 +93,17 @@ def target_row_count(spark: SparkSession, target: str) -> int:
     return read_target(spark, target).count()
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file for every partition it holds (tasks
+    x partitions small files).  The rebalance hint shuffles by the partition
+    columns and lets adaptive execution split large partitions over several
+    writers and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def load_overwrite(df: DataFrame, target: str, partition_by: Sequence[str] = (),
                    max_records_per_file: int | None = None) -> str:
     """Replace the target's rows with ``df``: write a new snapshot, then repoint.
@@ -103,6 +114,8 @@ def load_overwrite(df: DataFrame, target: str, partition_by: Sequence[str] = (),
     """
     spark = df.sparkSession
     name, path = _new_snapshot(target)
+    if partition_by:
+        df = rebalanced(df, partition_by)
     writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
@@ -169,6 +182,6 @@ def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str])
     live = live_snapshot(spark, target)
     if live is None:
         return load_overwrite(df, target, partition_by=partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(live))
     return live
