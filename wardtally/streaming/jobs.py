@@ -99,30 +99,40 @@ def booking_counts_stream(spark: SparkSession, source: str, target: str, checkpo
                  F.count(F.lit(1)).alias("visits")))
 
 
+def _bucket(c: str = "visit_id") -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(VISIT_BUCKETS))
+
+
 def service_lines_stream(t: Tables, source: str, target: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Ledger-form service lines kept current while service lines arrive.
 
-    Each micro-batch is first stored, keyed by batch id, next to the sink
-    (a replay overwrites its own folder).  The visits the batch touches are
-    then recomputed from every line stored so far, since a late line can
-    change the specialty or reception match of lines emitted earlier, and
-    their rows replace the old ones in the sink's visit buckets.
+    Each micro-batch is first stored next to the sink, partitioned by visit
+    bucket and batch id (a replay overwrites its own partitions).  The visits
+    the batch touches are then recomputed from every line of those visits
+    stored so far, since a late line can change the specialty or reception
+    match of lines emitted earlier, and their rows replace the old ones in
+    the sink's visit buckets.  Only the touched buckets are read: their list
+    has at most ``VISIT_BUCKETS`` entries, so it prunes partitions statically.
     """
     spark = t.spark
     seen_path = f"{target}/_arrived"
     lines = stream_table(spark, source, "services", files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen_path))
-        arrived = spark.read.parquet(seen_path).drop("batch_id")
+        (batch.withColumn("visit_bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("visit_bucket", "batch_id").parquet(seen_path))
         touched = batch.select("visit_id").where(F.col("visit_id").isNotNull()).distinct()
+        buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
+        if not buckets:
+            return
+        arrived = (spark.read.parquet(seen_path).where(F.col("visit_bucket").isin(buckets))
+                   .drop("visit_bucket", "batch_id"))
         affected = arrived.join(touched, "visit_id", "left_semi")
-        rows = ledger.service_revenue_lines(t.replace(services=affected)).withColumn(
-            "visit_bucket", F.pmod(F.xxhash64("visit_id"), F.lit(VISIT_BUCKETS)))
+        rows = ledger.service_revenue_lines(t.replace(services=affected)).withColumn("visit_bucket", _bucket())
         rows = rows.checkpoint(eager=True)
-        replace_visits(rows, touched, target)
+        replace_visits(rows, touched, buckets, target)
 
     _run(lines, "append", write, checkpoint)
     live = targets.live_snapshot(spark, target)
@@ -131,15 +141,14 @@ def service_lines_stream(t: Tables, source: str, target: str, checkpoint: str,
     return targets.read_target(spark, target).drop("visit_bucket").select(*ledger.LINE_COLUMNS)
 
 
-def replace_visits(rows: DataFrame, touched: DataFrame, target: str) -> None:
+def replace_visits(rows: DataFrame, touched: DataFrame, buckets: Sequence[int], target: str) -> None:
     """Swap in the recomputed rows of the touched visits, bucket by bucket."""
     spark = rows.sparkSession
     live = targets.live_snapshot(spark, target)
     if live is None:
         targets.load_overwrite(rows, target, partition_by=["visit_bucket"])
         return
-    buckets = touched.select(F.pmod(F.xxhash64("visit_id"), F.lit(VISIT_BUCKETS)).alias("visit_bucket")).distinct()
-    old = spark.read.parquet(live).join(buckets, ["visit_bucket"], "left_semi")
+    old = spark.read.parquet(live).where(F.col("visit_bucket").isin(list(buckets)))
     kept = old.join(touched, "visit_id", "left_anti")
     merged = kept.unionByName(rows.select(*old.columns)).checkpoint(eager=True)
     targets.replace_partitions(merged, target, ["visit_bucket"])
