@@ -53,8 +53,12 @@ def upsert_partitions(batch: DataFrame, target: str, partition_by: str, keys: Se
     if live is None:
         targets.load_overwrite(batch, target, partition_by=[partition_by])
         return
-    touched = batch.select(partition_by).distinct()
-    old = spark.read.parquet(live).join(touched, [partition_by], "left_semi")
+    # Partition values of one micro-batch are calendar days: a short list
+    # that prunes the sink's partitions statically.
+    touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.parquet(live).where(F.col(partition_by).isin(touched))
     cond = [old[k].eqNullSafe(batch[k]) for k in keys]
     kept = old.join(batch.select(*keys), cond, "left_anti")
     merged = kept.unionByName(batch.select(*old.columns))
