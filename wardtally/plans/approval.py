@@ -48,6 +48,11 @@ def _approval_specialty(gastro_flag: str) -> F.Column:
 
 
 def _visit_columns(t: Tables) -> DataFrame:
+    """Visit fields the approval lines carry, with their gastro flags (built once per table set)."""
+    return t.memo("approval_visit_columns", lambda: _build_visit_columns(t))
+
+
+def _build_visit_columns(t: Tables) -> DataFrame:
     """Visit fields the approval lines carry, with their gastro flags, one row per visit."""
     svc_flags = (t.services.filter(F.col("visit_id").isNotNull())
                  .groupBy("visit_id").agg(F.max(F.coalesce(_gastro(t.services), F.lit(False))).alias("svc_gastro")))

@@ -53,6 +53,11 @@ def conform(df: DataFrame, schema_columns: tuple[str, ...]) -> DataFrame:
 
 
 def visit_facts(t: Tables) -> DataFrame:
+    """Per-visit columns shared by both ledger branches, one row per visit (built once per table set)."""
+    return t.memo("ledger_visit_facts", lambda: _visit_facts(t))
+
+
+def _visit_facts(t: Tables) -> DataFrame:
     """Per-visit columns shared by both ledger branches, one row per visit.
 
     Specialty flags come from one grouped pass over all service lines of the
