@@ -43,3 +43,20 @@ def test_ledger_does_not_depend_on_slicing(tables):
         parts = part if parts is None else parts.unionByName(part)
     assert whole.exceptAll(parts).count() == 0
     assert parts.exceptAll(whole).count() == 0
+
+
+def test_ledger_does_not_depend_on_partitioning(spark, tables):
+    def rows():
+        return sorted(map(tuple, ledger.revenue_ledger(tables, *MARCH).collect()), key=repr)
+
+    base = rows()
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert rows() == base
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        assert rows() == base
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
