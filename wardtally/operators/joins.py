@@ -24,12 +24,6 @@ def bounded_broadcast(df: DataFrame, rows: int | None,
     return df
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | str,
-                how: str = "left") -> DataFrame:
-    """Left look-up of a dimension already de-duplicated on ``on``; keeps the row count."""
-    return df.join(dim, on=on, how=how)
-
-
 def same_day_counts(right: DataFrame, key: str, ts: str, day_name: str = "match_day",
                     count_name: str = "matches") -> DataFrame:
     """Pre-aggregate the right side of a same-day join to one row per key and day.

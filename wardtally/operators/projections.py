@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 
 def project_conform(df: DataFrame, schema: StructType, constants: Mapping[str, object] | None = None) -> DataFrame:
@@ -40,6 +40,3 @@ def union_branches(*branches: DataFrame, schema: StructType | None = None) -> Da
         out = out.unionByName(b)
     return out
 
-
-def typed_nulls(names_types: Sequence[tuple[str, DataType]]) -> list:
-    return [F.lit(None).cast(t).alias(n) for n, t in names_types]

@@ -17,6 +17,7 @@ from ..functions import labels as L
 from ..functions.expressions import day, plain_number, result_link
 from ..functions.periods import in_period
 from ..operators.aggregates import agg_distinct_text
+from ..operators.filters import exclude_code_keep_null
 from ..operators.joins import join_anti, lookup_unique
 from ..operators.windows import first_per_group
 from ..sources.tables import Tables
@@ -187,8 +188,8 @@ def followup_unbooked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
                                     "assistant_id", "advice", "test_summary")
     v = _callable_visits(t).filter(in_period("admitted_at", start, end))
     v = join_anti(v, t.appointments.filter(in_period("created_at", start, end)).select("visit_id"), "visit_id")
-    v = (v.join(exam_records, "exam_record_id", "left")
-         .filter(~F.col("status").eqNullSafe(L.CANCELLED_RECORD_STATUS)))
+    v = exclude_code_keep_null(v.join(exam_records, "exam_record_id", "left"), "status",
+                               L.CANCELLED_RECORD_STATUS)
     v = _with_visit_details(t, v)
     v = (v.join(rooms, "exam_room_id", "left")
          .join(staff.withColumnRenamed("_sid", "assistant_id").withColumnRenamed("_sname", "doctor"),

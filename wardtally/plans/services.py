@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.expressions import day, to_double
+from ..operators.filters import exclude_code_keep_null, filter_valid
 from ..operators.joins import join_same_day, same_day_counts
 from ..sources.tables import Tables
 from . import codes
@@ -15,7 +16,7 @@ from .treatments import first_treatment_per_record
 
 def valid_service_invoices(invoices: DataFrame) -> DataFrame:
     """Service payment receipts that are not voided."""
-    return (invoices.filter((F.col("invoice_type") == L.SERVICE_PAYMENT_INVOICE) & (F.col("is_void") == 0))
+    return (filter_valid(invoices, invoice_type=L.SERVICE_PAYMENT_INVOICE, is_void=0)
             .select("invoice_id", "visit_id", "amount", "discount"))
 
 
@@ -175,8 +176,8 @@ def excluded_records(records: DataFrame) -> DataFrame:
 
 
 def active_records(records: DataFrame) -> DataFrame:
-    return (records.filter(~F.col("status").eqNullSafe(L.CANCELLED_RECORD_STATUS)
-                           & ~F.col("discharge_type").eqNullSafe(L.EXCLUDED_DISCHARGE_TYPE))
+    kept = exclude_code_keep_null(records, "status", L.CANCELLED_RECORD_STATUS)
+    return (exclude_code_keep_null(kept, "discharge_type", L.EXCLUDED_DISCHARGE_TYPE)
             .select("record_id", "visit_id", "status", "discharge_type"))
 
 
