@@ -47,9 +47,19 @@ def referrer_group_names(catalog: DataFrame) -> DataFrame:
                          F.col("name").alias("referrer_name"), F.col("parent_id").alias("group_id"))
                  .dropDuplicates(["referrer_id"]))
     groups = ids_named(catalog, "referrer_group", "group_id", "group_name")
-    return referrers.join(F.broadcast(groups), on="group_id", how="left").select(
+    return referrers.join(groups, on="group_id", how="left").select(
         "referrer_id", "referrer_code", "referrer_name", "group_id", "group_name")
 
 
 def referrers(t: Tables) -> DataFrame:
-    return t.memo("referrers", lambda: small(t, referrer_group_names(unique_catalog(t))))
+    """Referrers with their group, as a measured code list (broadcast under the bound)."""
+    def build() -> DataFrame:
+        cat = unique_catalog(t)
+        refs = cat.filter(F.col("kind") == "referrer").select(
+            F.col("id").alias("referrer_id"), F.col("code").alias("referrer_code"),
+            F.col("name").alias("referrer_name"), F.col("parent_id").alias("group_id"))
+        groups = small(t, cat.filter(F.col("kind") == "referrer_group").select(
+            F.col("id").alias("group_id"), F.col("name").alias("group_name")))
+        return small(t, refs.join(groups, "group_id", "left").select(
+            "referrer_id", "referrer_code", "referrer_name", "group_id", "group_name"))
+    return t.memo("referrers", build)
