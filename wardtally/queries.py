@@ -20,13 +20,19 @@ from .functions.export import dates_to_text as _dates_to_text
 from .functions.periods import assign_date_batch, check_slice_days, filter_period, report_period_bounds
 from .plans import (analytics, approval, approximate, audits, codes, followup, jobs, ledger, medicines,
                     services, treatments, visits)
-from .session import work_path
+from .session import configure, work_path
 from .sinks import targets
-from .sources import load_tables
+from .sources import load_tables as _load_tables
 from .sources.sql import DAILY_SERVICE_REVENUE_SQL, sql_for_period
 
 log = logging.getLogger(__name__)
 
+
+def load_tables(spark: SparkSession, location: str):
+    """The source tables, with the report session settings applied to ``spark`` first."""
+    configure(spark)
+    return _load_tables(spark, location)
+
 # "All history": a period wide enough for every admission, bill and booking.
 ALL_TIME = (_dt.date(1900, 1, 1), _dt.date(2099, 12, 31))
 
