@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -13,7 +13,7 @@ from ..sources.tables import Tables
 from . import approval, ledger, medicines
 
 
-def _sum(c: str) -> F.Column:
+def _sum(c: str) -> Column:
     return F.sum(c).cast("double").alias(c)
 
 

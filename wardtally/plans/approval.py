@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -32,16 +32,16 @@ SUMMARY_KEYS = ("admission_date", "discharge_date", "service_date", "approval_da
 SUMMARY_COLUMNS = SUMMARY_KEYS[:13] + ("revenue", "insurer_pay", "non_insured_revenue", "salesperson")
 
 
-def _gastro(df: DataFrame) -> F.Column:
+def _gastro(df: DataFrame) -> Column:
     rooms = list(L.GASTRO_ROOMS)
     return df["performing_room_id"].isin(rooms) | df["room_id"].isin(rooms)
 
 
-def _inpatient() -> F.Column:
+def _inpatient() -> Column:
     return F.coalesce(F.col("visit_type") == L.INPATIENT_VISIT_TYPE, F.lit(False))
 
 
-def _approval_specialty(gastro_flag: str) -> F.Column:
+def _approval_specialty(gastro_flag: str) -> Column:
     return (F.when(_inpatient(), F.lit(L.INPATIENT_SPECIALTY))
             .when(F.coalesce(F.col(gastro_flag), F.lit(False)), F.lit(L.GASTRO))
             .otherwise(F.lit(L.GENERAL)))
@@ -102,7 +102,7 @@ def _service_lines(t: Tables, v: DataFrame) -> DataFrame:
         F.col("insurer_pay").cast("decimal(38,4)").alias("insurer_pay"))
 
 
-def _retail_specialty(t: Tables) -> F.Column:
+def _retail_specialty(t: Tables) -> Column:
     """Specialty of retail sales as a scalar: all retail bills share visit 0.
 
     An uncorrelated scalar subquery: evaluated once, then used as a constant

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
@@ -90,7 +90,7 @@ def _referrer_columns(t: Tables, df: DataFrame, name_default: str, group_default
             .drop("_rname", "_gname"))
 
 
-def _admitted_in(period: tuple[_dt.date, _dt.date] | None) -> F.Column:
+def _admitted_in(period: tuple[_dt.date, _dt.date] | None) -> Column:
     if period is None:
         return F.lit(True)
     return F.col("v_admission_date").between(date_lit(period[0]), date_lit(period[1]))

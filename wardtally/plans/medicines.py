@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -20,7 +20,7 @@ def cashiered_medicine_bills(bills: DataFrame) -> DataFrame:
     return bills.filter((F.col("is_void") == 0) & (F.col("cashiered_at") != not_yet)).select(*BILL_COLUMNS)
 
 
-def line_amount() -> F.Column:
+def line_amount() -> Column:
     return (F.col("price") * F.col("quantity")).cast("double")
 
 
@@ -32,16 +32,16 @@ def cashiered_medicine_lines(medicines: DataFrame, bills: DataFrame) -> DataFram
                     line_amount().alias("amount")))
 
 
-def is_retail() -> F.Column:
+def is_retail() -> Column:
     return F.col("visit_id") == L.RETAIL_VISIT_ID
 
 
-def cashier_on_not_yet_day() -> F.Column:
+def cashier_on_not_yet_day() -> Column:
     """Cashier time on 0001-01-01 with a time of day: the cashier step was skipped."""
     return day("cashiered_at") == date_lit(L.NOT_YET_DAY)
 
 
-def ledger_bill_dates(admitted_at: str = "v_admitted_at") -> dict[str, F.Column]:
+def ledger_bill_dates(admitted_at: str = "v_admitted_at") -> dict[str, Column]:
     """Admission, service and discharge days of a bill under the ledger rules.
 
     Expects bill columns and the visit's admission time as ``admitted_at``
@@ -56,7 +56,7 @@ def ledger_bill_dates(admitted_at: str = "v_admitted_at") -> dict[str, F.Column]
 
 
 def approval_bill_dates(discharged_at: str = "v_discharged_at",
-                        approved_at: str = "v_approved_at") -> dict[str, F.Column]:
+                        approved_at: str = "v_approved_at") -> dict[str, Column]:
     """Discharge and approval days of a bill under the payment-approval rules.
 
     Retail bills use the finish day; others the visit's days, with both

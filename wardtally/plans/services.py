@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -20,7 +20,7 @@ def valid_service_invoices(invoices: DataFrame) -> DataFrame:
             .select("invoice_id", "visit_id", "amount", "discount"))
 
 
-def discount_share() -> F.Column:
+def discount_share() -> Column:
     """Share of the receipt discount carried by a line, in proportion to its patient amount.
 
     Multiplies before dividing; a missing receipt, a NULL operand or a zero
@@ -39,7 +39,7 @@ def with_invoice(services: DataFrame, invoices: DataFrame) -> DataFrame:
     return services.join(inv, on="invoice_id", how="left")
 
 
-def prorated_columns() -> dict[str, F.Column]:
+def prorated_columns() -> dict[str, Column]:
     share = F.col("share")
     return {
         "revenue": to_double(F.col("total") - F.col("other_source")) - share,
@@ -55,7 +55,7 @@ def invoice_discount_proration(services: DataFrame, invoices: DataFrame) -> Data
                     *[c.alias(n) for n, c in prorated_columns().items()])
 
 
-def category(group_id: F.Column) -> F.Column:
+def category(group_id: Column) -> Column:
     return F.when(group_id.isin(list(L.MEDICINE_GROUP_IDS)), F.lit(L.MEDICINE)).otherwise(F.lit(L.PROCEDURE))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.windows import first_per_group
@@ -31,7 +31,7 @@ def treatment_effective_location(treatments: DataFrame) -> DataFrame:
 # Order of treatments within a record: earliest time first (NULL times last),
 # then the longer request text (a NULL text before any text), then the
 # smaller id, so the pick never depends on row order.
-def first_treatment_order() -> list[F.Column]:
+def first_treatment_order() -> list[Column]:
     return [F.col("treated_at").asc_nulls_last(),
             F.col("request_text").isNull().desc(),
             F.length("request_text").desc(),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -14,11 +14,11 @@ from ..sources.tables import Tables
 from . import codes
 
 
-def care_type(visit_type) -> F.Column:
+def care_type(visit_type) -> Column:
     return F.when(visit_type == 1, F.lit(L.OUTPATIENT)).otherwise(F.lit(L.INPATIENT))
 
 
-def label_columns() -> dict[str, F.Column]:
+def label_columns() -> dict[str, Column]:
     return {
         "care_type": care_type(F.col("visit_type")),
         "visit_payer": decode("payer_type", {L.INSURED_VISIT_PAYER: L.INSURED}, L.SELF_PAID),
@@ -33,7 +33,7 @@ def visit_code_labels(visits: DataFrame) -> DataFrame:
     return visits.select("visit_id", *[c.alias(n) for n, c in label_columns().items()])
 
 
-def sentinel_date_columns() -> dict[str, F.Column]:
+def sentinel_date_columns() -> dict[str, Column]:
     both = [L.NOT_YET_DAY, L.NOT_YET_DAY_2001]
     return {
         "approval_date": null_if_days(day("approved_at"), both),
@@ -46,7 +46,7 @@ def visit_sentinel_dates(visits: DataFrame) -> DataFrame:
     return visits.select("visit_id", *[c.alias(n) for n, c in sentinel_date_columns().items()])
 
 
-def discharge_column() -> F.Column:
+def discharge_column() -> Column:
     return ledger_discharge_date("approved_at", "discharged_at", "cost_updated_at", "is_paid")
 
 
@@ -54,7 +54,7 @@ def visit_discharge_date(visits: DataFrame) -> DataFrame:
     return visits.select("visit_id", discharge_column().alias("ledger_discharge_date"))
 
 
-def address_ledger() -> F.Column:
+def address_ledger() -> Column:
     return join_text(", ", ["ward_name", "district_name", "province_name"])
 
 
@@ -66,11 +66,11 @@ def with_catalog_address(t: Tables, visits: DataFrame) -> DataFrame:
             .join(codes.names(t, "province", "province_id", "_province"), "province_id", "left"))
 
 
-def address_booked() -> F.Column:
+def address_booked() -> Column:
     return join_text("-", ["_ward", "_district", "_province"], keep_empty=True)
 
 
-def address_unbooked() -> F.Column:
+def address_unbooked() -> Column:
     return join_text(", ", ["_ward", "_district", "_province"])
 
 
@@ -80,7 +80,7 @@ def visit_address_text(t: Tables) -> DataFrame:
         address_booked().alias("address_booked"), address_unbooked().alias("address_unbooked"))
 
 
-def diagnosis_columns() -> dict[str, F.Column]:
+def diagnosis_columns() -> dict[str, Column]:
     return {"main_diagnosis": code_text("main_icd10", "main_diagnosis"),
             "other_diagnosis": code_text("other_icd10", "other_diagnosis")}
 
@@ -98,7 +98,7 @@ def contactable_visits(visits: DataFrame) -> DataFrame:
     return contactable(visits).select("visit_id", "phone")
 
 
-def not_health_check(group_col: str = "referrer_group", diagnosis_col: str = "main_diagnosis") -> F.Column:
+def not_health_check(group_col: str = "referrer_group", diagnosis_col: str = "main_diagnosis") -> Column:
     """True for visits that are not health checks; NULL group or diagnosis gives false."""
     return F.coalesce(~contains_ignore_case(group_col, L.HEALTH_CHECK_GROUP)
                       & ~equals_ignore_case(diagnosis_col, L.HEALTH_CHECK_DIAGNOSIS), F.lit(False))
@@ -121,7 +121,7 @@ def patient_result_link(visits: DataFrame, base_url: str = L.RESULT_LINK_BASE) -
 
 # -- specialty -------------------------------------------------------------
 
-def _gastro(df: DataFrame) -> F.Column:
+def _gastro(df: DataFrame) -> Column:
     rooms = list(L.GASTRO_ROOMS)
     return df["performing_room_id"].isin(rooms) | df["room_id"].isin(rooms)
 
@@ -140,7 +140,7 @@ def ledger_specialty_flags(services: DataFrame) -> DataFrame:
     })
 
 
-def ledger_specialty_columns(admission_day: F.Column, visit_type: F.Column) -> dict[str, F.Column]:
+def ledger_specialty_columns(admission_day: Column, visit_type: Column) -> dict[str, Column]:
     flags = {
         "S": F.col("has_surgery"),
         "O": F.col("has_os_subgroup") & (admission_day >= date_lit(L.OUTPATIENT_SURGERY_FROM)),

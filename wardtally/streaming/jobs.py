@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import day
@@ -103,7 +103,7 @@ def booking_counts_stream(spark: SparkSession, source: str, target: str, checkpo
                  F.count(F.lit(1)).alias("visits")))
 
 
-def _bucket(c: str = "visit_id") -> F.Column:
+def _bucket(c: str = "visit_id") -> Column:
     return F.pmod(F.xxhash64(c), F.lit(VISIT_BUCKETS))
 
 
