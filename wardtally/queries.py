@@ -56,11 +56,16 @@ def _target(spark: SparkSession, name: str, target: str | None) -> str:
 # -- reports -----------------------------------------------------------------
 
 def revenue_ledger(spark: SparkSession, location: str, start: _dt.date = ALL_TIME[0],
-                   end: _dt.date = ALL_TIME[1], target: str | None = None) -> DataFrame:
-    """Write the revenue ledger of the period to its target (swap on success); return its rows."""
+                   end: _dt.date = ALL_TIME[1], target: str | None = None,
+                   single_match: bool = False) -> DataFrame:
+    """Write the revenue ledger of the period to its target (swap on success); return its rows.
+
+    ``single_match`` keeps each line once instead of once per same-day
+    reception and per overlapping owner.
+    """
     t = load_tables(spark, location)
     path = _target(spark, "revenue_ledger", target)
-    targets.load_overwrite(ledger.revenue_ledger(t, start, end), path)
+    targets.load_overwrite(ledger.revenue_ledger(t, start, end, single_match=single_match), path)
     out = targets.read_target(spark, path)
     log.info("revenue ledger %s..%s: %d rows", start, end, targets.target_row_count(spark, path))
     return out
