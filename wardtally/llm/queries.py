@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardtally.llm import simhash
+from wardtally.llm import bpe, language, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity of every document, learnt without the held-out fifth of the labels."""
+    docs, labels = _table(spark, location, "documents"), _table(spark, location, "labels")
+    held_out = language.fold("doc_id", 5) == 0
+    machine = toxicity.learn_toxic_words(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, machine).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, location, "documents"))
+
+
+def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Tokens of every document, and whether a context of 2048 tokens holds it."""
+    return token_counts.count_tokens(_table(spark, location, "documents"))
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Language of every document, learnt without the held-out quarter of the documents."""
+    docs = _table(spark, location, "documents")
+    held_out = language.fold("doc_id", 4) == 2
+    prototypes = language.learn_prototypes(docs.where(~held_out))
+    return language.identify_language(docs, prototypes).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_encodings(spark: SparkSession, location: str) -> DataFrame:
+    """Token count of every document and digests of its ids and of the text they decode to."""
+    encoded = bpe.encode_documents(_table(spark, location, "documents"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
