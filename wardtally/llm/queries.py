@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm import bpe, language, simhash, token_counts, toxicity
+from wardtally.llm import bpe, decontaminate, language, licences, simhash, token_counts, toxicity, urls
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -25,6 +25,23 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, location, "documents"))
 
 
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judge_urls(_table(spark, location, "pages"))
+
+
+def page_licences(spark: SparkSession, location: str) -> DataFrame:
+    """Licence of every page, its own or that of the nearest directory of its site."""
+    pages = urls.with_parts(_table(spark, location, "pages"))
+    path = F.when(F.col("host") != "", F.concat("host", F.regexp_replace("path", "/$", "")))
+    return licences.scan_licences(pages.withColumn("path", path))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the items they hold."""
+    return decontaminate.find_contamination(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
 def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
     """Tokens of every document, and whether a context of 2048 tokens holds it."""
     return token_counts.count_tokens(_table(spark, location, "documents"))
