@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm import bpe, decontaminate, language, licences, simhash, token_counts, toxicity, urls
+from wardtally.llm import bpe, decontaminate, embeddings, language, licences, simhash, token_counts, toxicity, urls
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def document_encodings(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Near-duplicate links and groups of the embeddings."""
+    return embeddings.near_duplicate_vectors(_table(spark, location, "embeddings"))
