@@ -1,3 +1,68 @@
-"""Clean the document corpus in stages."""
+"""Clean the document corpus in five stages and encode what is left for training.
 
-STAGES = []
+Each stage takes ``(spark, docs, location)`` and sees only what the stage
+before it kept.  ``location`` is the folder of the corpus tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardtally.llm import bpe, decontaminate, simhash, substrings, toxicity
+from wardtally.llm.common import stored
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id is not among the first column of ``rejected``."""
+    ids = stored(rejected.toDF("rejected_id").distinct(), "rejected")
+    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Drop the documents that the machine learnt from the labels calls toxic."""
+    machine = toxicity.learn_toxic_words(docs, spark.read.parquet(f"{location}/labels.parquet"))
+    return _without(docs, toxicity.score_toxicity(docs, machine).where("predicted = 1").select("doc_id"))
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Keep the smallest id of each group of near-duplicates."""
+    groups = simhash.near_duplicates(docs)
+    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Cut passages of 50 words or more that an earlier document holds; other texts stay as they are."""
+    cut = substrings.remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept")
+    joined = docs.join(cut.dropDuplicates(["cut_id"]), F.col("doc_id") == F.col("cut_id"), "left")
+    changed = {"text": F.coalesce("kept", "text"),
+               "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars"))}
+    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+
+
+def drop_leaked(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Drop the documents that hold a passage of the benchmark."""
+    leaks = decontaminate.find_contamination(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
+    return _without(docs, leaks.select("doc_id"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Token ids of each document left, and the text they decode to."""
+    return bpe.encode_documents(docs)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near-duplicates", keep_one_copy),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark", drop_leaked),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, location: str) -> DataFrame:
+    """All stages over the documents; each result is written before the next stage reads it."""
+    docs = spark.read.parquet(f"{location}/documents.parquet")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, location), "stages")
+    return docs

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm import bpe, decontaminate, embeddings, language, licences, simhash, token_counts, toxicity, urls
+from wardtally.llm import bpe, decontaminate, embeddings, language, licences, simhash, substrings, token_counts, toxicity, urls
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Words that each document loses to earlier ones, and a digest of those it keeps."""
+    left = substrings.remove_repeats(_table(spark, location, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity of every document, learnt without the held-out fifth of the labels."""
     docs, labels = _table(spark, location, "documents"), _table(spark, location, "labels")
