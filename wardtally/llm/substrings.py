@@ -97,13 +97,13 @@ def _range_hash(sums: np.ndarray, power: np.ndarray, start: np.ndarray, end: np.
 def passages(words: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows of ``length`` words with one anchor: anchor, content, start, windows.
 
-    A window's anchor is the half-window-sized word sequence in it with the
-    lowest hash, so equal windows have equal anchors wherever they stand.
+    A window's anchor is the word sequence of a third of its length in it with
+    the lowest hash, so equal windows have equal anchors wherever they stand.
     """
     count = len(words) - length + 1
     if count < 1:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
-    size = max(1, length // 2)
+    size = max(1, length // 3)
     sums, power = _sums(words)
     at = np.arange(len(words) - size + 1)
     grams = _range_hash(sums, power, at, at + size)
@@ -150,11 +150,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = stored(source.where("id IS NOT NULL")
                    .mapInArrow(scan, f"id {kind}, anchor long, content long, start int, windows int"), "passages")
+    # Most anchors stand in one document only; nothing that follows concerns them.
+    several = found.groupBy("anchor").agg(F.min("id").alias("from"), F.max("id").alias("to")).where("from < to")
+    found = stored(found.join(several.select("anchor"), "anchor"), "shared_passages")
     texts = stored(found.groupBy("anchor", "content").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("start", "id").alias("start"),
         F.first("windows").alias("windows")).withColumn("repeated", F.col("first") < F.col("last")), "passage_texts")
-    varied = (texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("first").alias("from"), F.max("last").alias("to"))
-              .where("texts > 1 AND from < to").select("anchor", (F.col("texts") > SHARD).alias("crowded")))
+    varied = (texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
+              .select("anchor", (F.col("texts") > SHARD).alias("crowded")))
     cuts = (texts.join(varied, "anchor").groupBy(F.col("first").alias("doc"))
             .agg(F.collect_list(F.struct("anchor", "content", "start", "windows", "crowded")).alias("cuts")))
 
@@ -169,15 +172,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     if c["crowded"]:
                         at = np.arange(start, start + windows)
                         hashes = _range_hash(sums, power, at, at + length).view(np.int64)
-                        rows.append((doc, c["anchor"], c["content"], True, hashes))
+                        rows.append((doc, c["anchor"], c["content"], hashes, None))
                     else:
-                        rows.append((doc, c["anchor"], c["content"], False,
-                                     words[start:start + windows + length - 1].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["first", "anchor", "content", "crowded", "words"])
+                        part = words[start:start + windows + length - 1] >> np.uint64(33)
+                        rows.append((doc, c["anchor"], c["content"], None, part.astype(np.int32)))
+            yield pd.DataFrame(rows, columns=["first", "anchor", "content", "hashes", "words"])
 
     unique = source.where("id IS NOT NULL").join(cuts, F.col("id") == F.col("doc")).select("id", "text", "cuts")
     pieces = stored(unique.mapInPandas(
-        cut, f"first {kind}, anchor long, content long, crowded boolean, words array<long>"), "passage_words")
+        cut, f"first {kind}, anchor long, content long, hashes array<long>, words array<int>"), "passage_words")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchor = known = doc = None
@@ -198,10 +201,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     rows.append((at, content, hits))
             yield pd.DataFrame(rows, columns=["anchor", "content", "hits"])
 
-    by_automaton = (pieces.where("NOT crowded").select("first", "anchor", "content", "words").repartition("anchor")
+    by_automaton = (pieces.where("words IS NOT NULL").select("first", "anchor", "content", "words").repartition("anchor")
                     .sortWithinPartitions("anchor", "first")
                     .mapInPandas(compare, "anchor long, content long, hits array<int>"))
-    single = pieces.where("crowded").select("first", "anchor", "content", F.posexplode("words").alias("at", "window"))
+    single = pieces.where("hashes IS NOT NULL").select("first", "anchor", "content", F.posexplode("hashes").alias("at", "window"))
     owners = stored(single.groupBy("window").agg(F.min("first").alias("owner"), F.max("first").alias("other"))
                     .where("owner < other"), "window_owners")
     by_window = (single.join(owners, "window").where(F.col("first") > F.col("owner"))
