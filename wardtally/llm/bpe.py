@@ -14,7 +14,7 @@ from wardtally.llm.vocabulary import WORD_END, Vocabulary, read_vocabulary, voca
 
 NONE = np.int64(1) << 62
 # Words whose tokens a worker remembers, and characters of text that it encodes at once.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 CHARS = 2_000_000
 
 

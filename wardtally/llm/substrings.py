@@ -151,13 +151,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = stored(source.where("id IS NOT NULL")
                    .mapInArrow(scan, f"id {kind}, anchor long, content long, start int, windows int"), "passages")
     # Most anchors stand in one document only; nothing that follows concerns them.
-    several = found.groupBy("anchor").agg(F.min("id").alias("from"), F.max("id").alias("to")).where("from < to")
-    found = stored(found.join(several.select("anchor"), "anchor"), "shared_passages")
+    several = stored(found.groupBy("anchor").agg(F.min("id").alias("from"), F.max("id").alias("to"))
+                     .where("from < to").select("anchor"), "shared_anchors")
+    found = stored(found.join(several, "anchor"), "shared_passages")
     texts = stored(found.groupBy("anchor", "content").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("start", "id").alias("start"),
         F.first("windows").alias("windows")).withColumn("repeated", F.col("first") < F.col("last")), "passage_texts")
-    varied = (texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
-              .select("anchor", (F.col("texts") > SHARD).alias("crowded")))
+    varied = stored(texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
+                    .select("anchor", (F.col("texts") > SHARD).alias("crowded")), "varied_anchors")
     cuts = (texts.join(varied, "anchor").groupBy(F.col("first").alias("doc"))
             .agg(F.collect_list(F.struct("anchor", "content", "start", "windows", "crowded")).alias("cuts")))
 

@@ -108,23 +108,24 @@ class ToxicWords:
 
     subsequences: Subsequences | None = None
     bias: float = 0.0
-    document: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    document: np.ndarray = field(default_factory=lambda: np.zeros(5))
     known: dict[str, float] = field(default_factory=dict)
 
     def margins(self, texts: list[str]) -> np.ndarray:
         return self.subsequences.kernel(texts)[:, 0] + self.bias
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Of each text: the toxic words' margins, the same by length, the largest one, and 1."""
+        """Of each text: the toxic words' margins, the same by length, the largest one, how many words are toxic, and 1."""
         found = [words(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         if new := list(set().union(*found).difference(self.known)):
             self.known.update(zip(new, np.clip(self.margins(new), 0, 2).tolist()))
-        out = np.ones((len(texts), 4))
+        out = np.ones((len(texts), 5))
         for row, text in enumerate(found):
             hits = [h for w in text if (h := self.known[w])]
-            out[row, :3] = np.log1p(sum(hits)), sum(hits) / np.sqrt(len(text) + 10), max(hits, default=0)
+            full = sum(min(1.0, 2 * h) for h in hits)
+            out[row, :4] = np.log1p(sum(hits)), sum(hits) / np.sqrt(len(text) + 10), max(hits, default=0), np.log1p(full)
         return out
 
     def score(self, texts: list[str | None]) -> np.ndarray:
