@@ -14,8 +14,8 @@ from wardtally.llm.vocabulary import WORD_END, Vocabulary, read_vocabulary, voca
 
 NONE = np.int64(1) << 62
 # Words whose tokens a worker remembers, and characters of text that it encodes at once.
-REMEMBERED = 700_000
-CHARS = 2_000_000
+REMEMBERED = 250_000
+CHARS = 1_000_000
 
 
 class Encoder:
@@ -29,7 +29,7 @@ class Encoder:
         order = np.argsort(key, kind="stable")
         self.keys, self.ranks, self.made = np.append(key[order], NONE), order, pairs[:, 2]
         self.slots: dict[str, int] = {}
-        self.tokens: list[np.ndarray] = []
+        self.tokens: list[bytes] = []
         self.texts: list[str] = []
 
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -110,7 +110,7 @@ class Encoder:
 
     def _keep(self, word: str, tokens: np.ndarray) -> None:
         self.slots[word] = len(self.tokens)
-        self.tokens.append(tokens.astype(np.int32))
+        self.tokens.append(tokens.astype(np.int32).tobytes())
         self.texts.append(self.decode(tokens.tolist()))
 
     def decode(self, tokens: Iterable[int]) -> str:
@@ -124,8 +124,7 @@ class Encoder:
             self.slots, self.tokens, self.texts = {}, [], []
         self.learn(set().union(*split))
         slots = [list(map(self.slots.__getitem__, words)) for words in split]
-        none = np.zeros(0, np.int32)
-        return ([np.concatenate([self.tokens[s] for s in x]) if x else none for x in slots],
+        return ([np.frombuffer(b"".join([self.tokens[s] for s in x]), np.int32) for x in slots],
                 [" ".join([self.texts[s] for s in x]) for x in slots])
 
 

@@ -20,7 +20,7 @@ LENGTH = 3
 DECAY = 0.7
 # Longer words are judged in overlapping pieces of this length.
 PIECE = 20
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _NO_LETTER = regex.compile(r"[^\p{L}\p{N}]+")
 _SPACED = regex.compile(r"(?<!\S)[\p{L}\p{N}](?:[ ._*-][\p{L}\p{N}]){3,}(?!\S)")
 
@@ -243,7 +243,7 @@ def score_toxicity(docs: DataFrame, machine: ToxicWords, id_col: str = "doc_id",
     def score(batches):
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            scores = [s for i in range(0, len(texts), 500) for s in machine.score(texts[i:i + 500]).tolist()]
+            scores = [s for i in range(0, len(texts), 200) for s in machine.score(texts[i:i + 200]).tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
