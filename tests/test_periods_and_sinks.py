@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.export import dates_to_text
 from wardtally.functions.expressions import plain_number
-from wardtally.functions.periods import assign_date_batch, date_batches, report_period_bounds
+from wardtally.functions.periods import assign_date_batch, report_period_bounds
 from wardtally.operators.joins import lookup_unique
 from wardtally.plans import ledger
 from wardtally.sinks import batches, targets
@@ -27,16 +27,15 @@ def test_period_bounds(strategy, today, expected):
 
 def test_slices_tile_the_period(spark):
     start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 12)
-    assert date_batches(start, end, 5) == [(dt.date(2024, 1, 1), dt.date(2024, 1, 5)),
-                                           (dt.date(2024, 1, 6), dt.date(2024, 1, 10)),
-                                           (dt.date(2024, 1, 11), dt.date(2024, 1, 12))]
+    slices = [(dt.date(2024, 1, 1), dt.date(2024, 1, 5)), (dt.date(2024, 1, 6), dt.date(2024, 1, 10)),
+              (dt.date(2024, 1, 11), dt.date(2024, 1, 12))]
     days = spark.createDataFrame([(start + dt.timedelta(days=i),) for i in range(12)], "d date")
     got = sorted((r.d, r.batch_start, r.batch_end) for r in assign_date_batch(days, "d", start, end, 5).collect())
-    want = sorted((d, s, e) for s, e in date_batches(start, end, 5)
+    want = sorted((d, s, e) for s, e in slices
                   for d in (s + dt.timedelta(days=i) for i in range((e - s).days + 1)))
     assert got == want
     with pytest.raises(ValueError):
-        date_batches(start, end, 0)
+        assign_date_batch(days, "d", start, end, 0)
     with pytest.raises(ValueError):
         assign_date_batch(days, "d", start, end, -1)
 
@@ -142,6 +141,48 @@ def test_slice_load_resumes_without_duplicates(spark):
         batches.load_by_slice(rows, "admission_date", start, end, 0, target)
 
 
+def test_stopped_load_resumes_from_its_own_slices(spark):
+    start, end = dt.date(2025, 3, 1), dt.date(2025, 3, 12)
+    target = tempfile.mkdtemp(prefix="slices-")
+    days = [(i, start + dt.timedelta(days=i)) for i in range(12)]
+    old = spark.createDataFrame([(-1, start)], "n int, d date")
+    rows = spark.createDataFrame(days, "n int, d date")
+    batches.load_by_slice(old, "d", start, end, 2, target)
+    # Made up for the test: the rows from the seventh day on cannot be computed.
+    broken = rows.withColumn("n", F.when(F.col("n") < 6, F.col("n")).otherwise(F.raise_error(F.lit("lost")).cast("int")))
+    with pytest.raises(Exception, match="lost"):
+        batches.load_by_slice(broken, "d", start, end, 2, target)
+    assert [r.n for r in targets.read_target(spark, target).collect()] == [-1]
+    later = rows.withColumn("n", F.col("n") + 100)
+    batches.load_by_slice(later, "d", start, end, 2, target, resume=True)
+    assert sorted(r.n for r in targets.read_target(spark, target).collect()) == [0, 1, 2, 3, *range(104, 112)]
+    batches.load_by_slice(later, "d", start, end, 2, target, resume=True)
+    assert sorted(r.n for r in targets.read_target(spark, target).collect()) == [*range(100, 112)]
+
+
+def test_replaced_partition_may_end_empty(spark):
+    target = tempfile.mkdtemp(prefix="months-")
+    rows = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 2, 1)), (3, dt.date(2025, 2, 1))], "n int, m date")
+    targets.load_overwrite(rows, target, partition_by=["m"])
+    held = lambda: sorted((r.n, r.m.month) for r in targets.read_target(spark, target).collect())
+    targets.replace_partition(rows.filter("n = 3"), target, "m", "2025-02-01")
+    assert held() == [(1, 1), (3, 2)]
+    targets.replace_partition(rows.filter("n > 9"), target, "m", "2025-02-01")
+    assert held() == [(1, 1)]
+    targets.load_append(rows.filter("n = 2"), target)
+    assert held() == [(1, 1), (2, 2)]
+
+
+def test_chunks_leave_no_empty_file(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+    target = tempfile.mkdtemp(prefix="chunks-")
+    targets.load_chunked(spark.range(0, 45, 1, 7).filter("id > 9"), target, 10)
+    sizes = [pq.read_metadata(f).num_rows for f in glob.glob(f"{target}/snap-*/*.parquet")]
+    assert sum(sizes) == 35 and min(sizes) > 0 and max(sizes) <= 10
+
+
 def test_scan_fails_on_wrong_type_or_missing_column(spark):
     from wardtally.sources.tables import SchemaMismatch, scan_table
     folder = tempfile.mkdtemp(prefix="src-")

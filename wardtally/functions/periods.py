@@ -69,15 +69,3 @@ def assign_date_batch(df: DataFrame, date_col: ColumnOrName, start: _dt.date,
     check_slice_days(days)
     return (df.withColumn("batch_start", slice_start(day(date_col), start, days))
               .withColumn("batch_end", slice_end("batch_start", end, days)))
-
-
-def date_batches(start: _dt.date, end: _dt.date, days: int = 5) -> list[tuple[_dt.date, _dt.date]]:
-    """The slices of a period as a small list (one entry per slice, not per row)."""
-    check_slice_days(days)
-    out = []
-    cur = start
-    while cur <= end:
-        last = min(cur + _dt.timedelta(days=days - 1), end)
-        out.append((cur, last))
-        cur = last + _dt.timedelta(days=1)
-    return out

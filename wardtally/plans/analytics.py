@@ -13,8 +13,13 @@ from ..sources.tables import Tables
 from . import approval, ledger, medicines
 
 
+def _exact(c: str) -> Column:
+    """Sum at a fixed scale, which does not depend on the order of the rows."""
+    return F.sum(F.col(c).cast("decimal(30,12)"))
+
+
 def _sum(c: str) -> Column:
-    return F.sum(c).cast("double").alias(c)
+    return _exact(c).cast("double").alias(c)
 
 
 def daily_revenue_by_category(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
@@ -54,7 +59,7 @@ def top_services_by_revenue_month(t: Tables, start: _dt.date, end: _dt.date, k:
     per_code = (ledger.revenue_ledger(t, start, end)
                 .filter((F.col("category") == L.PROCEDURE) & F.col("item_code").isNotNull())
                 .groupBy(first_of_month("admission_date").alias("month"), "item_code")
-                .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+                .agg(_exact("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")))
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc_nulls_last(), F.col("item_code").asc())
     return (per_code.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("month", F.col("rank").cast("int").alias("rank"), "item_code",

@@ -32,7 +32,7 @@ def invoice_discount_reconciliation(t: Tables) -> DataFrame:
         F.col("discount").cast("double").alias("discount"),
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.col("line_patient_amount").cast("double").alias("line_patient_amount"),
-        shared.alias("shared"), gap.alias("gap"), (F.abs(gap) <= 0.01).alias("balanced"))
+        shared.alias("shared"), gap.alias("gap"), (F.abs(F.round(gap, 6)) <= 0.01).alias("balanced"))
 
 
 def owner_interval_overlap_audit(owners: DataFrame) -> DataFrame:

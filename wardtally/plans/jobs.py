@@ -112,5 +112,5 @@ def ledger_month_partition_replace(t: Tables, month: _dt.date, target: str) -> D
     nxt = (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
     rows = ledger.revenue_ledger(t, first, nxt - _dt.timedelta(days=1)).withColumn(
         "admission_month", F.lit(first.isoformat()).cast("date"))
-    targets.replace_partitions(rows, target, ["admission_month"])
+    targets.replace_partition(rows, target, "admission_month", first.isoformat())
     return targets.read_target(t.spark, target).select(*ledger.LEDGER_COLUMNS)

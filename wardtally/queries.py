@@ -33,8 +33,8 @@ def load_tables(spark: SparkSession, location: str):
     configure(spark)
     return _load_tables(spark, location)
 
-# "All history": a period wide enough for every admission, bill and booking.
-ALL_TIME = (_dt.date(1900, 1, 1), _dt.date(2099, 12, 31))
+# "All history": every date that a column can hold; rows without a date stay out.
+ALL_TIME = (_dt.date.min, _dt.date.max)
 
 
 def latest_admission_day(spark: SparkSession, location: str) -> _dt.date:

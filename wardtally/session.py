@@ -54,12 +54,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming state or stage report targets put
     them here, so that a lost executor never takes the only copy with it.
-    When the setting is absent, the context's checkpoint folder is used, and
-    failing that a folder under the session's warehouse location (the
-    cluster's shared table store), which also becomes the context's
-    checkpoint folder.  A machine-local temporary folder is never chosen.
+    When the setting is absent, the context's checkpoint folder is used.  A
+    session on one machine may do without either and then uses a folder under
+    its warehouse location; on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_wardtally_checkpoints"

@@ -1,10 +1,10 @@
 """Slice-partitioned loads of a period, with restart after a stop.
 
 A period is cut into fixed-length date slices (``functions.periods``) and
-the report is written partitioned by slice in a single job, instead of one
-query per slice.  Each slice written by a finished job gets a marker file;
-a restarted load rewrites every slice without a marker, whole, through
-dynamic partition overwrite, and keeps the marked ones.
+the report is written partitioned by slice, a few groups of slices at a
+time, instead of one query per slice.  Committed slices get a marker file and
+``_LOADING`` names the snapshot in the making, so that a restarted load knows
+what its own earlier run wrote; markers of other loads count for nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ..functions.periods import assign_date_batch, check_slice_days
 from . import targets
 
 SLICE_MARKERS = "_slices_done"
+LOADING_FILE = "_LOADING"
 
 
 def _marker_dir(target: str, live: str) -> str:
@@ -28,8 +29,10 @@ def _marker_dir(target: str, live: str) -> str:
 def completed_slices(spark: SparkSession, target: str) -> list[_dt.date]:
     """Slices of the live snapshot whose write finished (one marker file each)."""
     live = targets.live_snapshot(spark, target)
-    if live is None:
-        return []
+    return [] if live is None else _marked(spark, target, live)
+
+
+def _marked(spark: SparkSession, target: str, live: str) -> list[_dt.date]:
     fs, p = targets._fs(spark, _marker_dir(target, live))
     if not fs.exists(p):
         return []
@@ -65,15 +68,22 @@ def slice_counts(df: DataFrame) -> DataFrame:
             .orderBy(F.col("batch_start").asc_nulls_last()))
 
 
+def _unfinished(spark: SparkSession, target: str, load: str) -> str | None:
+    """Snapshot of a load of the same period and slices that has begun but not ended."""
+    lines = targets._read_lines(spark, f"{target}/{LOADING_FILE}")
+    return lines[0] if lines[1:] == [load] else None
+
+
 def load_by_slice(df: DataFrame, date_col: str, start: _dt.date, end: _dt.date, days: int,
-                  target: str, resume: bool = False, pending: bool = False) -> DataFrame:
+                  target: str, resume: bool = False, pending: bool = False, commits: int = 3) -> DataFrame:
     """Write ``df`` partitioned by the ``days``-long slice of ``date_col``; return rows per slice.
 
     Rows are expected inside [start, end], or with a NULL date when
-    ``pending`` (those land in one partition with NULL slice bounds, written
-    once).  Without ``resume`` the load replaces the target.  With
-    ``resume`` it keeps slices a finished earlier run marked complete and
-    rewrites all others whole, so no slice is missing or written twice.
+    ``pending`` (those land in one partition with NULL slice bounds).  Slices
+    are committed in ``commits`` groups to a new snapshot, which readers see
+    once all are written.  ``resume`` goes on with a stopped load of the same
+    period and slice length: it keeps the slices that load committed and
+    writes all others whole.  Where no load was stopped, it loads afresh.
     """
     check_slice_days(days)
     spark = df.sparkSession
@@ -81,17 +91,26 @@ def load_by_slice(df: DataFrame, date_col: str, start: _dt.date, end: _dt.date,
     if pending:
         labelled = labelled.withColumn(
             "batch_end", F.when(F.col(date_col).isNotNull(), F.col("batch_end")))
-    live = targets.live_snapshot(spark, target) if resume else None
-    if live is None:
-        live = targets.load_overwrite(labelled, target, partition_by=["batch_start"])
-    else:
-        done = completed_slices(spark, target)
-        written = labelled.filter(~F.col("batch_start").isin([date_lit(d) for d in done])) if done \
-            else labelled
-        if pending:
-            written = labelled.filter(F.col("batch_start").isNull()).unionByName(
-                written.filter(F.col("batch_start").isNotNull()))
-        targets.replace_partitions(written, target, ["batch_start"])
-    # The job committed, so every slice folder now in the snapshot is whole.
-    _mark(spark, target, live, _slice_folders(spark, live))
+    load = f"{start} {end} {days}"
+    name = _unfinished(spark, target, load) if resume else None
+    if name is None:
+        name, _ = targets._new_snapshot(target)
+        targets._write_text(spark, f"{target}/{LOADING_FILE}", f"{name}\n{load}")
+    path = f"{target}/{name}"
+    done = _marked(spark, target, path)
+    step = -(-((end - start).days // days + 1) // commits) * days
+    for first in range(0, (end - start).days + 1, step):
+        low = start + _dt.timedelta(days=first)
+        group = F.col("batch_start").between(date_lit(low), date_lit(min(end, low + _dt.timedelta(days=step - 1))))
+        if low == start:
+            group = group | F.col("batch_start").isNull()
+        kept = F.coalesce(F.col("batch_start").isin([date_lit(d) for d in done]), F.lit(False)) if done else F.lit(False)
+        (targets.rebalanced(labelled.filter(group & ~kept), ["batch_start"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_start").parquet(path))
+        # The job committed, so every slice folder now in the snapshot is whole.
+        _mark(spark, target, path, _slice_folders(spark, path))
+    if not _slice_folders(spark, path):
+        labelled.filter(F.col("batch_start").isNull()).write.mode("overwrite").parquet(path)
+    targets._write_text(spark, f"{target}/{targets.LIVE_FILE}", name)
+    targets._write_text(spark, f"{target}/{LOADING_FILE}", "")
     return slice_counts(targets.read_target(spark, target))

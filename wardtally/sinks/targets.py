@@ -1,7 +1,8 @@
 """Report targets as snapshot folders with an atomic pointer.
 
 A target folder holds one or more snapshots (``snap-*`` Parquet datasets)
-and a small ``_LIVE`` file naming the one readers see.  An overwrite writes a
+and a small ``_LIVE`` file naming the one readers see, with the partitions
+that were replaced since and the folders that hold their rows now.  An overwrite writes a
 new snapshot first and only then repoints ``_LIVE``; a failed job therefore
 leaves the previous rows in place, never a half-replaced target.  Earlier
 snapshots are kept for rollback and audit; pruning them is left to the
@@ -46,6 +47,17 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _read_lines(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file: a temporary sibling first, then a rename over the target."""
     fs, p = _fs(spark, path)
@@ -78,12 +90,24 @@ def _new_snapshot(target: str) -> tuple[str, str]:
     return name, f"{target}/{name}"
 
 
+def _replaced(spark: SparkSession, target: str) -> dict[tuple[str, str], str]:
+    """Folder of each partition (column, value) replaced since the live snapshot; empty for one without rows."""
+    lines = _read_lines(spark, f"{target}/{LIVE_FILE}")[1:]
+    return {(column, value): folder for column, value, folder in (line.split("\t") for line in lines)}
+
+
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the live snapshot."""
+    """Rows of the live snapshot, with replaced partitions read from their own folders."""
     live = live_snapshot(spark, target)
     if live is None:
         raise FileNotFoundError(f"no report target at {target}")
-    return spark.read.parquet(live)
+    rows = spark.read.parquet(live)
+    replaced = _replaced(spark, target)
+    for column, value in replaced:
+        rows = rows.filter(~F.col(column).cast("string").eqNullSafe(value))
+    for folder in filter(None, replaced.values()):
+        rows = rows.unionByName(spark.read.parquet(f"{target}/{folder}"))
+    return rows
 
 
 def target_row_count(spark: SparkSession, target: str) -> int:
@@ -137,8 +161,10 @@ def load_append(df: DataFrame, target: str) -> str:
     if live is None:
         return load_overwrite(df, target)
     existing = spark.read.parquet(live).schema
-    if [f.name for f in existing.fields] != df.columns:
-        raise ValueError(f"append to {target}: columns {df.columns} differ from {existing.fieldNames()}")
+    if [(f.name, f.dataType) for f in existing.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
+        raise ValueError(f"append to {target}: {df.schema.simpleString()} differs from {existing.simpleString()}")
+    if _replaced(spark, target):
+        return load_overwrite(read_target(spark, target).unionByName(df), target)
     df.write.mode("append").parquet(live)
     return live
 
@@ -166,11 +192,31 @@ def load_chunked(df: DataFrame, target: str, rows_per_chunk: int = 1000) -> Data
     """
     spark = df.sparkSession
     limit = rows_per_chunk if rows_per_chunk and rows_per_chunk > 0 else None
-    path = load_overwrite(df, target, max_records_per_file=limit)
+    # The rebalance leaves no empty partition, which would be written as an empty file.
+    path = load_overwrite(df.hint("rebalance"), target, max_records_per_file=limit)
     files = spark.read.parquet(path).select(F.input_file_name().alias("file"))
     return files.groupBy("file").agg(F.count(F.lit(1)).alias("rows")).select("rows")
 
 
+def replace_partition(df: DataFrame, target: str, column: str, value: str) -> None:
+    """Make ``df`` the rows of the partition ``column`` = ``value``; without rows, the partition ends empty.
+
+    The rows go to a folder of their own, and only then does ``_LIVE`` name it
+    in place of the old partition.  A stop before that leaves the old rows;
+    other partitions are neither read nor written.
+    """
+    spark = df.sparkSession
+    if live_snapshot(spark, target) is None:
+        load_overwrite(df, target, partition_by=[column])
+        return
+    folder = f"part-{uuid.uuid4().hex}"
+    df.filter(F.col(column).cast("string").eqNullSafe(value)).write.parquet(f"{target}/{folder}")
+    empty = spark.read.schema(df.schema).parquet(f"{target}/{folder}").isEmpty()
+    entries = _replaced(spark, target) | {(column, value): "" if empty else folder}
+    lines = [live_snapshot(spark, target).rsplit("/", 1)[-1], *("\t".join([*k, v]) for k, v in entries.items())]
+    _write_text(spark, f"{target}/{LIVE_FILE}", "\n".join(lines))
+
+
 def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> str:
     """Replace only the partitions present in ``df`` inside the live snapshot.
 

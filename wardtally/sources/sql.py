@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..schemas import TABLES
 from .tables import Tables
@@ -31,4 +32,4 @@ def register_views(t: Tables, prefix: str = "") -> None:
 def sql_for_period(t: Tables, sql: str, start: _dt.date, end: _dt.date) -> DataFrame:
     """Run ``sql`` with ``:start`` and ``:end`` bound as date parameters (never spliced as text)."""
     register_views(t)
-    return t.spark.sql(sql, args={"start": start, "end": end})
+    return t.spark.sql(sql, args={k: F.expr(f"DATE '{v.isoformat()}'") for k, v in (("start", start), ("end", end))})
