@@ -47,3 +47,21 @@ def test_scans_read_only_used_columns(tables):
     plan = _plan(ledger.medicine_revenue_lines(tables))
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         assert "advice" not in schema and "test_summary" not in schema
+
+
+def test_medicine_bills_are_read_once(tables):
+    plan = ledger.medicine_revenue_lines(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[bill_id#\d+L,visit_id", plan)) == 1
+
+
+def test_one_day_ledger_groups_only_its_own_rows(tables):
+    """Lines, records and treatments meet the day's visits before any group or rank is formed."""
+    day = dt.date(2025, 3, 3)
+    for df in (ledger.service_revenue_lines(tables, period=(day, day)),
+               ledger.medicine_revenue_lines(tables, period=(day, day))):
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = [len(re.match(r"[ :+\-]*", x).group()) for x in lines]
+        for i, line in enumerate(lines):
+            if re.search(r"Aggregate \[(visit_id|record_id)#\d+L\], .*(max|bool_or)\(|Window \[", line):
+                below = [x for x, d in zip(lines[i + 1:], depth[i + 1:]) if d > depth[i]]
+                assert "Join LeftSemi" in " ".join(below[:4]), line

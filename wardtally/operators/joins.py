@@ -37,16 +37,19 @@ def same_day_counts(right: DataFrame, key: str, ts: str, day_name: str = "match_
 
 def join_same_day(left: DataFrame, right_counts: DataFrame, key: str, left_ts: ColumnOrName,
                   day_name: str = "match_day", count_name: str = "matches",
-                  matched_name: str = "same_day", single_match: bool = False) -> DataFrame:
+                  matched_name: str = "same_day", single_match: bool = False,
+                  row_id: str | None = None) -> DataFrame:
     """Repeat each left row once per right row on the same key and calendar day.
 
     ``right_counts`` comes from :func:`same_day_counts`.  A left row without
     a match is kept once; ``matched_name`` tells the two cases apart.  Rows
     with a NULL key never match.  With ``single_match`` a matched row is kept
-    once however many right rows match.
+    once however many right rows match.  Name the left side's ``row_id`` where
+    many rows have no key, to spread them over the tasks.
     """
-    joined = (left.withColumn(day_name, day(left_ts))
-                  .join(right_counts, on=[key, day_name], how="left"))
+    dated = left.withColumn(day_name, day(left_ts))
+    joined = (dated.join(right_counts, on=[key, day_name], how="left") if row_id is None
+              else left_join_skip_nulls(dated, right_counts, key, row_id, also=(day_name,)))
     if single_match:
         return (joined.withColumn(matched_name, F.col(count_name).isNotNull())
                       .drop(count_name, day_name))
@@ -118,16 +121,16 @@ def ids_named(catalog: DataFrame, kind: str, id_name: str, name_name: str,
     return catalog.filter(F.col("kind") == kind).select(*cols).dropDuplicates([id_name])
 
 
+def left_join_skip_nulls(left: DataFrame, right: DataFrame, key: str, row_id: str = "line_id",
+                         also: Sequence[str] = ()) -> DataFrame:
+    """Left join on ``key`` (and ``also``) in one pass, with the rows that lack the key spread over all tasks.
 
-def left_join_skip_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` where rows with a NULL key bypass the shuffle.
-
-    NULL keys never match, but a shuffle join would still hash all of them to
-    one partition; when many rows lack the key (unbilled lines, retail bills)
-    that partition becomes the straggler.  Those rows take NULL right-side
-    columns directly instead.
+    NULL keys never match, but a shuffle join would send all of them to one
+    partition (unbilled lines, retail bills).  A second join column is 0
+    wherever the key is set and ``row_id`` where it is not, so it changes no
+    match and deals those rows out evenly.
     """
-    keyed = left.filter(F.col(key).isNotNull()).join(right, on=key, how="left")
-    missing = left.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key])
-    return keyed.unionByName(missing)
+    zero = F.pmod(F.col(key), F.lit(1))
+    spread = left.withColumn("_spread", F.coalesce(zero, F.col(row_id)).cast("bigint"))
+    keyed = right.withColumn("_spread", zero.cast("bigint"))
+    return spread.join(keyed, on=[key, *also, "_spread"], how="left").drop("_spread")

@@ -66,7 +66,7 @@ def _build_visit_columns(t: Tables) -> DataFrame:
                     day("admitted_at").alias("v_admission_date"),
                     dates["approval_date"].alias("v_approval_date"),
                     dates["approval_discharge_date"].alias("v_discharge_date"),
-                    (~F.col("patient_name").contains("TEST")).alias("real_patient"),
+                    visits.real_patient().alias("real_patient"),
                     _approval_specialty("svc_gastro").alias("service_specialty"),
                     _approval_specialty("bill_gastro").alias("medicine_specialty")))
 

@@ -19,8 +19,8 @@ def invoice_discount_reconciliation(t: Tables) -> DataFrame:
     inv = (services.valid_service_invoices(t.invoices)
            .filter(F.col("discount").isNotNull() & (F.col("discount") != 0)))
     shares = services.with_invoice(
-        t.services.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "patient_amount"), t.invoices
-    ).withColumn("share", services.discount_share())
+        t.services.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "patient_amount"), t.invoices,
+        row_id="invoice_id").withColumn("share", services.discount_share())
     per_invoice = shares.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("patient_amount").alias("line_patient_amount"),
         F.sum("share").alias("shared"))

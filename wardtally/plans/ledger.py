@@ -19,7 +19,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from ..functions import labels as L
 from ..functions.expressions import date_lit, day, decode
-from ..operators.joins import bounded_broadcast, join_valid_interval, left_join_skip_nulls
+from ..operators.joins import bounded_broadcast, join_semi, join_valid_interval, left_join_skip_nulls
 from ..operators.projections import project_conform
 from ..sources.tables import Tables
 from . import codes, medicines, services, visits
@@ -52,6 +52,35 @@ def conform(df: DataFrame, schema_columns: tuple[str, ...]) -> DataFrame:
     return project_conform(df, schema)
 
 
+def _is_open(period: tuple[_dt.date, _dt.date] | None) -> bool:
+    return period is None or period == (_dt.date.min, _dt.date.max)
+
+
+def admitted_visits(t: Tables, period: tuple[_dt.date, _dt.date]) -> DataFrame:
+    """Ids of the visits admitted in the period, broadcast if they are few enough."""
+    def build() -> DataFrame:
+        ids = t.visits.filter(day("admitted_at").between(date_lit(period[0]), date_lit(period[1]))).select("visit_id")
+        return bounded_broadcast(ids, ids.count())
+    return t.memo(f"admitted {period[0]} {period[1]}", build)
+
+
+def period_tables(t: Tables, period: tuple[_dt.date, _dt.date] | None) -> Tables:
+    """The tables cut to the visits admitted in the period, with all the lines of these visits.
+
+    Records and treatments are those that the remaining lines name, so facts
+    per visit and per record are grouped from the period's rows only and come
+    out as they would from all history.  Without bounds nothing is cut.
+    """
+    if _is_open(period):
+        return t
+    ids = admitted_visits(t, period)
+    lines = join_semi(t.services, ids, "visit_id")
+    records = lines.select("record_id")
+    return t.replace(visits=join_semi(t.visits, ids, "visit_id"), services=lines,
+                     records=join_semi(t.records, records, "record_id"),
+                     treatments=join_semi(t.treatments, records, "record_id"))
+
+
 def visit_facts(t: Tables) -> DataFrame:
     """Per-visit columns shared by both ledger branches, one row per visit (built once per table set)."""
     return t.memo("ledger_visit_facts", lambda: _visit_facts(t))
@@ -76,7 +105,7 @@ def _visit_facts(t: Tables) -> DataFrame:
         day("admitted_at").alias("v_admission_date"),
         visits.discharge_column().alias("v_discharge_date"),
         visits.address_ledger().alias("address"),
-        (~F.col("patient_name").contains("TEST")).alias("real_patient"),
+        visits.real_patient().alias("real_patient"),
         spec["service_specialty"].alias("service_specialty"),
         spec["medicine_specialty"].alias("medicine_specialty"))
 
@@ -106,9 +135,10 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False,
     repeated once per reception of its visit on the service day.
 
     With ``period``, only visits admitted in it are kept, and that filter
-    meets the lines first (at the visit join, whose admission filter reaches
-    the visits scan), so every later shuffle carries only the period's lines.
+    meets lines, records and treatments before they are grouped or joined, so
+    every shuffle of lines carries only the period's.
     """
+    t = period_tables(t, period)
     s = t.services.filter(F.col("quantity") != 0).withColumnRenamed("payer_type", "line_payer_type")
     v = visit_facts(t).filter(F.col("real_patient") & _admitted_in(period)).drop("referrer_id")
     s = s.join(v, "visit_id", "inner")
@@ -150,40 +180,42 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
                            single_match: bool = False) -> DataFrame:
     """Lines of cashiered medicine bills in ledger form, before any period filter.
 
-    Retail bills (visit 0) have no visit: they skip the visit and reception
-    joins instead of crowding one shuffle partition.  With ``period``, retail
+    Retail bills (visit 0) have no visit: their visit key is NULL, which
+    matches nothing and is spread over the tasks of the visit and reception
+    joins.  With ``period``, retail
     bills are filtered on their bill day and visit bills on the admission day
     before the line joins.
     """
-    bills = medicines.cashiered_medicine_bills(t.medicine_bills)
-    if period is not None:
-        bills = bills.filter(~medicines.is_retail() | day("billed_at").between(date_lit(period[0]),
-                                                                                date_lit(period[1])))
+    retail = medicines.is_retail()
+    bills = medicines.cashiered_medicine_bills(t.medicine_bills).withColumn("_visit",
+                                                                            F.when(~retail, F.col("visit_id")))
+    treatments = t.treatments
+    if not _is_open(period):
+        billed = day("billed_at").between(date_lit(period[0]), date_lit(period[1]))
+        admitted = admitted_visits(t, period).select(F.col("visit_id").alias("_visit"),
+                                                     F.col("visit_id").isNotNull().alias("_admitted"))
+        bills = (left_join_skip_nulls(bills, admitted, "_visit", "bill_id")
+                 .filter(F.when(retail, billed).otherwise(F.col("_admitted"))).drop("_admitted"))
+        records = join_semi(treatments, bills.select("treatment_id"), "treatment_id").select("record_id")
+        treatments = join_semi(treatments, records, "record_id")
     lines = t.medicines.select("line_id", "bill_id", "item_code", "item_name",
                                medicines.line_amount().alias("amount"))
     m = lines.join(bills, "bill_id", "inner")
-    first = treatment_first_attributes(t.treatments).select(
+    first = treatment_first_attributes(treatments).select(
         "treatment_id", F.col("room_id").alias("ft_room_id"),
         F.col("department_id").alias("ft_department_id"),
         F.col("performing_room_id"), F.col("performing_department_id"),
         F.col("performer_id").alias("ft_performer_id"), F.col("assistant_id").alias("ft_assistant_id"))
     m = left_join_skip_nulls(m, first, "treatment_id")
 
-    v = visit_facts(t)
-    vcols = [c for c in v.columns if c != "visit_id"]
-    retail = m.filter(medicines.is_retail())
-    retail = retail.select("*", *[F.lit(None).cast(v.schema[c].dataType).alias(c) for c in vcols])
-    retail = retail.withColumn("reception_type", F.lit(L.RETAIL_MEDICINE))
-    visit_lines = m.filter(~medicines.is_retail()).join(v, "visit_id", "left")
-    if period is not None:
-        visit_lines = visit_lines.filter(_admitted_in(period))
-    visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at", single_match)
-    m = visit_lines.unionByName(retail)
+    v = visit_facts(period_tables(t, period)).withColumnRenamed("visit_id", "_visit")
+    m = left_join_skip_nulls(m, v, "_visit")
+    m = services.with_same_day_receptions(m, t.receptions, "cashiered_at", single_match, "_visit", "line_id")
+    m = m.withColumn("reception_type", F.when(retail, F.lit(L.RETAIL_MEDICINE)).otherwise(F.col("reception_type")))
 
     m = _referrer_columns(t, m, L.WALK_IN, L.WALK_IN)
     m = services.with_staff_places(t, m.withColumn("performer_id", F.col("ft_performer_id")))
     dates = medicines.ledger_bill_dates("v_admitted_at")
-    retail_flag = medicines.is_retail()
     # Retail sales have no visits row; their specialty falls through the
     # flag order to the default, like any visit without flags.
     specialty = F.coalesce(F.col("medicine_specialty"), F.lit(L.GENERAL))
@@ -192,12 +224,12 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
         dates["admission_date"].alias("admission_date"),
         dates["service_date"].alias("service_date"),
         dates["discharge_date"].alias("discharge_date"),
-        F.when((F.col("visit_type") == 1) | retail_flag, F.lit(L.OUTPATIENT))
+        F.when((F.col("visit_type") == 1) | retail, F.lit(L.OUTPATIENT))
         .otherwise(F.lit(L.INPATIENT)).alias("care_type"),
         F.lit(L.MEDICINE).alias("category"),
         visits.label_columns()["visit_payer"].alias("visit_payer"),
         "reception_type",
-        F.when(~retail_flag, F.col("visit_id")).alias("visit_id"),
+        F.col("_visit").alias("visit_id"),
         "patient_code", "patient_name", "birth_year",
         visits.label_columns()["sex_ledger"].alias("sex"),
         "phone", F.coalesce("address", F.lit("")).alias("address"),

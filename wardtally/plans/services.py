@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ..functions import labels as L
 from ..functions.expressions import day, to_double
 from ..operators.filters import exclude_code_keep_null, filter_valid
-from ..operators.joins import join_same_day, same_day_counts
+from ..operators.joins import join_same_day, left_join_skip_nulls, same_day_counts
 from ..sources.tables import Tables
 from . import codes
 from .treatments import first_treatment_per_record
+from .visits import real_patient
 
 
 def valid_service_invoices(invoices: DataFrame) -> DataFrame:
@@ -32,11 +33,11 @@ def discount_share() -> Column:
     return F.coalesce(share, F.lit(0.0))
 
 
-def with_invoice(services: DataFrame, invoices: DataFrame) -> DataFrame:
+def with_invoice(services: DataFrame, invoices: DataFrame, row_id: str = "line_id") -> DataFrame:
     """Left join each line's valid service receipt amount and discount."""
     inv = valid_service_invoices(invoices).select(
         "invoice_id", F.col("amount").alias("inv_amount"), F.col("discount").alias("inv_discount"))
-    return services.join(inv, on="invoice_id", how="left")
+    return left_join_skip_nulls(services, inv, "invoice_id", row_id)
 
 
 def prorated_columns() -> dict[str, Column]:
@@ -129,14 +130,15 @@ def service_reception_type(services: DataFrame, receptions: DataFrame) -> DataFr
 
 
 def with_same_day_receptions(lines: DataFrame, receptions: DataFrame, ts: str,
-                             single_match: bool = False) -> DataFrame:
+                             single_match: bool = False, key: str = "visit_id",
+                             row_id: str | None = None) -> DataFrame:
     """Repeat lines once per reception of their visit on the day of ``ts``; add ``reception_type``.
 
     With ``single_match`` a line is kept once even when several receptions
     fall on its day.
     """
-    counts = same_day_counts(receptions, "visit_id", "received_at")
-    out = join_same_day(lines, counts, "visit_id", F.col(ts), single_match=single_match)
+    counts = same_day_counts(receptions.withColumnRenamed("visit_id", key), key, "received_at")
+    out = join_same_day(lines, counts, key, F.col(ts), single_match=single_match, row_id=row_id)
     return out.withColumn("reception_type", F.when(F.col("same_day"), F.lit(L.SAME_DAY_RECEPTION))
                           .otherwise(F.lit(L.NO_SAME_DAY_RECEPTION))).drop("same_day")
 
@@ -170,11 +172,6 @@ def with_record_facts(lines: DataFrame, records: DataFrame, treatments: DataFram
             .filter(~F.coalesce(F.col("record_excluded"), F.lit(False))).drop("record_excluded"))
 
 
-def excluded_records(records: DataFrame) -> DataFrame:
-    return records.filter((F.col("status") == L.CANCELLED_RECORD_STATUS)
-                          | (F.col("discharge_type") == L.EXCLUDED_DISCHARGE_TYPE)).select("record_id")
-
-
 def active_records(records: DataFrame) -> DataFrame:
     kept = exclude_code_keep_null(records, "status", L.CANCELLED_RECORD_STATUS)
     return (exclude_code_keep_null(kept, "discharge_type", L.EXCLUDED_DISCHARGE_TYPE)
@@ -183,7 +180,7 @@ def active_records(records: DataFrame) -> DataFrame:
 
 def real_patient_visits(visits: DataFrame) -> DataFrame:
     """Visits whose patient name does not contain 'TEST' (case-sensitive; NULL names drop)."""
-    return visits.filter(~F.col("patient_name").contains("TEST"))
+    return visits.filter(real_patient())
 
 
 def non_test_service_lines(services: DataFrame, visits: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def visit_sentinel_dates(visits: DataFrame) -> DataFrame:
     return visits.select("visit_id", *[c.alias(n) for n, c in sentinel_date_columns().items()])
 
 
+def real_patient() -> Column:
+    """False for the test patients of the source system (name holds TEST, in capitals); NULL without a name."""
+    return ~F.col("patient_name").contains("TEST")
+
+
 def discharge_column() -> Column:
     return ledger_discharge_date("approved_at", "discharged_at", "cost_updated_at", "is_paid")
 
