@@ -21,7 +21,7 @@ BLOCKS = 6
 # Rows of one shard that a task joins at once; larger shards are dealt out in pairs of parts.
 SHARD_ROWS = 20_000
 # Node pairs expanded at once while two tries are walked.
-FRONTIER = 500_000
+FRONTIER = 100_000
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
