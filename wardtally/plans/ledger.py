@@ -71,9 +71,11 @@ def period_tables(t: Tables, period: tuple[_dt.date, _dt.date] | None) -> Tables
     per visit and per record are grouped from the period's rows only and come
     out as they would from all history.  Without bounds nothing is cut.
     """
-    if _is_open(period):
-        return t
-    ids = admitted_visits(t, period)
+    return t if _is_open(period) else tables_of_visits(t, admitted_visits(t, period))
+
+
+def tables_of_visits(t: Tables, ids: DataFrame) -> Tables:
+    """The tables cut to the visits named in ``ids``, with all their lines and what these lines name."""
     lines = join_semi(t.services, ids, "visit_id")
     records = lines.select("record_id")
     return t.replace(visits=join_semi(t.visits, ids, "visit_id"), services=lines,

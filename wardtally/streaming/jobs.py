@@ -1,29 +1,30 @@
 """Streaming versions of the ledger inputs.
 
-Each job reads a table as a stream of appended files, keeps its state in a
-checkpoint under the shared checkpoint folder, and upserts a sink table in
-``foreachBatch``.  Every upsert replaces whole partitions keyed by the
-batch's content, so a micro-batch replayed after a failure rewrites the same
-partitions with the same rows: no row is lost or counted twice.  Late rows
-are never dropped (there is no watermark): the state is keyed by calendar
-day, visit or booking, so a late row updates its own key.
+Each job reads a table as a stream of appended files and keeps its state in a
+checkpoint under the shared checkpoint folder.  A micro-batch writes its
+results to a folder of its own in the sink, named by the batch; readers take
+each key from the latest batch that holds it.  Nothing is swapped in place,
+and a batch replayed after a failure rewrites only its own folder, so no row
+is lost or counted twice.  A sink therefore belongs to one checkpoint.  Late
+rows are never dropped (there is no watermark): the state is keyed by
+calendar day, visit or booking, so a late row updates its own key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.expressions import day
 from ..plans import ledger
+from ..operators.joins import join_semi
 from ..schemas import TABLES
-from ..sinks import targets
+from ..sinks.targets import path_exists
 from ..sources.tables import Tables
 
-VISIT_BUCKETS = 64
-
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A source table as a stream of appended files, with its declared schema.
@@ -42,43 +43,33 @@ def _run(df: DataFrame, mode: str, batch_fn: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
-def upsert_partitions(batch: DataFrame, target: str, partition_by: str, keys: Sequence[str]) -> None:
-    """Replace rows with the batch's keys inside the partitions the batch touches.
+def write_batch(rows: DataFrame, sink: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """Rows of all batches written so far, with their ``batch_id``; none before the first batch."""
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
 
-    Untouched partitions keep their files; a touched partition is rewritten
-    as its old rows minus the updated keys plus the updated rows.
-    """
-    spark = batch.sparkSession
-    live = targets.live_snapshot(spark, target)
-    if live is None:
-        targets.load_overwrite(batch, target, partition_by=[partition_by])
-        return
-    # Partition values of one micro-batch are calendar days: a short list
-    # that prunes the sink's partitions statically.
-    touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
-    if not touched:
-        return
-    old = spark.read.parquet(live).where(F.col(partition_by).isin(touched))
-    cond = [old[k].eqNullSafe(batch[k]) for k in keys]
-    kept = old.join(batch.select(*keys), cond, "left_anti")
-    merged = kept.unionByName(batch.select(*old.columns))
-    # Cut the lineage: the merged rows read the partitions they replace.
-    merged = merged.checkpoint(eager=True)
-    targets.replace_partitions(merged, target, [partition_by])
+
+def keep_latest(totals: DataFrame, keys: list[str], sink: str, checkpoint: str) -> DataFrame:
+    """Write the totals that each batch changes; return every key's total in the latest batch that holds it."""
+    _run(totals, "update", lambda batch, batch_id: write_batch(batch, sink, batch_id), checkpoint)
+    values = [c for c in totals.columns if c not in keys]
+    return (read_batches(totals.sparkSession, sink, totals.schema).groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), "batch_id").alias("latest")).select(*keys, "latest.*"))
 
 
 def daily_revenue_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> DataFrame:
-    """Daily service revenue (quantity not 0) from a stream of service lines; returns the sink."""
+    """Daily service revenue (quantity not 0) from a stream of service lines; returns the sink's latest state."""
     lines = stream_table(spark, source, "services", files_per_trigger).filter(F.col("quantity") != 0)
     daily = lines.groupBy(day("performed_at").alias("service_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("total") - F.col("other_source")).alias("revenue"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, target, "service_date", ["service_date"])
-
-    _run(daily, "update", write, checkpoint)
-    return (targets.read_target(spark, target)
+    return (keep_latest(daily, ["service_date"], target, checkpoint)
             .select("service_date", "lines", F.col("revenue").cast("double").alias("revenue")))
 
 
@@ -93,66 +84,35 @@ def booking_counts_stream(spark: SparkSession, source: str, target: str, checkpo
     appts = stream_table(spark, source, "appointments", files_per_trigger)
     per_visit = appts.groupBy(day("created_at").alias("created_date"), "room_id", "visit_id").agg(
         F.count(F.lit(1)).alias("appointments"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, target, "created_date", ["created_date", "room_id", "visit_id"])
-
-    _run(per_visit, "update", write, checkpoint)
-    return (targets.read_target(spark, target).groupBy("created_date", "room_id")
-            .agg(F.sum("appointments").cast("bigint").alias("appointments"),
-                 F.count(F.lit(1)).alias("visits")))
-
-
-def _bucket(c: str = "visit_id") -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(VISIT_BUCKETS))
+    return (keep_latest(per_visit, ["created_date", "room_id", "visit_id"], target, checkpoint)
+            .groupBy("created_date", "room_id")
+            .agg(F.sum("appointments").cast("bigint").alias("appointments"), F.count(F.lit(1)).alias("visits")))
 
 
 def service_lines_stream(t: Tables, source: str, target: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Ledger-form service lines kept current while service lines arrive.
 
-    Each micro-batch is first stored next to the sink, partitioned by visit
-    bucket and batch id (a replay overwrites its own partitions).  The visits
-    the batch touches are then recomputed from every line of those visits
-    stored so far, since a late line can change the specialty or reception
-    match of lines emitted earlier, and their rows replace the old ones in
-    the sink's visit buckets.  Only the touched buckets are read: their list
-    has at most ``VISIT_BUCKETS`` entries, so it prunes partitions statically.
+    A late line can change the specialty or reception match of lines emitted
+    earlier, so each batch recomputes the visits that it touches, and only
+    these, from all of their lines stored so far.  The sink holds three
+    tables: the lines as they arrived, the recomputed rows, and, written last,
+    the visits that a batch has recomputed.
     """
     spark = t.spark
-    seen_path = f"{target}/_arrived"
-    lines = stream_table(spark, source, "services", files_per_trigger)
+    arrived, rows, visits = (f"{target}/{name}" for name in ("arrived", "rows", "visits"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("visit_bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("visit_bucket", "batch_id").parquet(seen_path))
-        touched = batch.select("visit_id").where(F.col("visit_id").isNotNull()).distinct()
-        buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-        if not buckets:
-            return
-        arrived = (spark.read.parquet(seen_path).where(F.col("visit_bucket").isin(buckets))
-                   .drop("visit_bucket", "batch_id"))
-        affected = arrived.join(touched, "visit_id", "left_semi")
-        rows = ledger.service_revenue_lines(t.replace(services=affected)).withColumn("visit_bucket", _bucket())
-        rows = rows.checkpoint(eager=True)
-        replace_visits(rows, touched, buckets, target)
-
-    _run(lines, "append", write, checkpoint)
-    live = targets.live_snapshot(spark, target)
-    if live is None:
-        return ledger.service_revenue_lines(t.replace(services=spark.createDataFrame([], TABLES["services"])))
-    return targets.read_target(spark, target).drop("visit_bucket").select(*ledger.LINE_COLUMNS)
-
-
-def replace_visits(rows: DataFrame, touched: DataFrame, buckets: Sequence[int], target: str) -> None:
-    """Swap in the recomputed rows of the touched visits, bucket by bucket."""
-    spark = rows.sparkSession
-    live = targets.live_snapshot(spark, target)
-    if live is None:
-        targets.load_overwrite(rows, target, partition_by=["visit_bucket"])
-        return
-    old = spark.read.parquet(live).where(F.col("visit_bucket").isin(list(buckets)))
-    kept = old.join(touched, "visit_id", "left_anti")
-    merged = kept.unionByName(rows.select(*old.columns)).checkpoint(eager=True)
-    targets.replace_partitions(merged, target, ["visit_bucket"])
+        write_batch(batch, arrived, batch_id)
+        lines = read_batches(spark, arrived, TABLES["services"])
+        touched = (lines.filter((F.col("batch_id") == batch_id) & F.col("visit_id").isNotNull())
+                   .select("visit_id").distinct())
+        cut = ledger.tables_of_visits(t.replace(services=lines.drop("batch_id")), touched)
+        cut = cut.replace(receptions=join_semi(t.receptions, touched, "visit_id"))
+        write_batch(ledger.service_revenue_lines(cut), rows, batch_id)
+        write_batch(touched, visits, batch_id)
+
+    _run(stream_table(spark, source, "services", files_per_trigger), "append", write, checkpoint)
+    latest = read_batches(spark, visits, t.visits.select("visit_id").schema).groupBy("visit_id").agg(F.max("batch_id").alias("batch_id"))
+    return (join_semi(read_batches(spark, rows, ledger.LINE_SCHEMA), latest, ["visit_id", "batch_id"])
+            .select(*ledger.LINE_COLUMNS))
