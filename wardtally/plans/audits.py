@@ -73,21 +73,23 @@ def same_day_reception_duplicates(receptions: DataFrame) -> DataFrame:
 
 
 def _key_audit(df: DataFrame, name: str) -> DataFrame:
-    """One row of key statistics for a table.
+    """Key statistics of a table, in rows that add up.
 
-    Rows are first grouped on all columns (NULLs compare equal there), so a
-    single pass gives both the exact-repeat count and the key statistics.
+    Keys alone are counted first; whole rows are compared only where a key is
+    missing or repeats.
     """
     keys = list(TABLE_KEYS[name])
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(null_key, F.col("_n")).otherwise(F.lit(0))).alias("null_keys"),
-        F.countDistinct(*keys).alias("distinct_keys")).select(F.lit(name).alias("table_name"), "*")
+    missing = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    per_key = counted.agg(
+        F.sum("n").alias("rows"), F.sum(F.when(missing, F.col("n"))).alias("null_keys"),
+        F.count_if(~missing).alias("distinct_keys"), F.lit(0).cast("bigint").alias("repeated_rows"))
+    repeated = counted.filter(~missing & (F.col("n") > 1)).select(*keys)
+    doubtful = df.filter(missing).unionByName(df.join(repeated, keys, "left_semi").select(*df.columns))
+    same = doubtful.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("again")).agg(F.sum("again").alias("again"))
+    zero = F.lit(0).cast("bigint")
+    return per_key.unionByName(same.select(zero.alias("rows"), zero.alias("null_keys"), zero.alias("distinct_keys"),
+                                           F.col("again").alias("repeated_rows"))).withColumn("table_name", F.lit(name))
 
 
 def source_key_audit(t: Tables) -> DataFrame:
@@ -96,12 +98,10 @@ def source_key_audit(t: Tables) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    nulls = F.coalesce(F.col("null_keys"), F.lit(0)).cast("bigint")
-    return out.select(
-        "table_name", rows.alias("rows"), nulls.alias("null_keys"),
-        (rows - nulls - F.col("distinct_keys")).alias("repeated_keys"),
-        (rows - F.col("distinct_rows")).alias("repeated_rows"))
+    rows, nulls, distinct, again = (F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+                                    for c in ("rows", "null_keys", "distinct_keys", "repeated_rows"))
+    return out.groupBy("table_name").agg(rows.alias("rows"), nulls.alias("null_keys"),
+                                         (rows - nulls - distinct).alias("repeated_keys"), again.alias("repeated_rows"))
 
 
 SCHEMA_CHECK_SCHEMA = StructType([

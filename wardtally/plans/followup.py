@@ -18,8 +18,9 @@ from ..functions.expressions import day, plain_number, result_link
 from ..functions.periods import in_period
 from ..operators.aggregates import agg_distinct_text
 from ..operators.filters import exclude_code_keep_null
-from ..operators.joins import join_anti, lookup_unique
+from ..operators.joins import join_anti, join_semi, lookup_unique
 from ..operators.windows import first_per_group
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 from . import codes, visits
 
@@ -156,19 +157,26 @@ def _project(df: DataFrame) -> DataFrame:
           for c in FOLLOWUP_COLUMNS]).distinct()
 
 
-def followup_booked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Appointments created in [start, end], one distinct row per booking detail."""
-    staff = codes.names(t, "staff", "_sid", "_sname")
+def _bookings(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    return (t.appointments.filter(in_period("created_at", start, end))
+            .select("visit_id", "record_id", "room_id", "due_at", "created_by"))
+
+
+def _cohort_visits(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Visits to call that were admitted or booked in the period; ``has_booking`` is NULL without a booking."""
+    booked = _bookings(t, start, end).groupBy("visit_id").agg(F.count(F.lit(1)).alias("has_booking"))
+    return (_callable_visits(t).join(booked, "visit_id", "left")
+            .filter(F.col("has_booking").isNotNull() | in_period("admitted_at", start, end)))
+
+
+def _booked_rows(t: Tables, details: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    staff = codes.names(t, "staff", "assistant_id", "doctor")
     rooms = codes.names(t, "room", "room_id", "room")
-    appts = (t.appointments.filter(in_period("created_at", start, end))
-             .select("visit_id", "record_id", "room_id", "due_at", "created_by"))
-    records = t.records.select("record_id", "advice", "test_summary")
-    doctor = record_assistants(t.records).join(
-        staff.withColumnRenamed("_sid", "assistant_id").withColumnRenamed("_sname", "doctor"),
-        "assistant_id", "left").select("record_id", "doctor")
-    v = _callable_visits(t).join(appts.select("visit_id").distinct(), "visit_id", "left_semi")
-    v = _with_visit_details(t, v)
-    b = (appts.join(v, "visit_id", "inner")
+    appts = _bookings(t, start, end)
+    own = join_semi(t.records, appts.select("record_id"), "record_id")
+    records = own.select("record_id", "advice", "test_summary")
+    doctor = record_assistants(own).join(staff, "assistant_id", "left").select("record_id", "doctor")
+    b = (appts.join(details.filter(F.col("has_booking").isNotNull()), "visit_id", "inner")
          .join(rooms, "room_id", "left")
          .join(records, "record_id", "left")
          .join(doctor, "record_id", "left"))
@@ -180,20 +188,15 @@ def followup_booked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
     return _project(b)
 
 
-def followup_unbooked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Visits admitted in [start, end] without an appointment created in the period."""
-    staff = codes.names(t, "staff", "_sid", "_sname")
+def _unbooked_rows(t: Tables, details: DataFrame) -> DataFrame:
+    staff = codes.names(t, "staff", "assistant_id", "doctor")
     rooms = codes.names(t, "room", "exam_room_id", "room")
-    exam_records = t.records.select(F.col("record_id").alias("exam_record_id"), "status",
-                                    "assistant_id", "advice", "test_summary")
-    v = _callable_visits(t).filter(in_period("admitted_at", start, end))
-    v = join_anti(v, t.appointments.filter(in_period("created_at", start, end)).select("visit_id"), "visit_id")
-    v = exclude_code_keep_null(v.join(exam_records, "exam_record_id", "left"), "status",
-                               L.CANCELLED_RECORD_STATUS)
-    v = _with_visit_details(t, v)
-    v = (v.join(rooms, "exam_room_id", "left")
-         .join(staff.withColumnRenamed("_sid", "assistant_id").withColumnRenamed("_sname", "doctor"),
-               "assistant_id", "left"))
+    v = details.filter(F.col("has_booking").isNull())
+    exam_records = (join_semi(t.records, v.select(F.col("exam_record_id").alias("record_id")), "record_id")
+                    .select(F.col("record_id").alias("exam_record_id"), "status", "assistant_id", "advice",
+                            "test_summary"))
+    v = exclude_code_keep_null(v.join(exam_records, "exam_record_id", "left"), "status", L.CANCELLED_RECORD_STATUS)
+    v = v.join(rooms, "exam_room_id", "left").join(staff, "assistant_id", "left")
     v = v.select("*", F.col("unbooked_discharge_date").alias("discharge_date"),
                  F.col("unbooked_address").alias("address"),
                  F.col("first_due_date").alias("appointment_date"),
@@ -202,14 +205,40 @@ def followup_unbooked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
     return _project(v)
 
 
+def followup_booked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Appointments created in [start, end], one distinct row per booking detail."""
+    booked = _cohort_visits(t, start, end).filter(F.col("has_booking").isNotNull())
+    return _booked_rows(t, _with_visit_details(t, booked), start, end)
+
+
+def followup_unbooked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Visits admitted in [start, end] without an appointment created in the period."""
+    unbooked = _cohort_visits(t, start, end).filter(F.col("has_booking").isNull())
+    return _unbooked_rows(t, _with_visit_details(t, unbooked))
+
+
 def followup_list(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Both cohorts, sorted by visit date then visit id (NULLs last)."""
-    both = followup_booked(t, start, end).unionByName(followup_unbooked(t, start, end))
+    """Both cohorts, sorted by visit date then visit id (NULLs last).
+
+    The details of the visits are built once and stored in the checkpoint
+    folder, where both cohorts read them.
+    """
+    checkpoint_dir(t.spark)
+    details = _with_visit_details(t, _cohort_visits(t, start, end)).checkpoint()
+    both = _booked_rows(t, details, start, end).unionByName(_unbooked_rows(t, details))
     return both.orderBy(F.col("visit_date").asc_nulls_last(), F.col("visit_id").asc_nulls_last())
 
 
 def followup_cohort_counts(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    booked = followup_booked(t, start, end).withColumn("cohort", F.lit("booked"))
-    unbooked = followup_unbooked(t, start, end).withColumn("cohort", F.lit("unbooked"))
+    """Rows and visits of each cohort per visit date.
+
+    Details that are the same on all rows of a visit cannot change the number
+    of distinct rows, so they are left out.
+    """
+    same = {"assistant": "string", "prescription": "string", "visit_reason": "string", "first_booker_id": "bigint",
+            "first_booker": "string", "first_due_date": "date"}
+    v = _cohort_visits(t, start, end).select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in same.items()])
+    booked = _booked_rows(t, v, start, end).withColumn("cohort", F.lit("booked"))
+    unbooked = _unbooked_rows(t, v).withColumn("cohort", F.lit("unbooked"))
     return (booked.unionByName(unbooked).groupBy("cohort", "visit_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("visit_id").alias("visits")))
