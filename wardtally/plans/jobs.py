@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from ..functions.export import date_columns, dates_to_text
 from ..functions.periods import report_period_bounds
+from ..session import checkpoint_dir
 from ..sinks import batches, targets
+from ..sources.sql import report_text_for_period
 from ..sources.tables import Tables
 from . import approval, followup, ledger
 
@@ -78,6 +81,36 @@ def run_all_reports(t: Tables, today: _dt.date, targets_root: str,
     return run_reports(t, DEFAULT_ORDER, today, targets_root, settings)
 
 
+def load_sql_report(t: Tables, sql: str, today: _dt.date, target: str,
+                    settings: ReportSettings = ReportSettings()) -> int:
+    """Run a user's own report text for its period and load the result, dates as text.
+
+    Any load strategy but ``append`` overwrites.  If the text fails, the
+    target keeps its rows.  Returns the number of rows loaded.
+    """
+    start, end = report_period_bounds(settings.period_strategy, today)
+    strategy = "append" if settings.load_strategy == "append" else "overwrite"
+    return load_report(dates_to_text(report_text_for_period(t, sql, start, end)), target, strategy)
+
+
+def export_text_reports(t: Tables, start: _dt.date, end: _dt.date, targets_root: str) -> DataFrame:
+    """Write all reports of the period with dates as text, each to its own target.
+
+    Returns how often each report, date column and date was exported, counted
+    in the targets.
+    """
+    counts = []
+    for name in DEFAULT_ORDER:
+        report, path = REPORTS[name](t, start, end), f"{targets_root}/{name}"
+        targets.load_overwrite(dates_to_text(report), path)
+        dates = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("date_text"))
+                                    for c in date_columns(report)])).alias("exported")
+        counts.append(targets.read_target(t.spark, path).select(dates).groupBy("exported")
+                      .agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("report"), "exported.column_name", "exported.date_text", "rows"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def ledger_load_by_batch(t: Tables, start: _dt.date, end: _dt.date, target: str, days: int = 5,
                          resume: bool = False) -> DataFrame:
     """Ledger of the period written partitioned by date slice; rows per non-empty slice."""
@@ -93,8 +126,9 @@ def payment_approval_load_by_batch(t: Tables, start: _dt.date, end: _dt.date, ta
 
 
 def ledger_append_today(t: Tables, today: _dt.date, target: str) -> DataFrame:
-    """Daily run: append today's ledger rows; returns the rows appended."""
-    rows = ledger.revenue_ledger(t, today, today)
+    """Daily run: append today's ledger rows; returns the rows appended, as stored before the append."""
+    checkpoint_dir(t.spark)
+    rows = ledger.revenue_ledger(t, today, today).checkpoint()
     targets.load_append(rows, target)
     return rows
 

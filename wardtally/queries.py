@@ -19,11 +19,11 @@ from .functions.expressions import day
 from .functions.export import dates_to_text as _dates_to_text
 from .functions.periods import assign_date_batch, check_slice_days, filter_period, report_period_bounds
 from .plans import (analytics, approval, approximate, audits, codes, followup, jobs, ledger, medicines,
-                    services, treatments, visits)
+                    patients, reconciliation, services, treatments, visits)
 from .session import configure, work_path
 from .sinks import targets
 from .sources import load_tables as _load_tables
-from .sources.sql import DAILY_SERVICE_REVENUE_SQL, sql_for_period
+from .sources.sql import DAILY_SERVICE_REVENUE_SQL, VALID_RECEIPTS_SQL, sql_for_period
 
 log = logging.getLogger(__name__)
 
@@ -378,12 +378,54 @@ def ledger_reload_previous_month(spark: SparkSession, location: str, today: _dt.
                                              _target(spark, "ledger_reload_previous_month", target))
 
 
+def sql_report_load(spark: SparkSession, location: str, sql: str = VALID_RECEIPTS_SQL,
+                    today: _dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Start a report text's target afresh with last month, then add this month so far; returns the target's rows."""
+    t = load_tables(spark, location)
+    today = today or latest_admission_day(spark, location)
+    path = _target(spark, "sql_report", target)
+    jobs.load_sql_report(t, sql, today, path, jobs.ReportSettings("previous_month", "overwrite"))
+    jobs.load_sql_report(t, sql, today, path, jobs.ReportSettings("month_to_date", "append"))
+    return targets.read_target(spark, path)
+
+
+def report_text_exports(spark: SparkSession, location: str, start: _dt.date = ALL_TIME[0],
+                        end: _dt.date = ALL_TIME[1], targets_root: str | None = None) -> DataFrame:
+    return jobs.export_text_reports(load_tables(spark, location), start, end,
+                                    targets_root or work_path(spark, "targets/report_text_exports"))
+
+
 # -- audits and management views ---------------------------------------------------
 
 def invoice_discount_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return audits.invoice_discount_reconciliation(load_tables(spark, location))
 
 
+def ledger_excluded_lines(spark: SparkSession, location: str) -> DataFrame:
+    return reconciliation.ledger_excluded_lines(load_tables(spark, location))
+
+
+def unattributed_revenue(spark: SparkSession, location: str, start: _dt.date = ALL_TIME[0],
+                         end: _dt.date = ALL_TIME[1]) -> DataFrame:
+    return reconciliation.unattributed_revenue(load_tables(spark, location), start, end)
+
+
+def appointment_outcomes(spark: SparkSession, location: str, as_of: _dt.date | None = None,
+                         grace_days: int = 7) -> DataFrame:
+    as_of = as_of or latest_admission_day(spark, location)
+    return patients.appointment_outcomes(load_tables(spark, location), as_of, grace_days)
+
+
+def patient_segments(spark: SparkSession, location: str, as_of: _dt.date | None = None) -> DataFrame:
+    as_of = as_of or latest_admission_day(spark, location)
+    return patients.patient_segments(load_tables(spark, location), as_of)
+
+
+def patient_return_scores(spark: SparkSession, location: str, as_of: _dt.date | None = None) -> DataFrame:
+    as_of = as_of or latest_admission_day(spark, location)
+    return patients.patient_return_scores(load_tables(spark, location), as_of)
+
+
 def owner_interval_overlap_audit(spark: SparkSession, location: str) -> DataFrame:
     return audits.owner_interval_overlap_audit(load_tables(spark, location).referrer_owners)
 

@@ -81,6 +81,15 @@ TABLES: dict[str, StructType] = {
         ("parent_id", BIGINT)),
 }
 
+# Logs beside the tables: when each service line reached the source system, and
+# how the payment and approval fields of a visit changed.
+CHANGE_LOGS: dict[str, StructType] = {
+    "service_arrivals": _struct(("line_id", BIGINT), ("arrived_at", TS)),
+    "visit_states": _struct(
+        ("change_id", BIGINT), ("visit_id", BIGINT), ("changed_at", TS), ("discharged_at", TS),
+        ("approved_at", TS), ("cost_updated_at", TS), ("is_paid", INT), ("is_approved", INT)),
+}
+
 # Columns that identify a row of each table, for audits.  The first column,
 # except where a table has no single key.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {

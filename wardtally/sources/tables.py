@@ -41,6 +41,10 @@ def schema_differences(declared: StructType, found: StructType) -> list[str]:
 _CHECKED: set[tuple[str, int, int]] = set()
 
 
+def table_exists(spark: SparkSession, location: str, name: str) -> bool:
+    return _fingerprint(spark, table_path(location, name)) is not None
+
+
 def _fingerprint(spark: SparkSession, path: str) -> tuple[int, int] | None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
