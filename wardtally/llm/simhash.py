@@ -118,7 +118,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     def prints(batches):
         for batch in batches:
-            values = [fingerprint(t, words) for t in batch.column(1).to_pylist()]
+            values = [fingerprint(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))],
                                              ["id", "print"])
 

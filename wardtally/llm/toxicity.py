@@ -242,8 +242,8 @@ def score_toxicity(docs: DataFrame, machine: ToxicWords, id_col: str = "doc_id",
     """
     def score(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            scores = [s for i in range(0, len(texts), 200) for s in machine.score(texts[i:i + 200]).tolist()]
+            texts = batch.column(1)
+            scores = [s for i in range(0, len(texts), 200) for s in machine.score(texts.slice(i, 200).to_pylist()).tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
