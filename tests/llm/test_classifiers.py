@@ -58,6 +58,27 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         5: ("GPL-3.0", "header"), 6: (None, None), 7: (None, None)}
 
 
+def test_licences_in_long_lines_and_by_their_text(spark):
+    mit = ("Copyright (c) 2020 Someone. Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+           "and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as "
+           "published\n# by the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+    texts = {
+        mit: "MIT",
+        "<p>About us, our team, contact, press and jobs. All examples on this site are released under the <b>MIT</b> License</p>": "MIT",
+        "/* Copyright 2019 Someone. Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 */": "Apache-2.0",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "BSD-2-Clause",
+        gnu.format(2): "GPL-2.0", gnu.format(3): "GPL-3.0", "Text is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "<!-- SPDX-License-Identifier: MPL-2.0 -->": "MPL-2.0",
+        "Released under the Sunshine License.": None, "Researchers at the MIT Media Lab released it under the sun.": None,
+        "Wir kommen mit der Bahn und mit dem Rad": None}
+    rows = [(i, None, text) for i, text in enumerate(texts)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "page_id long, path string, html string"))
+    assert {r.page_id: r.licence for r in found.collect()} == dict(enumerate(texts.values()))
+
+
 def test_contamination_finds_exact_and_edited_items(spark, documents, prose):
     items = spark.createDataFrame([(i, prose(f"item{i}", 40)) for i in range(5)] + [(8, None), (9, "too short")], "item_id long, text string")
     edited = prose("item2", 40).split()
