@@ -89,3 +89,12 @@ def test_contamination_finds_exact_and_edited_items(spark, documents, prose):
     assert set(got) == {(1, 1), (2, 2)}
     assert got[1, 1].similarity == 1 and got[1, 1].distance == 0 and got[1, 1].first_word == 60
     assert 0.8 <= got[2, 2].similarity < 1
+
+
+def test_contamination_where_items_share_a_preamble(spark, documents, prose):
+    own = {i: prose(f"own{i}", 64) for i in range(200)}
+    items = spark.createDataFrame([(i, f"{prose('preamble', 55)} {text}") for i, text in own.items()], "item_id long, text string")
+    rows = [(i, f"{prose(i, 60)} {own[i]} {prose(-i - 1, 10)}") for i in range(40)] + [(900, f"{prose(900, 60)} {prose('preamble', 55)}")]
+    found = decontaminate.find_contamination(documents(rows), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
+    assert all(0.8 <= r.similarity < 1 and r.first_word == 5 for r in found)

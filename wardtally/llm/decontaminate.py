@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from wardtally.llm.common import stored
 
 WORDS = 5
-# Fingerprints of texts that share four fifths of their shingles differ in 13 of
-# 64 bits on average, with a deviation of 3; this radius is three deviations more.
-RADIUS = 23
 # A benchmark of more shingles than this is joined by a shuffle instead of being sent to every task.
 SENT_SHINGLES = 2_000_000
 
@@ -31,14 +28,6 @@ def _fingerprint(shingles: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
 
 
-def _blocks(fingerprint: str) -> Column:
-    """Numbered pieces of the fingerprint, one more than the bits that may differ, so that one piece stays equal."""
-    edges = [i * 64 // (RADIUS + 1) for i in range(RADIUS + 2)]
-    return F.explode(F.array(*[
-        F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << (b - a)) - 1) * 64 + i
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))]))
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """Each document with each benchmark item that one of its passages repeats.
@@ -51,8 +40,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     reported one by one; repeated ids count as one document.
 
     Only documents that hold enough of an item's shingles anywhere can hold
-    such a passage, so fingerprints are taken of those alone, of the passages
-    in which the item lines up with a shared shingle.
+    such a passage, so only those are compared, in the passages in which the item
+    lines up with a shared shingle.
     """
     trimmed = benchmark.where(F.col(item_col).isNotNull()).select(
         item_col, F.regexp_replace(item_text_col, r"^\s+|\s+$", "").alias(item_text_col))
@@ -77,12 +66,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                                                      F.explode("starts").alias("start"))
                      .select("doc", "item", "full", "start", F.slice("shingles", F.col("start") + 1, F.col("length"))
                              .alias("shingles")).withColumn("print", _fingerprint("shingles")), "windows")
+    # The distance is told, not a condition: fingerprints count all shingles alike, so passages that
+    # hold the rare shingles of an item but not the common ones may differ from it in many bits.
     index = items.select("item", _fingerprint("shingles").alias("item_print"))
-    index = index.select("item", "item_print", _blocks("item_print").alias("block"))
     bits = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    near = (windows.select("doc", "item", "start", "print", _blocks("print").alias("block"))
-            .join(sent(index), ["item", "block"]).withColumn("distance", bits).where(F.col("distance") <= RADIUS)
-            .groupBy("doc", "item", "start").agg(F.min("distance").alias("distance")))
+    near = windows.join(sent(index), "item").groupBy("doc", "item", "start").agg(F.min(bits).alias("distance"))
 
     common = F.least("found", "times") * F.col("rarity")
     verified = (windows.select("doc", "item", "start", "full", F.explode("shingles").alias("shingle"))
