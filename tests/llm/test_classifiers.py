@@ -23,6 +23,12 @@ def test_language_without_letters_or_prototypes(documents):
     assert language.learn_prototypes(docs) == {}
 
 
+def test_rare_languages_are_learnt_from_a_bounded_draw(spark, prose):
+    rows = [(i, prose(i, 20), "frequent") for i in range(200)] + [(1000 + i, prose(i, 20), f"rare{i}") for i in range(10)]
+    learnt = language.learn_prototypes(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=5)
+    assert set(learnt) == {lang for _, _, lang in rows}
+
+
 def test_toxic_words_with_letters_put_in_between(spark, documents, prose):
     # Made-up insults for the test.
     rows = [(i, prose(i, 40) + (" what a blorgon you are" if i % 4 == 0 else "")) for i in range(200)]

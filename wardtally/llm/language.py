@@ -49,11 +49,13 @@ def learn_prototypes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      rows: int = 4000) -> dict[str, np.ndarray]:
     """One prototype per language: the sum of the profiles of its documents.
 
-    ``rows`` bounds the labelled documents learnt from; those with the lowest
-    hash of their id are taken.  Rows without language or letters teach nothing.
+    About ``rows`` documents of each language are learnt from, those with the
+    lowest hash of their id, and all of a language that has no more.  Rows
+    without id, language or letters teach nothing.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull())
-    chosen = labelled.select(F.col(id_col).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(rows)
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(1 << 31)).alias("draw"))
+    sizes = labelled.groupBy(F.col("lang").alias("of")).agg((F.lit(float(rows << 31)) / F.count("*")).alias("bound"))
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
@@ -65,8 +67,7 @@ def learn_prototypes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                           pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
                                          ["lang", "total"])
 
-    parts = (labelled.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen"), "left_semi")
-             .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    parts = (labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where("draw < bound").select("lang", "text")
              .mapInArrow(bundle, "lang string, total array<double>").toPandas())
     sums = {lang: np.sum(np.stack(part.tolist()), axis=0) for lang, part in parts.groupby("lang")["total"]}
     return {lang: total / np.linalg.norm(total) for lang, total in sorted(sums.items())}
