@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm import bpe, decontaminate, embeddings, language, licences, simhash, substrings, token_counts, toxicity, urls
+from wardtally.llm import (bpe, decontaminate, embeddings, language, licences, main_text, search, simhash, substrings, token_counts,
+                           toxicity, urls)
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -73,3 +74,15 @@ def document_encodings(spark: SparkSession, location: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate links and groups of the embeddings."""
     return embeddings.near_duplicate_vectors(_table(spark, location, "embeddings"))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and other surroundings."""
+    pages = _table(spark, location, "pages").select("page_id", F.struct("page_id", "url").alias("page"), "html")
+    texts = main_text.extract_text(pages, id_col="page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
