@@ -10,17 +10,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.expressions import day, plain_number, result_link
 from ..functions.periods import in_period
 from ..operators.aggregates import agg_distinct_text
-from ..operators.filters import exclude_code_keep_null
-from ..operators.joins import join_anti, join_semi, lookup_unique
+from ..operators.joins import bounded_broadcast, join_anti, join_semi, lookup_unique
 from ..operators.windows import first_per_group
-from ..session import checkpoint_dir
 from ..sources.tables import Tables
 from . import codes, visits
 
@@ -120,26 +118,25 @@ def _callable_visits(t: Tables) -> DataFrame:
     return v
 
 
-def _with_visit_details(t: Tables, v: DataFrame) -> DataFrame:
+def _with_visit_details(t: Tables, v: DataFrame, ids: DataFrame) -> DataFrame:
     """Add assistant, prescription, exam reason and the exam record's first booking.
 
-    The per-visit and per-record aggregates are restricted to the cohort's
-    visits and exam records (semi joins) before they aggregate, so a
-    one-month call list does not aggregate all history.
+    ``t.visits`` and ``ids`` hold only the visits of the call list.  Treatments,
+    lines, exams and appointments are cut to them (semi joins) before they
+    aggregate, so a one-month call list does not aggregate all history.
     """
     staff = codes.names(t, "staff", "_sid", "_sname")
-    cohort = v.select("visit_id")
-    exam_records = v.select(F.col("exam_record_id").alias("record_id"))
-    assistant = (t.treatments.join(cohort, "visit_id", "left_semi")
+    exam_records = t.visits.select(F.col("exam_record_id").alias("record_id"))
+    assistant = (join_semi(t.treatments, ids, "visit_id")
                  .groupBy("visit_id").agg(F.max("assistant_id").alias("_aid"))
                  .join(staff.withColumnRenamed("_sid", "_aid").withColumnRenamed("_sname", "assistant"),
                        "_aid", "left")
                  .select("visit_id", "assistant"))
-    items = prescription_items(t.services.join(cohort, "visit_id", "left_semi"), t.medicines)
+    items = prescription_items(join_semi(t.services, ids, "visit_id"), t.medicines)
     prescription = agg_distinct_text(items, "visit_id", "item", "; ", "prescription")
-    reason = (record_exam_reason(t.exams.join(exam_records, "record_id", "left_semi"))
+    reason = (record_exam_reason(join_semi(t.exams, exam_records, "record_id"))
               .withColumnRenamed("record_id", "exam_record_id").withColumnRenamed("reason", "visit_reason"))
-    first_booking = (record_first_appointment(t.appointments.join(exam_records, "record_id", "left_semi"))
+    first_booking = (record_first_appointment(join_semi(t.appointments, exam_records, "record_id"))
                      .select(F.col("record_id").alias("exam_record_id"),
                              F.col("created_by").alias("first_booker_id"),
                              F.col("due_date").alias("first_due_date"))
@@ -151,94 +148,78 @@ def _with_visit_details(t: Tables, v: DataFrame) -> DataFrame:
              .join(first_booking, "exam_record_id", "left"))
 
 
-def _project(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[F.lit(None).cast("string").alias(c) if c in ("segment_code", "segment_name") else F.col(c)
-          for c in FOLLOWUP_COLUMNS]).distinct()
+def _without_visit_details(v: DataFrame) -> DataFrame:
+    """NULL for what :func:`_with_visit_details` adds: the same on all rows of a visit, so it tells no two rows apart."""
+    same = {"assistant": "string", "prescription": "string", "visit_reason": "string", "first_booker_id": "bigint",
+            "first_booker": "string", "first_due_date": "date"}
+    return v.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in same.items()])
 
 
-def _bookings(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+def _booked_calls(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    """One call per appointment created in the period."""
     return (t.appointments.filter(in_period("created_at", start, end))
-            .select("visit_id", "record_id", "room_id", "due_at", "created_by"))
+            .select("visit_id", "record_id", "room_id", "due_at", "created_by", F.lit(True).alias("is_booked")))
 
 
-def _cohort_visits(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Visits to call that were admitted or booked in the period; ``has_booking`` is NULL without a booking."""
-    booked = _bookings(t, start, end).groupBy("visit_id").agg(F.count(F.lit(1)).alias("has_booking"))
-    return (_callable_visits(t).join(booked, "visit_id", "left")
-            .filter(F.col("has_booking").isNotNull() | in_period("admitted_at", start, end)))
+def _unbooked_calls(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    """One call per visit admitted in the period for which no appointment was created in it."""
+    seen = t.visits.filter(in_period("admitted_at", start, end))
+    return join_anti(seen, _booked_calls(t, start, end).select("visit_id"), "visit_id").select(
+        "visit_id", F.col("exam_record_id").alias("record_id"), F.col("exam_room_id").alias("room_id"),
+        F.lit(None).cast("timestamp_ntz").alias("due_at"), F.lit(None).cast("bigint").alias("created_by"),
+        F.lit(False).alias("is_booked"))
 
 
-def _booked_rows(t: Tables, details: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    staff = codes.names(t, "staff", "assistant_id", "doctor")
-    rooms = codes.names(t, "room", "room_id", "room")
-    appts = _bookings(t, start, end)
-    own = join_semi(t.records, appts.select("record_id"), "record_id")
-    records = own.select("record_id", "advice", "test_summary")
-    doctor = record_assistants(own).join(staff, "assistant_id", "left").select("record_id", "doctor")
-    b = (appts.join(details.filter(F.col("has_booking").isNotNull()), "visit_id", "inner")
-         .join(rooms, "room_id", "left")
-         .join(records, "record_id", "left")
-         .join(doctor, "record_id", "left"))
-    b = b.select("*", F.col("booked_discharge_date").alias("discharge_date"),
-                 F.col("booked_address").alias("address"),
-                 day("due_at").alias("appointment_date"),
-                 F.col("created_by").alias("booked_by_id"),
-                 F.col("first_booker").alias("booked_by"))
-    return _project(b)
-
-
-def _unbooked_rows(t: Tables, details: DataFrame) -> DataFrame:
-    staff = codes.names(t, "staff", "assistant_id", "doctor")
-    rooms = codes.names(t, "room", "exam_room_id", "room")
-    v = details.filter(F.col("has_booking").isNull())
-    exam_records = (join_semi(t.records, v.select(F.col("exam_record_id").alias("record_id")), "record_id")
-                    .select(F.col("record_id").alias("exam_record_id"), "status", "assistant_id", "advice",
-                            "test_summary"))
-    v = exclude_code_keep_null(v.join(exam_records, "exam_record_id", "left"), "status", L.CANCELLED_RECORD_STATUS)
-    v = v.join(rooms, "exam_room_id", "left").join(staff, "assistant_id", "left")
-    v = v.select("*", F.col("unbooked_discharge_date").alias("discharge_date"),
-                 F.col("unbooked_address").alias("address"),
-                 F.col("first_due_date").alias("appointment_date"),
-                 F.col("first_booker_id").alias("booked_by_id"),
-                 F.col("first_booker").alias("booked_by"))
-    return _project(v)
+def _call_rows(t: Tables, calls: DataFrame, details: bool = True) -> DataFrame:
+    """The call list's columns, and ``is_booked``, for the calls whose patient is to be called.
+
+    Everything per visit is built from the visits that the calls name, once
+    for both cohorts.
+    """
+    ids = calls.select("visit_id").distinct()
+    ids = bounded_broadcast(ids, ids.count())
+    called = t.replace(visits=join_semi(t.visits, ids, "visit_id"))
+    v = _callable_visits(called)
+    v = _with_visit_details(called, v, ids) if details else _without_visit_details(v)
+    own = join_semi(t.records, calls.select("record_id"), "record_id")
+    records = own.select("record_id", "status", "advice", "test_summary")
+    doctor = (record_assistants(own).join(codes.names(t, "staff", "assistant_id", "doctor"), "assistant_id", "left")
+              .select("record_id", "doctor"))
+    rows = (calls.join(v, "visit_id", "inner").join(codes.names(t, "room", "room_id", "room"), "room_id", "left")
+            .join(records, "record_id", "left").join(doctor, "record_id", "left"))
+    booked = F.col("is_booked")
+    rows = rows.filter(booked | ~F.col("status").eqNullSafe(L.CANCELLED_RECORD_STATUS))
+    chosen = {"discharge_date": ("booked_discharge_date", "unbooked_discharge_date"),
+              "address": ("booked_address", "unbooked_address"),
+              "appointment_date": (day("due_at"), "first_due_date"),
+              "booked_by_id": ("created_by", "first_booker_id")}
+    rows = rows.select("*", F.col("first_booker").alias("booked_by"), *[
+        F.when(booked, a if isinstance(a, Column) else F.col(a)).otherwise(F.col(b)).alias(c) for c, (a, b) in chosen.items()])
+    return rows.select(
+        *[F.lit(None).cast("string").alias(c) if c in ("segment_code", "segment_name") else F.col(c)
+          for c in FOLLOWUP_COLUMNS], "is_booked").distinct()
 
 
 def followup_booked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
     """Appointments created in [start, end], one distinct row per booking detail."""
-    booked = _cohort_visits(t, start, end).filter(F.col("has_booking").isNotNull())
-    return _booked_rows(t, _with_visit_details(t, booked), start, end)
+    return _call_rows(t, _booked_calls(t, start, end)).drop("is_booked")
 
 
 def followup_unbooked(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
     """Visits admitted in [start, end] without an appointment created in the period."""
-    unbooked = _cohort_visits(t, start, end).filter(F.col("has_booking").isNull())
-    return _unbooked_rows(t, _with_visit_details(t, unbooked))
+    return _call_rows(t, _unbooked_calls(t, start, end)).drop("is_booked")
 
 
 def followup_list(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Both cohorts, sorted by visit date then visit id (NULLs last).
-
-    The details of the visits are built once and stored in the checkpoint
-    folder, where both cohorts read them.
-    """
-    checkpoint_dir(t.spark)
-    details = _with_visit_details(t, _cohort_visits(t, start, end)).checkpoint()
-    both = _booked_rows(t, details, start, end).unionByName(_unbooked_rows(t, details))
-    return both.orderBy(F.col("visit_date").asc_nulls_last(), F.col("visit_id").asc_nulls_last())
+    """Both cohorts, sorted by visit date then visit id (NULLs last)."""
+    both = _booked_calls(t, start, end).unionByName(_unbooked_calls(t, start, end))
+    return (_call_rows(t, both).drop("is_booked")
+            .orderBy(F.col("visit_date").asc_nulls_last(), F.col("visit_id").asc_nulls_last()))
 
 
 def followup_cohort_counts(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Rows and visits of each cohort per visit date.
-
-    Details that are the same on all rows of a visit cannot change the number
-    of distinct rows, so they are left out.
-    """
-    same = {"assistant": "string", "prescription": "string", "visit_reason": "string", "first_booker_id": "bigint",
-            "first_booker": "string", "first_due_date": "date"}
-    v = _cohort_visits(t, start, end).select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in same.items()])
-    booked = _booked_rows(t, v, start, end).withColumn("cohort", F.lit("booked"))
-    unbooked = _unbooked_rows(t, v).withColumn("cohort", F.lit("unbooked"))
-    return (booked.unionByName(unbooked).groupBy("cohort", "visit_date")
+    """Rows and visits of each cohort per visit date."""
+    both = _booked_calls(t, start, end).unionByName(_unbooked_calls(t, start, end))
+    cohort = F.when(F.col("is_booked"), F.lit("booked")).otherwise(F.lit("unbooked"))
+    return (_call_rows(t, both, details=False).groupBy(cohort.alias("cohort"), "visit_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("visit_id").alias("visits")))
