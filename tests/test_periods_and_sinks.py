@@ -173,6 +173,43 @@ def test_replaced_partition_may_end_empty(spark):
     assert held() == [(1, 1), (2, 2)]
 
 
+def test_append_to_partitioned_targets(spark):
+    """Appends add exactly their rows, whatever the target's partitions, and leave its files as they are."""
+    import glob
+    rows = spark.createDataFrame([(i, dt.date(2025, 1 + i % 3, 1)) for i in range(9)], "n int, m date")
+    more = spark.createDataFrame([(i, dt.date(2025, 2 + i % 3, 1)) for i in range(20, 25)], "n int, m date")
+    by_month, by_slice = tempfile.mkdtemp(prefix="months-"), tempfile.mkdtemp(prefix="slices-")
+    targets.load_overwrite(rows, by_month, partition_by=["m"])
+    batches.load_by_slice(rows, "m", dt.date(2025, 1, 1), dt.date(2025, 4, 1), 31, by_slice)
+    labelled = assign_date_batch(more, "m", dt.date(2025, 1, 1), dt.date(2025, 4, 1), 31)
+    held = lambda target: sorted(r.n for r in targets.read_target(spark, target).collect())
+    for target, added in ((by_month, more), (by_slice, labelled)):
+        files = set(glob.glob(f"{target}/**/*.parquet", recursive=True))
+        targets.load_append(added, target)
+        targets.load_append(added.filter("n = 20"), target)
+        assert held(target) == [*range(9), 20, 20, 21, 22, 23, 24]
+        assert files < set(glob.glob(f"{target}/**/*.parquet", recursive=True))
+    # Of the appended rows, 20 and 23 lie in April; a later replacement takes their place.
+    april = spark.createDataFrame([(99, dt.date(2025, 4, 1))], "n int, m date")
+    targets.replace_partition(april, by_month, "m", "2025-04-01")
+    assert held(by_month) == [*range(9), 21, 22, 24, 99]
+    targets.load_append(april, by_month)
+    assert held(by_month) == [*range(9), 21, 22, 24, 99, 99]
+
+
+def test_slice_load_builds_only_the_slices_of_each_commit(spark):
+    start, end = dt.date(2025, 3, 1), dt.date(2025, 3, 12)
+    asked = []
+
+    def report(low, high):
+        asked.append((low, high))
+        return spark.createDataFrame([(d,) for i in range((high - low).days + 1) if (d := low + dt.timedelta(days=i))], "d date")
+
+    counts = batches.load_by_slice(report, "d", start, end, 2, tempfile.mkdtemp(prefix="slices-"))
+    assert asked == [(dt.date(2025, 3, d), dt.date(2025, 3, d + 3)) for d in (1, 5, 9)]
+    assert [r.rows for r in counts.collect()] == [2] * 6
+
+
 def test_chunks_leave_no_empty_file(spark):
     import glob
 

@@ -54,14 +54,53 @@ def test_medicine_bills_are_read_once(tables):
     assert len(re.findall(r"Relation \[bill_id#\d+L,visit_id", plan)) == 1
 
 
+def _above(lines: list[str], i: int) -> list[str]:
+    """Plan operators on the way from line ``i`` up to the root."""
+    depth = [len(re.match(r"[ :+\-]*", x).group()) for x in lines]
+    out, level = [], depth[i]
+    for j in range(i - 1, -1, -1):
+        if depth[j] < level:
+            out.append(lines[j])
+            level = depth[j]
+    return out
+
+
+def _below(lines: list[str], i: int) -> list[str]:
+    depth = [len(re.match(r"[ :+\-]*", x).group()) for x in lines]
+    end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+    return lines[i + 1:end]
+
+
+def _optimized(df) -> list[str]:
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+@pytest.mark.parametrize("report", [followup.followup_booked, followup.followup_unbooked, followup.followup_list])
+def test_followup_reads_only_visits_of_the_period(tables, report):
+    lines = _optimized(report(tables, *MARCH))
+    scans = [i for i, line in enumerate(lines) if re.search(r"Relation \[visit_id#\d+L,patient_id", line)]
+    assert scans
+    for i in scans:
+        nearest = next(x for x in _above(lines, i) if "Join" in x or ("Filter" in x and "admitted_at" in x))
+        assert "LeftSemi" in nearest or "Filter" in nearest, nearest
+
+
+def _groups_are_cut(df) -> int:
+    """Every group by visit, record or bill reads rows that met a period's keys first."""
+    lines = _optimized(df)
+    groups = [i for i, line in enumerate(lines)
+              if re.search(r"Aggregate \[(visit_id|_visit|record_id)#\d+L(, match_day#\d+)?\], .*(max|bool_or|count)\(|Window \[", line)]
+    for i in groups:
+        assert any("LeftSemi" in x or "_wanted" in x for x in _below(lines, i)[:6]), lines[i]
+    return len(groups)
+
+
+def test_approval_summary_groups_only_what_is_approved_or_pending(tables):
+    assert _groups_are_cut(approval.approval_lines_exact(tables, MARCH)) >= 5
+
+
 def test_one_day_ledger_groups_only_its_own_rows(tables):
-    """Lines, records and treatments meet the day's visits before any group or rank is formed."""
+    """Lines, records, treatments and receptions meet the day's visits before any group or rank is formed."""
     day = dt.date(2025, 3, 3)
-    for df in (ledger.service_revenue_lines(tables, period=(day, day)),
-               ledger.medicine_revenue_lines(tables, period=(day, day))):
-        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
-        depth = [len(re.match(r"[ :+\-]*", x).group()) for x in lines]
-        for i, line in enumerate(lines):
-            if re.search(r"Aggregate \[(visit_id|record_id)#\d+L\], .*(max|bool_or)\(|Window \[", line):
-                below = [x for x, d in zip(lines[i + 1:], depth[i + 1:]) if d > depth[i]]
-                assert "Join LeftSemi" in " ".join(below[:4]), line
+    assert _groups_are_cut(ledger.service_revenue_lines(tables, period=(day, day))) >= 4
+    assert _groups_are_cut(ledger.medicine_revenue_lines(tables, period=(day, day))) >= 3

@@ -17,7 +17,7 @@ from ..functions import labels as L
 from ..functions.expressions import date_lit, day
 from ..operators.aggregates import agg_revenue
 from ..operators.filters import filter_period_or_pending
-from ..operators.joins import join_valid_interval
+from ..operators.joins import join_semi, join_valid_interval, left_join_skip_nulls
 from ..sources.tables import Tables
 from . import codes, ledger, medicines, services, visits
 
@@ -32,11 +32,6 @@ SUMMARY_KEYS = ("admission_date", "discharge_date", "service_date", "approval_da
 SUMMARY_COLUMNS = SUMMARY_KEYS[:13] + ("revenue", "insurer_pay", "non_insured_revenue", "salesperson")
 
 
-def _gastro(df: DataFrame) -> Column:
-    rooms = list(L.GASTRO_ROOMS)
-    return df["performing_room_id"].isin(rooms) | df["room_id"].isin(rooms)
-
-
 def _inpatient() -> Column:
     return F.coalesce(F.col("visit_type") == L.INPATIENT_VISIT_TYPE, F.lit(False))
 
@@ -55,9 +50,9 @@ def _visit_columns(t: Tables) -> DataFrame:
 def _build_visit_columns(t: Tables) -> DataFrame:
     """Visit fields the approval lines carry, with their gastro flags, one row per visit."""
     svc_flags = (t.services.filter(F.col("visit_id").isNotNull())
-                 .groupBy("visit_id").agg(F.max(F.coalesce(_gastro(t.services), F.lit(False))).alias("svc_gastro")))
+                 .groupBy("visit_id").agg(F.max(F.coalesce(visits.in_gastro_room(t.services), F.lit(False))).alias("svc_gastro")))
     bill_flags = (t.medicine_bills.filter(F.col("visit_id") != L.RETAIL_VISIT_ID)
-                  .groupBy("visit_id").agg(F.max(F.coalesce(_gastro(t.medicine_bills), F.lit(False)))
+                  .groupBy("visit_id").agg(F.max(F.coalesce(visits.in_gastro_room(t.medicine_bills), F.lit(False)))
                                            .alias("bill_gastro")))
     dates = visits.sentinel_date_columns()
     return (t.visits.join(svc_flags, "visit_id", "left").join(bill_flags, "visit_id", "left")
@@ -102,18 +97,18 @@ def _service_lines(t: Tables, v: DataFrame) -> DataFrame:
         F.col("insurer_pay").cast("decimal(38,4)").alias("insurer_pay"))
 
 
-def _retail_specialty(t: Tables) -> Column:
+def _retail_specialty(bills: DataFrame) -> Column:
     """Specialty of retail sales as a scalar: all retail bills share visit 0.
 
     An uncorrelated scalar subquery: evaluated once, then used as a constant
     on every retail line.
     """
-    any_gastro = (t.medicine_bills.filter(F.col("visit_id") == L.RETAIL_VISIT_ID)
-                  .select(F.max(F.coalesce(_gastro(t.medicine_bills), F.lit(False)))).scalar())
+    any_gastro = (bills.filter(F.col("visit_id") == L.RETAIL_VISIT_ID)
+                  .select(F.max(F.coalesce(visits.in_gastro_room(bills), F.lit(False)))).scalar())
     return F.when(F.coalesce(any_gastro, F.lit(False)), F.lit(L.GASTRO)).otherwise(F.lit(L.GENERAL))
 
 
-def _medicine_lines(t: Tables, v: DataFrame) -> DataFrame:
+def _medicine_lines(t: Tables, v: DataFrame, retail_specialty: Column) -> DataFrame:
     bills = medicines.cashiered_medicine_bills(t.medicine_bills)
     m = t.medicines.select("line_id", "bill_id", medicines.line_amount().alias("_amount"),
                            (F.col("price") * F.col("quantity")).cast("decimal(38,4)").alias("amount"))
@@ -123,7 +118,7 @@ def _medicine_lines(t: Tables, v: DataFrame) -> DataFrame:
     visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at").drop("reception_type")
     retail = m.filter(medicines.is_retail()).select(
         "*", *[F.lit(None).cast(v.schema[c].dataType).alias(c) for c in vcols])
-    retail = retail.withColumn("medicine_specialty", _retail_specialty(t))
+    retail = retail.withColumn("medicine_specialty", retail_specialty)
     m = _with_referrer(t, visit_lines.unionByName(retail))
     dates = medicines.approval_bill_dates("discharged_at", "approved_at")
     ledger_dates = medicines.ledger_bill_dates("_adm_at")
@@ -144,19 +139,44 @@ def _medicine_lines(t: Tables, v: DataFrame) -> DataFrame:
         F.lit(0).cast("decimal(38,4)").alias("insurer_pay"))
 
 
-def approval_lines_exact(t: Tables, period: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+def _wanted(approved: Column, start: _dt.date, end: _dt.date, pending: bool) -> Column:
+    """Approved in the period or, with ``pending``, not yet."""
+    return F.coalesce(approved.between(date_lit(start), date_lit(end)), F.lit(pending))
+
+
+def approval_tables(t: Tables, start: _dt.date, end: _dt.date, pending: bool = True) -> Tables:
+    """The tables cut to what is approved in [start, end] or, with ``pending``, not yet.
+
+    Visits bring all their lines, receptions, records and bills.  Retail bills
+    are judged by their own approval day; bills of unknown visits are pending.
+    """
+    approved = visits.sentinel_date_columns()["approval_date"]
+    ids = t.visits.filter(_wanted(approved, start, end, pending)).select("visit_id")
+    lines = join_semi(t.services, ids, "visit_id")
+    # Retail bills have no visit: a NULL key matches nothing and is spread over the tasks of the join.
+    retail = medicines.is_retail()
+    known = t.visits.select(F.col("visit_id").alias("_visit"), _wanted(approved, start, end, pending).alias("_wanted"))
+    own_day = medicines.approval_bill_dates(F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz"))["approval_date"]
+    bills = (left_join_skip_nulls(t.medicine_bills.withColumn("_visit", F.when(~retail, F.col("visit_id"))), known, "_visit", "bill_id")
+             .filter(F.when(retail, _wanted(own_day, start, end, pending)).otherwise(F.coalesce("_wanted", F.lit(pending))))
+             .select(*t.medicine_bills.columns))
+    return t.replace(visits=join_semi(t.visits, ids, "visit_id"), services=lines, medicine_bills=bills,
+                     records=join_semi(t.records, lines.select("record_id"), "record_id"),
+                     receptions=join_semi(t.receptions, ids.union(bills.select("visit_id")), "visit_id"))
+
+
+def approval_lines_exact(t: Tables, period: tuple[_dt.date, _dt.date] | None = None, pending: bool = True) -> DataFrame:
     """Approval lines with exact decimal money, for summing.
 
-    With ``period``, service lines meet only visits approved in it or still
-    pending, before any line is shuffled.  Medicine lines are filtered after
-    their visit join, since a bill of an unknown visit is pending.
+    With ``period``, all tables are cut to it (see :func:`approval_tables`)
+    before anything is grouped; only the specialty of retail sales is drawn
+    from all their bills.
     """
+    retail_specialty = _retail_specialty(t.medicine_bills)
+    if period is not None and period != (_dt.date.min, _dt.date.max):
+        t = approval_tables(t, *period, pending)
     v = _visit_columns(t)
-    sv = v
-    if period is not None:
-        approved = F.col("v_approval_date")
-        sv = v.filter(approved.between(date_lit(period[0]), date_lit(period[1])) | approved.isNull())
-    return _service_lines(t, sv).unionByName(_medicine_lines(t, v))
+    return _service_lines(t, v).unionByName(_medicine_lines(t, v, retail_specialty))
 
 
 def approval_revenue_lines(t: Tables) -> DataFrame:
@@ -167,14 +187,14 @@ def approval_revenue_lines(t: Tables) -> DataFrame:
 
 
 def payment_approval_summary(t: Tables, start: _dt.date, end: _dt.date,
-                             open_end: _dt.date = L.APPROVAL_OPEN_END) -> DataFrame:
+                             open_end: _dt.date = L.APPROVAL_OPEN_END, pending: bool = True) -> DataFrame:
     """Revenue, insurer share and remainder per visit, dates, category and salesperson.
 
-    Lines approved in [start, end] or still pending, each attributed to every
+    Lines approved in [start, end] or, unless ``pending`` is off, not yet, each attributed to every
     owner whose range covers its admission day (open ranges end at
     ``open_end``).  Money is summed exactly and printed as double.
     """
-    lines = filter_period_or_pending(approval_lines_exact(t, (start, end)), "approval_date", start, end)
+    lines = approval_lines_exact(t, (start, end), pending).filter(_wanted(F.col("approval_date"), start, end, pending))
     lines = join_valid_interval(
         lines, ledger.owners(t), [("referrer_code", "referrer_code"), ("referrer_group", "group_name")],
         at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=open_end,

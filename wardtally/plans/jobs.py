@@ -114,15 +114,16 @@ def export_text_reports(t: Tables, start: _dt.date, end: _dt.date, targets_root:
 def ledger_load_by_batch(t: Tables, start: _dt.date, end: _dt.date, target: str, days: int = 5,
                          resume: bool = False) -> DataFrame:
     """Ledger of the period written partitioned by date slice; rows per non-empty slice."""
-    return batches.load_by_slice(ledger.revenue_ledger(t, start, end), "admission_date", start, end, days,
-                                 target, resume=resume)
+    return batches.load_by_slice(lambda low, high: ledger.revenue_ledger(t, low, high), "admission_date", start, end,
+                                 days, target, resume=resume)
 
 
 def payment_approval_load_by_batch(t: Tables, start: _dt.date, end: _dt.date, target: str,
                                    days: int = 5) -> DataFrame:
     """Approval summary partitioned by approval-date slice, pending rows in one partition."""
-    return batches.load_by_slice(approval.payment_approval_summary(t, start, end), "approval_date", start, end,
-                                 days, target, pending=True)
+    return batches.load_by_slice(
+        lambda low, high: approval.payment_approval_summary(t, low, high, pending=low == start), "approval_date",
+        start, end, days, target, pending=True)
 
 
 def ledger_append_today(t: Tables, today: _dt.date, target: str) -> DataFrame:

@@ -75,12 +75,17 @@ def period_tables(t: Tables, period: tuple[_dt.date, _dt.date] | None) -> Tables
 
 
 def tables_of_visits(t: Tables, ids: DataFrame) -> Tables:
-    """The tables cut to the visits named in ``ids``, with all their lines and what these lines name."""
+    """The tables cut to the visits named in ``ids``, with all their lines and what these lines name.
+
+    Receipts are found by the lines, since a line may lack the visit that its receipt names.
+    """
     lines = join_semi(t.services, ids, "visit_id")
     records = lines.select("record_id")
     return t.replace(visits=join_semi(t.visits, ids, "visit_id"), services=lines,
                      records=join_semi(t.records, records, "record_id"),
-                     treatments=join_semi(t.treatments, records, "record_id"))
+                     treatments=join_semi(t.treatments, records, "record_id"),
+                     receptions=join_semi(t.receptions, ids, "visit_id"),
+                     invoices=join_semi(t.invoices, lines.select("invoice_id"), "invoice_id"))
 
 
 def visit_facts(t: Tables) -> DataFrame:
@@ -191,7 +196,7 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
     retail = medicines.is_retail()
     bills = medicines.cashiered_medicine_bills(t.medicine_bills).withColumn("_visit",
                                                                             F.when(~retail, F.col("visit_id")))
-    treatments = t.treatments
+    treatments, receptions = t.treatments, t.receptions
     if not _is_open(period):
         billed = day("billed_at").between(date_lit(period[0]), date_lit(period[1]))
         admitted = admitted_visits(t, period).select(F.col("visit_id").alias("_visit"),
@@ -200,6 +205,7 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
                  .filter(F.when(retail, billed).otherwise(F.col("_admitted"))).drop("_admitted"))
         records = join_semi(treatments, bills.select("treatment_id"), "treatment_id").select("record_id")
         treatments = join_semi(treatments, records, "record_id")
+        receptions = join_semi(receptions, bills.select("visit_id"), "visit_id")
     lines = t.medicines.select("line_id", "bill_id", "item_code", "item_name",
                                medicines.line_amount().alias("amount"))
     m = lines.join(bills, "bill_id", "inner")
@@ -212,7 +218,7 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
 
     v = visit_facts(period_tables(t, period)).withColumnRenamed("visit_id", "_visit")
     m = left_join_skip_nulls(m, v, "_visit")
-    m = services.with_same_day_receptions(m, t.receptions, "cashiered_at", single_match, "_visit", "line_id")
+    m = services.with_same_day_receptions(m, receptions, "cashiered_at", single_match, "_visit", "line_id")
     m = m.withColumn("reception_type", F.when(retail, F.lit(L.RETAIL_MEDICINE)).otherwise(F.col("reception_type")))
 
     m = _referrer_columns(t, m, L.WALK_IN, L.WALK_IN)

@@ -126,7 +126,7 @@ def patient_result_link(visits: DataFrame, base_url: str = L.RESULT_LINK_BASE) -
 
 # -- specialty -------------------------------------------------------------
 
-def _gastro(df: DataFrame) -> Column:
+def in_gastro_room(df: DataFrame) -> Column:
     rooms = list(L.GASTRO_ROOMS)
     return df["performing_room_id"].isin(rooms) | df["room_id"].isin(rooms)
 
@@ -141,7 +141,7 @@ def ledger_specialty_flags(services: DataFrame) -> DataFrame:
     return any_flags(services, "visit_id", {
         "has_surgery": F.col("item_code").isin(list(L.SURGERY_CODES)),
         "has_os_subgroup": F.col("subgroup_id") == L.OUTPATIENT_SURGERY_SUBGROUP,
-        "has_gastro": _gastro(services),
+        "has_gastro": in_gastro_room(services),
     })
 
 
@@ -170,9 +170,9 @@ def visit_specialty_approval(visits: DataFrame, services: DataFrame,
                              medicine_bills: DataFrame) -> DataFrame:
     """Approval specialty per visit, plus one row for retail sales (visit 0)."""
     svc = any_flags(services.filter(F.col("visit_id").isNotNull()), "visit_id",
-                    {"svc_gastro": _gastro(services)})
+                    {"svc_gastro": in_gastro_room(services)})
     bills = any_flags(medicine_bills.filter(F.col("visit_id").isNotNull()), "visit_id",
-                      {"bill_gastro": _gastro(medicine_bills)})
+                      {"bill_gastro": in_gastro_room(medicine_bills)})
     base = visits.select("visit_id", "visit_type").unionByName(
         visits.sparkSession.range(1).select(F.lit(L.RETAIL_VISIT_ID).cast("bigint").alias("visit_id"),
                                             F.lit(None).cast("int").alias("visit_type")))

@@ -10,6 +10,7 @@ what its own earlier run wrote; markers of other loads count for nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,23 +75,23 @@ def _unfinished(spark: SparkSession, target: str, load: str) -> str | None:
     return lines[0] if lines[1:] == [load] else None
 
 
-def load_by_slice(df: DataFrame, date_col: str, start: _dt.date, end: _dt.date, days: int,
-                  target: str, resume: bool = False, pending: bool = False, commits: int = 3) -> DataFrame:
-    """Write ``df`` partitioned by the ``days``-long slice of ``date_col``; return rows per slice.
+def load_by_slice(report: DataFrame | Callable[[_dt.date, _dt.date], DataFrame], date_col: str, start: _dt.date,
+                  end: _dt.date, days: int, target: str, resume: bool = False, pending: bool = False,
+                  commits: int = 3) -> DataFrame:
+    """Write a report partitioned by the ``days``-long slice of ``date_col``; return rows per slice.
 
-    Rows are expected inside [start, end], or with a NULL date when
-    ``pending`` (those land in one partition with NULL slice bounds).  Slices
-    are committed in ``commits`` groups to a new snapshot, which readers see
-    once all are written.  ``resume`` goes on with a stopped load of the same
+    ``report`` holds the rows of the period, or builds those of any part of
+    it, so that each commit computes only its own slices.  Rows are expected
+    inside [start, end], or with a NULL date when ``pending`` (those are taken
+    from the part that begins at ``start``, and land in one partition with
+    NULL slice bounds).  Slices are committed in ``commits`` groups to a new
+    snapshot, which readers see once all are written.  ``resume`` goes on with a stopped load of the same
     period and slice length: it keeps the slices that load committed and
     writes all others whole.  Where no load was stopped, it loads afresh.
     """
     check_slice_days(days)
-    spark = df.sparkSession
-    labelled = assign_date_batch(df, date_col, start, end, days)
-    if pending:
-        labelled = labelled.withColumn(
-            "batch_end", F.when(F.col(date_col).isNotNull(), F.col("batch_end")))
+    build = report if callable(report) else lambda low, high: report
+    spark = SparkSession.active()
     load = f"{start} {end} {days}"
     name = _unfinished(spark, target, load) if resume else None
     if name is None:
@@ -101,8 +102,14 @@ def load_by_slice(df: DataFrame, date_col: str, start: _dt.date, end: _dt.date,
     step = -(-((end - start).days // days + 1) // commits) * days
     for first in range(0, (end - start).days + 1, step):
         low = start + _dt.timedelta(days=first)
-        group = F.col("batch_start").between(date_lit(low), date_lit(min(end, low + _dt.timedelta(days=step - 1))))
+        high = min(end, low + _dt.timedelta(days=step - 1))
+        labelled = assign_date_batch(build(low, high), date_col, start, end, days)
+        if pending:
+            labelled = labelled.withColumn(
+                "batch_end", F.when(F.col(date_col).isNotNull(), F.col("batch_end")))
+        group = F.col("batch_start").between(date_lit(low), date_lit(high))
         if low == start:
+            undated = labelled.filter(F.col("batch_start").isNull())
             group = group | F.col("batch_start").isNull()
         kept = F.coalesce(F.col("batch_start").isin([date_lit(d) for d in done]), F.lit(False)) if done else F.lit(False)
         (targets.rebalanced(labelled.filter(group & ~kept), ["batch_start"]).write.mode("overwrite")
@@ -110,7 +117,7 @@ def load_by_slice(df: DataFrame, date_col: str, start: _dt.date, end: _dt.date,
         # The job committed, so every slice folder now in the snapshot is whole.
         _mark(spark, target, path, _slice_folders(spark, path))
     if not _slice_folders(spark, path):
-        labelled.filter(F.col("batch_start").isNull()).write.mode("overwrite").parquet(path)
+        undated.write.mode("overwrite").parquet(path)
     targets._write_text(spark, f"{target}/{targets.LIVE_FILE}", name)
     targets._write_text(spark, f"{target}/{LOADING_FILE}", "")
     return slice_counts(targets.read_target(spark, target))

@@ -1,12 +1,12 @@
 """Report targets as snapshot folders with an atomic pointer.
 
 A target folder holds one or more snapshots (``snap-*`` Parquet datasets)
-and a small ``_LIVE`` file naming the one readers see, with the partitions
-that were replaced since and the folders that hold their rows now.  An overwrite writes a
-new snapshot first and only then repoints ``_LIVE``; a failed job therefore
-leaves the previous rows in place, never a half-replaced target.  Earlier
-snapshots are kept for rollback and audit; pruning them is left to the
-operator's retention policy.
+and a small ``_LIVE`` file naming the one readers see and, in order, what
+changed since: folders of appended rows, and replaced partitions with the
+folders that hold their rows now.  Every load writes new files first and only
+then rewrites ``_LIVE``; a failed job therefore leaves the previous rows in
+place, never a half-changed target.  Earlier snapshots are kept for rollback
+and audit; pruning them is left to the operator's retention policy.
 
 All file-system calls go through Hadoop's ``FileSystem`` so the same code
 runs on local disk, HDFS or an object store.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,23 +91,39 @@ def _new_snapshot(target: str) -> tuple[str, str]:
     return name, f"{target}/{name}"
 
 
-def _replaced(spark: SparkSession, target: str) -> dict[tuple[str, str], str]:
-    """Folder of each partition (column, value) replaced since the live snapshot; empty for one without rows."""
-    lines = _read_lines(spark, f"{target}/{LIVE_FILE}")[1:]
-    return {(column, value): folder for column, value, folder in (line.split("\t") for line in lines)}
+def _changes(spark: SparkSession, target: str) -> list[tuple[str, str, str]]:
+    """Changes since the live snapshot, oldest first: (column, value, folder).
+
+    Appended rows have no column; a replaced partition that ended empty has no folder.
+    """
+    return [tuple(line.split("\t")) for line in _read_lines(spark, f"{target}/{LIVE_FILE}")[1:]]
+
+
+def _write_change(spark: SparkSession, target: str, df: DataFrame, column: str = "", value: str = "") -> None:
+    """Store ``df`` in a folder of its own, then name it in ``_LIVE``; no rows and no partition: no change."""
+    folder = f"part-{uuid.uuid4().hex}"
+    df.write.parquet(f"{target}/{folder}")
+    empty = spark.read.schema(df.schema).parquet(f"{target}/{folder}").isEmpty()
+    if empty and not column:
+        return
+    # A partition that is replaced again hides its earlier rows wherever they are.
+    kept = [c for c in _changes(spark, target) if not column or c[:2] != (column, value)]
+    lines = [live_snapshot(spark, target).rsplit("/", 1)[-1],
+             *("\t".join(c) for c in [*kept, (column, value, "" if empty else folder)])]
+    _write_text(spark, f"{target}/{LIVE_FILE}", "\n".join(lines))
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the live snapshot, with replaced partitions read from their own folders."""
+    """Rows of the live snapshot with all later changes applied."""
     live = live_snapshot(spark, target)
     if live is None:
         raise FileNotFoundError(f"no report target at {target}")
     rows = spark.read.parquet(live)
-    replaced = _replaced(spark, target)
-    for column, value in replaced:
-        rows = rows.filter(~F.col(column).cast("string").eqNullSafe(value))
-    for folder in filter(None, replaced.values()):
-        rows = rows.unionByName(spark.read.parquet(f"{target}/{folder}"))
+    for (column, value), changes in groupby(_changes(spark, target), key=lambda c: c[:2]):
+        if column:
+            rows = rows.filter(~F.col(column).cast("string").eqNullSafe(value))
+        if folders := [f"{target}/{folder}" for *_, folder in changes if folder]:
+            rows = rows.unionByName(spark.read.parquet(*folders))
     return rows
 
 
@@ -150,23 +167,22 @@ def load_overwrite(df: DataFrame, target: str, partition_by: Sequence[str] = (),
     return path
 
 
-def load_append(df: DataFrame, target: str) -> str:
+def load_append(df: DataFrame, target: str) -> None:
     """Add ``df``'s rows after the target's rows; create the target on the first append.
 
-    Existing files are never rewritten.  An empty ``df`` adds no rows, and a
+    Existing files are never rewritten, however the target is partitioned: the
+    new rows get a folder of their own.  An empty ``df`` adds no rows, and a
     new target created from it is still readable with ``df``'s columns.
     """
     spark = df.sparkSession
     live = live_snapshot(spark, target)
     if live is None:
-        return load_overwrite(df, target)
+        load_overwrite(df, target)
+        return
     existing = spark.read.parquet(live).schema
-    if [(f.name, f.dataType) for f in existing.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
+    if {f.name: f.dataType for f in existing.fields} != {f.name: f.dataType for f in df.schema.fields}:
         raise ValueError(f"append to {target}: {df.schema.simpleString()} differs from {existing.simpleString()}")
-    if _replaced(spark, target):
-        return load_overwrite(read_target(spark, target).unionByName(df), target)
-    df.write.mode("append").parquet(live)
-    return live
+    _write_change(spark, target, df)
 
 
 def clear_columns(spark: SparkSession, target: str, first: int = 1, last: int = 26) -> str:
@@ -201,33 +217,11 @@ def load_chunked(df: DataFrame, target: str, rows_per_chunk: int = 1000) -> Data
 def replace_partition(df: DataFrame, target: str, column: str, value: str) -> None:
     """Make ``df`` the rows of the partition ``column`` = ``value``; without rows, the partition ends empty.
 
-    The rows go to a folder of their own, and only then does ``_LIVE`` name it
-    in place of the old partition.  A stop before that leaves the old rows;
-    other partitions are neither read nor written.
+    A stop before the new rows are complete leaves the old ones; other
+    partitions are neither read nor written.
     """
     spark = df.sparkSession
     if live_snapshot(spark, target) is None:
         load_overwrite(df, target, partition_by=[column])
         return
-    folder = f"part-{uuid.uuid4().hex}"
-    df.filter(F.col(column).cast("string").eqNullSafe(value)).write.parquet(f"{target}/{folder}")
-    empty = spark.read.schema(df.schema).parquet(f"{target}/{folder}").isEmpty()
-    entries = _replaced(spark, target) | {(column, value): "" if empty else folder}
-    lines = [live_snapshot(spark, target).rsplit("/", 1)[-1], *("\t".join([*k, v]) for k, v in entries.items())]
-    _write_text(spark, f"{target}/{LIVE_FILE}", "\n".join(lines))
-
-
-def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> str:
-    """Replace only the partitions present in ``df`` inside the live snapshot.
-
-    Uses Spark's dynamic partition overwrite: new files are staged and each
-    touched partition is swapped at job commit, so other partitions keep
-    their files and a failed job leaves the old partition in place.
-    """
-    spark = df.sparkSession
-    live = live_snapshot(spark, target)
-    if live is None:
-        return load_overwrite(df, target, partition_by=partition_by)
-    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(live))
-    return live
+    _write_change(spark, target, df.filter(F.col(column).cast("string").eqNullSafe(value)), column, value)

@@ -108,7 +108,6 @@ def service_lines_stream(t: Tables, source: str, target: str, checkpoint: str,
         touched = (lines.filter((F.col("batch_id") == batch_id) & F.col("visit_id").isNotNull())
                    .select("visit_id").distinct())
         cut = ledger.tables_of_visits(t.replace(services=lines.drop("batch_id")), touched)
-        cut = cut.replace(receptions=join_semi(t.receptions, touched, "visit_id"))
         write_batch(ledger.service_revenue_lines(cut), rows, batch_id)
         write_batch(touched, visits, batch_id)
 
