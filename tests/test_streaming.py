@@ -1,7 +1,9 @@
 import os
+import re
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardtally.plans import ledger
@@ -64,3 +66,36 @@ def test_service_lines_stream_matches_batch(spark, tables):
     _feed(spark, parts[1:], source)
     out = jobs.service_lines_stream(tables, source, sink, ckpt, files_per_trigger=1)
     assert _rows(out) == _rows(ledger.service_revenue_lines(tables))
+
+
+def test_merged_batches_change_no_result(spark, tables, monkeypatch):
+    """Lines fed in five batches, with a merge before every second one and one merge that fails."""
+    monkeypatch.setattr(jobs, "MERGE_AFTER", 2)
+    work = tempfile.mkdtemp(prefix="stream-")
+    parts = _split(tables.services, f"{work}/parts", 5, order=F.xxhash64("line_id"))
+    source, sink, ckpt = f"{work}/source", f"{work}/sink", f"{work}/ckpt"
+    _feed(spark, parts[:3], source)
+    jobs.service_lines_stream(tables, source, sink, ckpt, files_per_trigger=1)
+    _feed(spark, parts[3:], source)
+    write_text = jobs.write_text
+
+    def stop(spark, path, text):
+        if "/rows.merged" in path:
+            raise OSError("stopped while merging")
+        write_text(spark, path, text)
+
+    monkeypatch.setattr(jobs, "write_text", stop)
+    with pytest.raises(Exception, match="stopped while merging"):
+        jobs.service_lines_stream(tables, source, sink, ckpt, files_per_trigger=1)
+    monkeypatch.setattr(jobs, "write_text", write_text)
+    out = jobs.service_lines_stream(tables, source, sink, ckpt, files_per_trigger=1)
+    assert jobs._merged(spark, f"{sink}/rows")[1] >= 3
+    assert _rows(out) == _rows(ledger.service_revenue_lines(tables))
+
+    one = tables.services.filter("visit_id IS NOT NULL").select("visit_id").limit(1)
+    visit = spark.createDataFrame(one.collect(), one.schema)
+    lines = jobs.lines_of_visits(spark, f"{sink}/arrived", visit)
+    assert _rows(lines) == _rows(tables.services.join(visit, "visit_id", "left_semi").select(*lines.columns))
+    buckets = {re.search(rf"{jobs.BUCKET}=(\d+)", f)[1] for f in lines.inputFiles()}
+    read = lines._jdf.queryExecution().executedPlan().toString()
+    assert len(buckets) > 50 and re.search(rf"PartitionFilters: \[[^\]]*{jobs.BUCKET}#\d+ = ", read)

@@ -11,6 +11,7 @@ not depend on how it is sliced.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,9 +59,15 @@ def _is_open(period: tuple[_dt.date, _dt.date] | None) -> bool:
 
 def admitted_visits(t: Tables, period: tuple[_dt.date, _dt.date]) -> DataFrame:
     """Ids of the visits admitted in the period, broadcast if they are few enough."""
+    return know_admitted_visits(
+        t, period, lambda: t.visits.filter(day("admitted_at").between(*map(date_lit, period))).select("visit_id"))
+
+
+def know_admitted_visits(t: Tables, period: tuple[_dt.date, _dt.date], ids: Callable[[], DataFrame]) -> DataFrame:
+    """Use ``ids`` as the visits admitted in the period, unless they are known already."""
     def build() -> DataFrame:
-        ids = t.visits.filter(day("admitted_at").between(date_lit(period[0]), date_lit(period[1]))).select("visit_id")
-        return bounded_broadcast(ids, ids.count())
+        found = ids()
+        return bounded_broadcast(found, found.count())
     return t.memo(f"admitted {period[0]} {period[1]}", build)
 
 

@@ -48,7 +48,7 @@ def _marked(spark: SparkSession, target: str, live: str) -> list[_dt.date]:
 def _mark(spark: SparkSession, target: str, live: str, slices: list[_dt.date]) -> None:
     base = _marker_dir(target, live)
     for s in slices:
-        targets._write_text(spark, f"{base}/{s.isoformat()}.done", s.isoformat())
+        targets.write_text(spark, f"{base}/{s.isoformat()}.done", s.isoformat())
 
 
 def _slice_folders(spark: SparkSession, live: str) -> list[_dt.date]:
@@ -71,7 +71,7 @@ def slice_counts(df: DataFrame) -> DataFrame:
 
 def _unfinished(spark: SparkSession, target: str, load: str) -> str | None:
     """Snapshot of a load of the same period and slices that has begun but not ended."""
-    lines = targets._read_lines(spark, f"{target}/{LOADING_FILE}")
+    lines = targets.read_lines(spark, f"{target}/{LOADING_FILE}")
     return lines[0] if lines[1:] == [load] else None
 
 
@@ -96,7 +96,7 @@ def load_by_slice(report: DataFrame | Callable[[_dt.date, _dt.date], DataFrame],
     name = _unfinished(spark, target, load) if resume else None
     if name is None:
         name, _ = targets._new_snapshot(target)
-        targets._write_text(spark, f"{target}/{LOADING_FILE}", f"{name}\n{load}")
+        targets.write_text(spark, f"{target}/{LOADING_FILE}", f"{name}\n{load}")
     path = f"{target}/{name}"
     done = _marked(spark, target, path)
     step = -(-((end - start).days // days + 1) // commits) * days
@@ -118,6 +118,6 @@ def load_by_slice(report: DataFrame | Callable[[_dt.date, _dt.date], DataFrame],
         _mark(spark, target, path, _slice_folders(spark, path))
     if not _slice_folders(spark, path):
         undated.write.mode("overwrite").parquet(path)
-    targets._write_text(spark, f"{target}/{targets.LIVE_FILE}", name)
-    targets._write_text(spark, f"{target}/{LOADING_FILE}", "")
+    targets.write_text(spark, f"{target}/{targets.LIVE_FILE}", name)
+    targets.write_text(spark, f"{target}/{LOADING_FILE}", "")
     return slice_counts(targets.read_target(spark, target))

@@ -18,6 +18,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _read_lines(spark: SparkSession, path: str) -> list[str]:
+def read_lines(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -59,7 +60,7 @@ def _read_lines(spark: SparkSession, path: str) -> list[str]:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file: a temporary sibling first, then a rename over the target."""
     fs, p = _fs(spark, path)
     tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
@@ -91,26 +92,37 @@ def _new_snapshot(target: str) -> tuple[str, str]:
     return name, f"{target}/{name}"
 
 
-def _changes(spark: SparkSession, target: str) -> list[tuple[str, str, str]]:
-    """Changes since the live snapshot, oldest first: (column, value, folder).
+class Change(NamedTuple):
+    """A load after the live snapshot; its rows lie in ``folder``, if it has any.
 
-    Appended rows have no column; a replaced partition that ended empty has no folder.
+    It hides earlier rows whose ``column`` has the text ``value`` (a replaced
+    partition), or that share the values of ``keys`` with one of its own rows.
     """
-    return [tuple(line.split("\t")) for line in _read_lines(spark, f"{target}/{LIVE_FILE}")[1:]]
+    folder: str
+    column: str = ""
+    value: str = ""
+    keys: str = ""
 
 
-def _write_change(spark: SparkSession, target: str, df: DataFrame, column: str = "", value: str = "") -> None:
-    """Store ``df`` in a folder of its own, then name it in ``_LIVE``; no rows and no partition: no change."""
+def _changes(spark: SparkSession, target: str) -> list[Change]:
+    """Changes since the live snapshot, oldest first."""
+    return [Change(*line.split("\t")) for line in read_lines(spark, f"{target}/{LIVE_FILE}")[1:]]
+
+
+def _write_change(df: DataFrame, target: str, column: str = "", value: str = "", keys: Sequence[str] = ()) -> None:
+    """Store ``df`` in a folder of its own, then name it in ``_LIVE``; without rows or a partition nothing changes."""
+    spark = df.sparkSession
     folder = f"part-{uuid.uuid4().hex}"
     df.write.parquet(f"{target}/{folder}")
-    empty = spark.read.schema(df.schema).parquet(f"{target}/{folder}").isEmpty()
-    if empty and not column:
-        return
+    if spark.read.schema(df.schema).parquet(f"{target}/{folder}").isEmpty():
+        if not column:
+            return
+        folder = ""
     # A partition that is replaced again hides its earlier rows wherever they are.
-    kept = [c for c in _changes(spark, target) if not column or c[:2] != (column, value)]
+    kept = [c for c in _changes(spark, target) if not column or (c.column, c.value) != (column, value)]
     lines = [live_snapshot(spark, target).rsplit("/", 1)[-1],
-             *("\t".join(c) for c in [*kept, (column, value, "" if empty else folder)])]
-    _write_text(spark, f"{target}/{LIVE_FILE}", "\n".join(lines))
+             *("\t".join(c) for c in [*kept, Change(folder, column, value, ",".join(keys))])]
+    write_text(spark, f"{target}/{LIVE_FILE}", "\n".join(lines))
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -119,11 +131,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     if live is None:
         raise FileNotFoundError(f"no report target at {target}")
     rows = spark.read.parquet(live)
-    for (column, value), changes in groupby(_changes(spark, target), key=lambda c: c[:2]):
-        if column:
-            rows = rows.filter(~F.col(column).cast("string").eqNullSafe(value))
-        if folders := [f"{target}/{folder}" for *_, folder in changes if folder]:
-            rows = rows.unionByName(spark.read.parquet(*folders))
+    # Appends that follow each other are read in one scan.
+    for hides, changes in groupby(_changes(spark, target), key=lambda c: (c.column or c.keys) and c):
+        folders = [f"{target}/{c.folder}" for c in changes if c.folder]
+        new = spark.read.parquet(*folders) if folders else None
+        if hides and hides.column:
+            rows = rows.filter(~F.col(hides.column).cast("string").eqNullSafe(hides.value))
+        elif hides:
+            keys = hides.keys.split(",")
+            rows = rows.join(new.select(*keys).distinct(), keys, "left_anti")
+        rows = rows.unionByName(new) if new is not None else rows
     return rows
 
 
@@ -163,7 +180,7 @@ def load_overwrite(df: DataFrame, target: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _write_text(spark, f"{target}/{LIVE_FILE}", name)
+    write_text(spark, f"{target}/{LIVE_FILE}", name)
     return path
 
 
@@ -182,7 +199,7 @@ def load_append(df: DataFrame, target: str) -> None:
     existing = spark.read.parquet(live).schema
     if {f.name: f.dataType for f in existing.fields} != {f.name: f.dataType for f in df.schema.fields}:
         raise ValueError(f"append to {target}: {df.schema.simpleString()} differs from {existing.simpleString()}")
-    _write_change(spark, target, df)
+    _write_change(df, target)
 
 
 def clear_columns(spark: SparkSession, target: str, first: int = 1, last: int = 26) -> str:
@@ -224,4 +241,22 @@ def replace_partition(df: DataFrame, target: str, column: str, value: str) -> No
     if live_snapshot(spark, target) is None:
         load_overwrite(df, target, partition_by=[column])
         return
-    _write_change(spark, target, df.filter(F.col(column).cast("string").eqNullSafe(value)), column, value)
+    _write_change(df.filter(F.col(column).cast("string").eqNullSafe(value)), target, column, value)
+
+
+def load_upsert(df: DataFrame, target: str, keys: Sequence[str]) -> None:
+    """Put ``df``'s rows in the place of the target's rows with the same ``keys``, and add those with new ones.
+
+    Other rows stay in their files.  Keys must not be NULL.  The same load
+    twice leaves the same rows.
+    """
+    if live_snapshot(df.sparkSession, target) is None:
+        load_overwrite(df, target)
+    else:
+        _write_change(df, target, keys=keys)
+
+
+def merge_changes(spark: SparkSession, target: str) -> None:
+    """Write the target's present rows as one snapshot, so that readers need no longer apply its changes."""
+    if _changes(spark, target):
+        load_overwrite(read_target(spark, target), target)

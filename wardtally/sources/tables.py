@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..schemas import DIMENSION_TABLES, TABLES
+from ..schemas import CHANGE_LOGS, DIMENSION_TABLES, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -63,7 +63,7 @@ def scan_table(spark: SparkSession, location: str, name: str,
     stored schema is checked once per process and set of files; later reads
     of the same files use the declared schema directly, without inference.
     """
-    declared = schema or TABLES[name]
+    declared = schema or (TABLES | CHANGE_LOGS)[name]
     path = table_path(location, name)
     fingerprint = _fingerprint(spark, path)
     if fingerprint is not None and (path, *fingerprint) in _CHECKED:
