@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import ColumnOrName, col, date_lit, day
@@ -59,17 +59,31 @@ def join_same_day(left: DataFrame, right_counts: DataFrame, key: str, left_ts: C
                   .drop("_repeat", count_name, day_name))
 
 
+def _stretch(d: Column) -> Column:
+    """Number of the 31-day stretch that a day lies in."""
+    return F.floor(F.unix_date(d) / 31)
+
+
 def join_valid_interval(fact: DataFrame, dim: DataFrame, keys: Sequence[tuple[str, str]],
                         at: ColumnOrName, start: str, end: str,
                         open_end: _dt.date | None = None,
-                        dim_columns: Sequence[str] = ()) -> DataFrame:
+                        dim_columns: Sequence[str] = (), last_day: _dt.date | None = None) -> DataFrame:
     """Left join rows of ``dim`` valid on day ``at``: start <= at <= end, ends included.
 
     A NULL ``end`` means open, up to ``open_end`` if one is given.  Every
     matching ``dim`` row gives a copy of the fact row; none gives one row with
     NULL ``dim_columns``.  Keys compare exactly; NULL keys never match.
+
+    Name the ``last_day`` that occurs in ``at`` where ``dim`` is too large to
+    broadcast: both sides then also meet by stretch of time, so a key that
+    holds a large part of all rows is spread over many tasks.
     """
     pairs = [(fk, dk) for fk, dk in keys]
+    if last_day is not None:
+        fact = fact.withColumn("_stretch", _stretch(col(at)))
+        to = F.least(F.coalesce(F.col(end), date_lit(open_end or last_day)), date_lit(last_day))
+        dim = dim.filter(F.col(start) <= to).withColumn("_stretch", F.explode(F.sequence(_stretch(F.col(start)), _stretch(to))))
+        pairs.append(("_stretch", "_stretch"))
     renamed = dim.select(*[F.col(dk).alias(f"_k{i}") for i, (_, dk) in enumerate(pairs)],
                          F.col(start).alias("_valid_from"), F.col(end).alias("_valid_to"),
                          *[F.col(c) for c in dim_columns])
@@ -84,7 +98,7 @@ def join_valid_interval(fact: DataFrame, dim: DataFrame, keys: Sequence[tuple[st
     within = (at_col >= F.col("_valid_from")) & (valid_to.isNull() | (at_col <= valid_to))
     cond = cond & within
     joined = fact.join(renamed, on=cond, how="left")
-    return joined.drop(*[f"_k{i}" for i in range(len(pairs))], "_valid_from", "_valid_to")
+    return joined.drop(*[f"_k{i}" for i in range(len(pairs))], "_valid_from", "_valid_to", "_stretch")
 
 
 def join_semi(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as _dt
+import math
+from decimal import Decimal
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.expressions import date_lit, day, first_of_month
+from ..operators.joins import join_semi
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 from . import approval, ledger, medicines
 
@@ -36,6 +41,43 @@ def monthly_revenue_by_salesperson(t: Tables, start: _dt.date, end: _dt.date) ->
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("visit_id").alias("visits"), _sum("revenue")))
 
 
+def commission_statement(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Ledger revenue, and the part already paid, per month, salesperson and referrer group, with subtotals.
+
+    All levels come from one pass over the ledger.  ``level`` tells a subtotal
+    from a real NULL, such as revenue that no salesperson is credited with.
+    """
+    rows = ledger.revenue_ledger(t, start, end).withColumns({
+        "month": first_of_month("admission_date"),
+        "paid_revenue": F.when(F.col("paid_state") == L.PAID, F.col("revenue"))})
+    keys = ["month", "salesperson", "referrer_group"]
+    levels = {0: "group", 1: "salesperson", 3: "month", 7: "total"}  # by the keys that a level leaves out, as bits
+    level = F.create_map(*[F.lit(v) for pair in levels.items() for v in pair])[F.grouping_id().cast("int")]
+    money = [F.coalesce(_exact(c), F.lit(0)).cast("double").alias(c) for c in ("revenue", "paid_revenue")]
+    return (rows.groupingSets([keys, keys[:2], keys[:1], []], *keys)
+            .agg(level.alias("level"), F.count(F.lit(1)).alias("lines"), F.countDistinct("visit_id").alias("visits"), *money)
+            .filter(F.col("lines") > 0).select("level", *keys, "lines", "visits", "revenue", "paid_revenue"))
+
+
+def medicines_dispensed_together(t: Tables, min_support: float = 0.005, min_confidence: float = 0.2) -> DataFrame:
+    """Rules "who gets these items gets that one too", from the baskets of cashiered bills.
+
+    A set of items counts if at least ``min_support`` of all baskets hold it.
+    """
+    bills = medicines.cashiered_medicine_bills(t.medicine_bills).select("bill_id")
+    baskets = (join_semi(t.medicines.filter(F.col("quantity") > 0), bills, "bill_id")
+               .groupBy("bill_id").agg(F.collect_set("item_id").alias("items")).select("items"))
+    checkpoint_dir(t.spark)
+    baskets = baskets.checkpoint()
+    n = baskets.count()
+    # Half a basket below the exact bound, so that rounding cannot lose a set that just reaches it.
+    least = max(1, math.ceil(Decimal(str(min_support)) * n))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(n, 1)), minConfidence=min_confidence).fit(baskets)
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("items"), F.col("consequent")[0].alias("further_item"),
+        F.round(F.col("support") * n).cast("long").alias("bills"), "confidence", "lift")
+
+
 def monthly_revenue_by_specialty(t: Tables, start: _dt.date, end: _dt.date) -> DataFrame:
     return (ledger.revenue_ledger(t, start, end)
             .groupBy(first_of_month("admission_date").alias("month"), "specialty", "category")

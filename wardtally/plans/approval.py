@@ -198,7 +198,7 @@ def payment_approval_summary(t: Tables, start: _dt.date, end: _dt.date,
     lines = join_valid_interval(
         lines, ledger.owners(t), [("referrer_code", "referrer_code"), ("referrer_group", "group_name")],
         at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=open_end,
-        dim_columns=("salesperson",))
+        dim_columns=("salesperson",), last_day=ledger.last_day_of_long_list(t))
     return agg_revenue(lines, list(SUMMARY_KEYS)).select(*SUMMARY_COLUMNS)
 
 
@@ -216,6 +216,6 @@ def sales_attribution(t: Tables, open_end: _dt.date | None = None) -> DataFrame:
     out = join_valid_interval(
         v, ledger.owners(t), [("referrer_code", "referrer_code"), ("group_name", "group_name")],
         at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=open_end,
-        dim_columns=("salesperson",))
+        dim_columns=("salesperson",), last_day=ledger.last_day_of_long_list(t))
     return out.select("visit_id", "referrer_code", "salesperson")
 

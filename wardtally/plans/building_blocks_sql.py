@@ -390,6 +390,23 @@ SELECT date_trunc('month', admission_date)::DATE AS month, salesperson, count(*)
 FROM ledger GROUP BY ALL
 """
 
+COMMISSION_STATEMENT_SQL = f"""
+WITH {LEDGER_CTES_SQL},
+m AS MATERIALIZED (SELECT date_trunc('month', admission_date)::DATE AS month, salesperson, referrer_group, visit_id,
+                          coalesce(revenue, 0) AS revenue,
+                          CASE WHEN paid_state = 'Đã nộp' THEN coalesce(revenue, 0) ELSE 0 END AS paid
+                   FROM ledger)
+SELECT 'group' AS level, month, salesperson, referrer_group, count(*) AS lines, count(DISTINCT visit_id) AS visits,
+       sum(revenue) AS revenue, sum(paid) AS paid_revenue FROM m GROUP BY month, salesperson, referrer_group
+UNION ALL
+SELECT 'salesperson', month, salesperson, NULL, count(*), count(DISTINCT visit_id), sum(revenue), sum(paid)
+FROM m GROUP BY month, salesperson
+UNION ALL
+SELECT 'month', month, NULL, NULL, count(*), count(DISTINCT visit_id), sum(revenue), sum(paid) FROM m GROUP BY month
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, count(*), count(DISTINCT visit_id), sum(revenue), sum(paid) FROM m HAVING count(*) > 0
+"""
+
 MONTHLY_REVENUE_BY_SPECIALTY_SQL = f"""
 WITH {LEDGER_CTES_SQL}
 SELECT date_trunc('month', admission_date)::DATE AS month, specialty, category, count(*) AS lines,

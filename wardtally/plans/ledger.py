@@ -20,6 +20,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from ..functions import labels as L
 from ..functions.expressions import date_lit, day, decode
+from ..operators import joins
 from ..operators.joins import bounded_broadcast, join_semi, join_valid_interval, left_join_skip_nulls
 from ..operators.projections import project_conform
 from ..sources.tables import Tables
@@ -276,7 +277,15 @@ def with_salesperson(t: Tables, lines: DataFrame, open_end: _dt.date | None = No
     return join_valid_interval(
         lines, owners(t), [("referrer_code", "referrer_code"), (group_col, "group_name")],
         at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=open_end,
-        dim_columns=("salesperson",))
+        dim_columns=("salesperson",), last_day=last_day_of_long_list(t))
+
+
+def last_day_of_long_list(t: Tables) -> _dt.date | None:
+    """The last admission or bill day where the ownership list is too long to be broadcast, else None."""
+    if t.dimension_rows["referrer_owners"] <= joins.BROADCAST_ROW_LIMIT:
+        return None
+    days = t.visits.agg(F.max(day("admitted_at"))).union(t.medicine_bills.agg(F.max(day("billed_at"))))
+    return max((r[0] for r in days.collect() if r[0]), default=_dt.date.min)
 
 
 def ledger_lines(t: Tables, treating_doctor: bool = False,
@@ -312,7 +321,7 @@ def revenue_ledger(t: Tables, start: _dt.date, end: _dt.date, treating_doctor: b
         lines, owners(t).withColumn("_owner_from", F.col("valid_from")),
         [("referrer_code", "referrer_code"), ("referrer_group", "group_name")],
         at=F.col("admission_date"), start="valid_from", end="valid_to", open_end=end,
-        dim_columns=("salesperson", "_owner_from"))
+        dim_columns=("salesperson", "_owner_from"), last_day=last_day_of_long_list(t))
     return conform(_one_owner(owned), LEDGER_COLUMNS)
 
 

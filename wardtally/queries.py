@@ -19,7 +19,7 @@ from .functions.expressions import day
 from .functions.export import dates_to_text as _dates_to_text
 from .functions.periods import assign_date_batch, check_slice_days, filter_period, report_period_bounds
 from .plans import (analytics, approval, approximate, audits, codes, followup, jobs, ledger, medicines,
-                    patients, reconciliation, services, treatments, visits)
+                    history, patients, persons, reconciliation, services, treatments, visits)
 from .session import configure, work_path
 from .sinks import targets
 from .sources import load_tables as _load_tables
@@ -378,6 +378,27 @@ def ledger_reload_previous_month(spark: SparkSession, location: str, today: _dt.
                                              _target(spark, "ledger_reload_previous_month", target))
 
 
+def _last_month(spark: SparkSession, location: str, month: _dt.date | None) -> tuple[_dt.date, _dt.date]:
+    """First and last day of ``month``, or of the last month that lies wholly in the tables."""
+    after = month.replace(day=28) + _dt.timedelta(days=4) if month else latest_admission_day(spark, location) + _dt.timedelta(days=1)
+    return report_period_bounds("previous_month", after)
+
+
+def ledger_line_history(spark: SparkSession, location: str, month: _dt.date | None = None,
+                        last_load: _dt.date | None = None) -> DataFrame:
+    """The month's ledger as loaded on each day, by default up to two weeks after its end."""
+    start, end = _last_month(spark, location, month)
+    return history.ledger_line_history(load_tables(spark, location), start, last_load or end + _dt.timedelta(days=14))
+
+
+def ledger_month_changes(spark: SparkSession, location: str, month: _dt.date | None = None,
+                         first_load: _dt.date | None = None, last_load: _dt.date | None = None) -> DataFrame:
+    """What changed in the month's ledger, by default in the two weeks after its end."""
+    start, end = _last_month(spark, location, month)
+    return history.ledger_month_changes(load_tables(spark, location), start, first_load or end,
+                                        last_load or end + _dt.timedelta(days=14))
+
+
 def sql_report_load(spark: SparkSession, location: str, sql: str = VALID_RECEIPTS_SQL,
                     today: _dt.date | None = None, target: str | None = None) -> DataFrame:
     """Start a report text's target afresh with last month, then add this month so far; returns the target's rows."""
@@ -448,6 +469,21 @@ def monthly_revenue_by_salesperson(spark: SparkSession, location: str, start: _d
     return analytics.monthly_revenue_by_salesperson(load_tables(spark, location), start, end)
 
 
+def commission_statement(spark: SparkSession, location: str, start: _dt.date = ALL_TIME[0],
+                         end: _dt.date = ALL_TIME[1]) -> DataFrame:
+    return analytics.commission_statement(load_tables(spark, location), start, end)
+
+
+def medicines_dispensed_together(spark: SparkSession, location: str, min_support: float = 0.005,
+                                 min_confidence: float = 0.2) -> DataFrame:
+    return analytics.medicines_dispensed_together(load_tables(spark, location), min_support, min_confidence)
+
+
+def followup_calls_by_person(spark: SparkSession, location: str, start: _dt.date = ALL_TIME[0],
+                             end: _dt.date = ALL_TIME[1]) -> DataFrame:
+    return persons.followup_calls_by_person(load_tables(spark, location), start, end)
+
+
 def monthly_revenue_by_specialty(spark: SparkSession, location: str, start: _dt.date = ALL_TIME[0],
                                  end: _dt.date = ALL_TIME[1]) -> DataFrame:
     return analytics.monthly_revenue_by_specialty(load_tables(spark, location), start, end)
