@@ -1,6 +1,7 @@
 """Language, toxicity, URL and licence decisions on small rows; held-out accuracy on the corpus."""
 
 import os
+import re
 
 from wardtally.llm import decontaminate, language, licences, queries, toxicity, urls
 
@@ -34,15 +35,30 @@ def test_toxic_words_with_letters_put_in_between(spark, documents, prose):
     rows = [(i, prose(i, 40) + (" what a blorgon you are" if i % 4 == 0 else "")) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
     machine = toxicity.learn_toxic_words(documents(rows), labels)
-    test = documents([(1, "such a blorgon"), (2, "such a b.l.o.r.g.o.n"), (4, prose(999, 50)), (5, None), (6, "")])
-    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(test, machine).collect()}
-    assert got == {1: 1, 2: 1, 4: 0, 5: 0, 6: 0}
+    test = documents([(1, "such a blorgon"), (2, "such a b.l.o.r.g.o.n"), (3, "such a blorxgon"), (4, prose(999, 50)), (5, None), (6, ""),
+                      (7, "such a blor gon!"), (8, "such a blo*rgon")] * 2)
+    got = sorted((r.doc_id, r.predicted) for r in toxicity.score_toxicity(test, machine).collect())
+    assert got == sorted([(1, 1), (2, 1), (3, 1), (4, 0), (5, 0), (6, 0), (7, 1), (8, 1)] * 2)
+    assert toxicity.score_toxicity(documents([]), machine).count() == 0
+    assert toxicity.learn_toxic_words(documents([]), labels).score(["blorgon"]).tolist() == [0.0]
     assert (machine.margins(["blorgon", "blorxgon", "blworgon"]) > 0).all()
     assert (machine.margins(["such", "torork8", "ventures"]) < 0).all()
     none = toxicity.learn_toxic_words(documents(rows), labels.where("toxic = 0"))
     assert {r.score for r in toxicity.score_toxicity(test, none).collect()} == {0.0}
 
 
+def test_held_out_insults_in_disguise(spark):
+    """Of the held-out toxic documents, four in five are found with a letter or a blank in every insult."""
+    location = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{location}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = language.fold("doc_id", 5) == 0
+    machine = toxicity.learn_toxic_words(docs, labels.where(~held_out))
+    texts = [r.text for r in docs.join(labels.where(held_out & (labels["toxic"] == 1)), "doc_id").collect()]
+    halved = [re.sub(r"\w+", lambda m: m[0][:3] + " " + m[0][3:] if m[0].lower() in machine.typical else m[0], t) for t in texts]
+    for disguised in (list(map(machine.disguised, texts)), halved):
+        assert (machine.score(disguised) >= 0.5).mean() >= 0.8
+
+
 def test_url_rules(spark):
     rows = [(1, "https://A.Example.ORG/es/1?x=/en/1"), (2, "http://example.org/en/12"), (3, "http://notexample.org/es/"),
             (4, "x.com/fr/1"), (5, None), (6, "https://b.com/fr/#a"), (7, "https://com/de/"), (8, "https://b.org"), (9, "https://net/a?b")]

@@ -22,13 +22,19 @@ DECAY = 0.7
 PIECE = 20
 REMEMBERED = 200_000
 _NO_LETTER = regex.compile(r"[^\p{L}\p{N}]+")
+_WORD = regex.compile(r"[\p{L}\p{N}]+")
 _SPACED = regex.compile(r"(?<!\S)[\p{L}\p{N}](?:[ ._*-][\p{L}\p{N}]){3,}(?!\S)")
 
 
-def words(text: str | None) -> set[str]:
-    """Distinct lower-case words without their punctuation; letters spelt out one by one form a word too."""
+def words(text: str | None, beginnings: frozenset[str] = frozenset()) -> set[str]:
+    """Distinct lower-case words without their punctuation; letters spelt out one by one form a word too.
+
+    A word out of ``beginnings`` is also read together with the one behind it.
+    """
     text = (text or "").lower()
-    found = {_NO_LETTER.sub("", w) for w in {*text.split(), *_SPACED.findall(text)}}
+    spoken = text.split()
+    parted = [a + b for a, b in zip(spoken, spoken[1:]) if a in beginnings] if beginnings else []
+    found = {_NO_LETTER.sub("", w) for w in {*spoken, *parted, *_SPACED.findall(text)}}
     long = [w for w in found if len(w) > PIECE]
     found.difference_update(long)
     for word in long:
@@ -104,19 +110,38 @@ class Subsequences:
 
 @dataclass
 class ToxicWords:
-    """A linear machine on words, and how a document's worst words add up."""
+    """A linear machine on words, and how a document's worst words add up.
+
+    ``typical`` are the words that it learnt as toxic, ``beginnings`` what a
+    blank in one of them leaves in front.
+    """
 
     subsequences: Subsequences | None = None
     bias: float = 0.0
     document: np.ndarray = field(default_factory=lambda: np.zeros(5))
     known: dict[str, float] = field(default_factory=dict)
+    typical: frozenset[str] = frozenset()
+    beginnings: frozenset[str] = frozenset()
+
+    def disguised(self, text: str | None) -> str:
+        """The text with a letter put into each typical word, the same for the same text."""
+        rng = np.random.default_rng(xxhash.xxh32_intdigest(text or ""))
+
+        def spread(match) -> str:
+            word = match[0]
+            if word.lower() not in self.typical:
+                return word
+            at = int(rng.integers(1, len(word)))
+            return word[:at] + chr(97 + int(rng.integers(26))) + word[at:]
+
+        return _WORD.sub(spread, text or "")
 
     def margins(self, texts: list[str]) -> np.ndarray:
         return self.subsequences.kernel(texts)[:, 0] + self.bias
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Of each text: the toxic words' margins, the same by length, the largest one, how many words are toxic, and 1."""
-        found = [words(t) for t in texts]
+        found = [words(t, self.beginnings) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         if new := list(set().union(*found).difference(self.known)):
@@ -164,12 +189,16 @@ def fit_words(toxic: list[str], harmless: list[str], weight: np.ndarray, landmar
 
 
 def fit_documents(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Logistic regression of the labels on the documents' evidence."""
+    """Logistic regression of the labels on the documents' evidence.
+
+    Harmless documents count half as much again, as toxic ones come with a disguised copy.
+    """
     w = np.zeros(evidence.shape[1])
+    cost = np.where(label > 0, 1.0, 1.5)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(evidence @ w, -30, 30)))
-        slope = evidence.T @ (label - p) - 0.01 * w
-        curve = evidence.T @ (evidence * (p * (1 - p))[:, None]) + np.eye(len(w)) * 0.01
+        slope = evidence.T @ (cost * (label - p)) - 0.01 * w
+        curve = evidence.T @ (evidence * (cost * p * (1 - p))[:, None]) + np.eye(len(w)) * 0.01
         w = w + np.linalg.solve(curve, slope)
     return w
 
@@ -225,10 +254,17 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     examples = frequent.union(others).distinct().toPandas().sort_values(["good", "word"], ascending=[False, True])
     machine = fit_words(toxic, examples["word"].tolist(), np.sqrt(examples["good"].to_numpy(float)), landmarks)
 
+    machine.typical = frozenset(toxic)
+    machine.beginnings = frozenset(w[:i] for w in toxic for i in range(1, len(w)))
+
     def weigh(batches):
+        # Toxic documents also teach with a letter put into their insults.
         for batch in batches:
-            values = machine.evidence(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.tolist())], ["label", "evidence"])
+            rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            rows += [(1, machine.disguised(text)) for label, text in rows if label]
+            values = machine.evidence([text for _, text in rows])
+            yield pa.RecordBatch.from_arrays([pa.array([label for label, _ in rows], pa.int32()), pa.array(values.tolist())],
+                                             ["label", "evidence"])
 
     judged = picked.mapInArrow(weigh, "label int, evidence array<double>").toPandas()
     machine.document = fit_documents(np.stack(judged["evidence"].tolist()), judged["label"].to_numpy(float))
@@ -238,7 +274,8 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 def score_toxicity(docs: DataFrame, machine: ToxicWords, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Toxicity of every whole document: ``id_col``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    Null and empty texts score 0; repeated rows are returned again.
+    Null and empty texts score as texts without any toxic word, near 0;
+    repeated rows are returned again.
     """
     def score(batches):
         for batch in batches:
