@@ -80,6 +80,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         5: ("GPL-3.0", "header"), 6: (None, None), 7: (None, None)}
 
 
+def test_directories_pass_on_only_what_most_files_name(spark):
+    rows = [(i, f"few/{i}", "Released under the MIT License." if i == 0 else "text") for i in range(10)]
+    rows += [(20 + i, f"most/{i}", "Released under the MIT License." if i < 6 else None) for i in range(10)] + [(40, "most/deep/er", "x")] * 2
+    table = spark.createDataFrame([(*r, "a", 1) for r in rows], "page_id long, path string, html string, licence string, id int")
+    found = sorted(tuple(r)[:3] for r in licences.scan_licences(table).na.fill("-").collect())
+    assert found == sorted([(i, "MIT", "header") if i == 0 else (i, "-", "-") for i in range(10)]
+                           + [(20 + i, "MIT", "header" if i < 6 else "directory") for i in range(10)] + [(40, "MIT", "directory")] * 2)
+    assert licences.scan_licences(table.limit(0)).count() == 0
+
+
 def test_licences_in_long_lines_and_by_their_text(spark):
     mit = ("Copyright (c) 2020 Someone. Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
            "and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without "

@@ -26,6 +26,15 @@ def test_encoding_equals_the_library(documents, library):
     assert bpe.encode_documents(documents([])).count() == 0
 
 
+def test_very_long_words_equal_the_library(documents, library):
+    """Words too long to share their length with others, made up from few and from many letters."""
+    import random
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(letters, k=n)) for letters, n in (("ab", 1025), ("theiransoz", 40_000), ("a", 5000), ("éß漢x", 3000))]
+    got = {r.doc_id: r.ids for r in bpe.encode_documents(documents(enumerate(texts))).collect()}
+    assert got == {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_counts_and_prefixes_equal_the_library(documents, library):
     got = {r.doc_id: r for r in token_counts.count_tokens(documents(enumerate(TEXTS)), limit=4, prefixes=True).collect()}
     for i, text in enumerate(TEXTS):

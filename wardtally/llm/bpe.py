@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wardtally.llm.vocabulary import WORD_END, Vocabulary, read_vocabulary, vocabulary
 
 NONE = np.int64(1) << 62
+# Words of more symbols are encoded one by one, since they share their length with few others.
+LONG = 1024
 # Words whose tokens a worker remembers, and characters of text that it encodes at once.
 REMEMBERED = 250_000
 CHARS = 1_000_000
@@ -83,6 +85,50 @@ class Encoder:
                     tree[row, n] = np.minimum(tree[row, 2 * n], tree[row, 2 * n + 1])
         return symbols
 
+    @cached_property
+    def _by_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank of each pair, and the token it merges into."""
+        keys = self.keys[:-1]
+        return dict(reversed(list(zip(zip((keys >> 32).tolist(), (keys & 0xFFFFFFFF).tolist()),
+                                      zip(self.ranks.tolist(), self.made[self.ranks].tolist())))))
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """The same as ``_merge`` for one word, with one tree of plain numbers."""
+        count, merged, none = len(symbols), self._by_pair, int(NONE)
+        width = 1 << (count - 1).bit_length()
+        after, before = [*range(1, count), -1], list(range(-1, count - 1))
+
+        def leaf(at: int) -> int:
+            pair = merged.get((symbols[at], symbols[after[at]])) if after[at] >= 0 else None
+            return pair[0] << 32 | at if pair else none
+
+        def update(at: int, value: int) -> None:
+            node = width + at
+            while node and tree[node] != value:
+                tree[node] = value
+                node >>= 1
+                value = min(tree[2 * node], tree[2 * node + 1])
+
+        tree = [none] * width + [leaf(i) for i in range(count)] + [none] * (width - count)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] < none:
+            at = tree[1] & 0xFFFFFFFF
+            gone = after[at]
+            symbols[at] = merged[symbols[at], symbols[gone]][1]
+            after[at] = after[gone]
+            if after[at] >= 0:
+                before[after[at]] = at
+            update(gone, none)
+            update(at, leaf(at))
+            if before[at] >= 0:
+                update(before[at], leaf(before[at]))
+        kept, at = [], 0
+        while at >= 0:
+            kept.append(symbols[at])
+            at = after[at]
+        return kept
+
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words that are not remembered yet."""
         ids, special = self.vocab.ids, self.vocab.special
@@ -95,6 +141,9 @@ class Encoder:
                 continue
             text = self.vocab.symbols(word)
             start = [ids[c] for c in text[:-1]] + [ids[text[-1] + WORD_END]]
+            if len(start) > LONG:
+                self._keep(word, np.array(self._merge_long(start)))
+                continue
             by_width.setdefault(1 << (len(start) - 1).bit_length(), []).append((word, start))
         for width, group in by_width.items():
             step = max(1, 400_000 // width)

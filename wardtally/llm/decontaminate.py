@@ -62,7 +62,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .join(sent(sizes), "item").where(F.col("held") >= F.col("full") * similarity - 1e-9))
     held = stored(held, "candidates")
 
-    windows = stored(source.join(held, "doc").select("doc", "item", "full", "length", "shingles",
+    # Only the documents that can hold a passage are cut into shingles again.
+    likely = docs.join(held.select(F.col("doc").alias("likely")).distinct(), F.col(id_col) == F.col("likely"), "left_semi")
+    windows = stored(_shingles(likely, id_col, text_col, "doc").join(held, "doc").select("doc", "item", "full", "length", "shingles",
                                                      F.explode("starts").alias("start"))
                      .select("doc", "item", "full", "start", F.slice("shingles", F.col("start") + 1, F.col("length"))
                              .alias("shingles")).withColumn("print", _fingerprint("shingles")), "windows")

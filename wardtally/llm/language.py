@@ -68,8 +68,11 @@ def learn_prototypes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                          ["lang", "total"])
 
     parts = (labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where("draw < bound").select("lang", "text")
-             .mapInArrow(bundle, "lang string, total array<double>").toPandas())
-    sums = {lang: np.sum(np.stack(part.tolist()), axis=0) for lang, part in parts.groupby("lang")["total"]}
+             .mapInArrow(bundle, "lang string, total array<double>"))
+    # The tasks' sums are added up on the executors, so one vector per language reaches the driver.
+    added = (parts.select("lang", F.posexplode("total").alias("place", "value")).groupBy("lang", "place").agg(F.sum("value").alias("value"))
+             .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("total")))
+    sums = {r.lang: np.array(r.total) for r in added.collect()}
     return {lang: total / np.linalg.norm(total) for lang, total in sorted(sums.items())}
 
 

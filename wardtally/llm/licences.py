@@ -110,7 +110,8 @@ def scan_licences(files: DataFrame, id_col: str = "page_id", path_col: str = "pa
 
     Other files take the licence of the nearest directory at or above their own
     which has one: that of its licence file (``licence_file``), else the one
-    that most files in it name (``directory``).  Ties go to the first name.
+    that over half of all files in it name (``directory``).  Of several licence
+    files, most decide, then the first name.
     Files without either have null in all three columns, as have null texts
     outside such directories; a null path lies in no directory.
     """
@@ -164,10 +165,12 @@ def scan_licences(files: DataFrame, id_col: str = "page_id", path_col: str = "pa
     folder = F.regexp_replace("path", "/[^/]*$", "")
     votes = own.where("path IS NOT NULL").groupBy(folder.alias("folder"), F.col("path").rlike(LICENCE_FILE).alias("file"),
                                                    "licence").count()
-    declared = votes.groupBy("folder").agg(
+    held = files.where(F.col(path_col).isNotNull()).groupBy(F.regexp_replace(path_col, "/[^/]*$", "").alias("folder")).agg(
+        F.count("*").alias("files"))
+    declared = votes.join(held, "folder").where("file OR 2 * count > files").groupBy("folder").agg(
         F.min_by(F.struct("licence", F.when(F.col("file"), "licence_file").otherwise("directory").alias("origin")),
                  F.struct(~F.col("file"), -F.col("count"), "licence")).alias("found"))
-    folders = files.where(F.col(path_col).isNotNull()).select(F.regexp_replace(path_col, "/[^/]*$", "").alias("at")).distinct()
+    folders = held.select(F.col("folder").alias("at"))
     parts = F.split("at", "/")
     above = folders.select("at", F.explode(F.transform(
         F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("folder"))
