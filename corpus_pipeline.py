@@ -14,40 +14,53 @@ from wardtally.llm.common import stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the first column of ``rejected``."""
+    """The documents whose id is not among the first column of ``rejected``; those without an id stay."""
     ids = stored(rejected.toDF("rejected_id").distinct(), "rejected")
     return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop the documents that the machine learnt from the labels calls toxic."""
+    """Drop the documents that the machine learnt from the labels calls toxic.
+
+    Null and empty texts stay, and so do all where the labels teach nothing.
+    """
     machine = toxicity.learn_toxic_words(docs, spark.read.parquet(f"{location}/labels.parquet"))
     return _without(docs, toxicity.score_toxicity(docs, machine).where("predicted = 1").select("doc_id"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates."""
+    """Keep the smallest id of each group of near-duplicates, and of rows that share an id one.
+
+    Texts without a word are copies of each other.  Documents without an id
+    are in no group and stay.
+    """
     groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    kept = _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    same = kept["doc_id"] == repeated["repeated_id"]
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; other texts stay as they are."""
-    cut = substrings.remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept")
-    joined = docs.join(cut.dropDuplicates(["cut_id"]), F.col("doc_id") == F.col("cut_id"), "left")
-    changed = {"text": F.coalesce("kept", "text"),
-               "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars"))}
-    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    cut = substrings.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
+    cut = cut.select(F.col("doc_id").alias("cut_id"), F.struct("kept").alias("cut_text"))
+    joined = docs.join(cut, docs["doc_id"] == cut["cut_id"], "left")
+    left = cut["cut_text"]["kept"]
+    changed = {"text": F.coalesce(left, docs["text"]), "n_chars": F.coalesce(F.length(left).cast("long"), docs["n_chars"])}
+    return joined.select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark; with an empty benchmark all stay."""
     leaks = decontaminate.find_contamination(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
     return _without(docs, leaks.select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Token ids of each document left, and the text they decode to."""
+    """Token ids of each document left, and the text they decode to; null texts have no ids."""
     return bpe.encode_documents(docs)
 
 
