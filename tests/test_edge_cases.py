@@ -93,6 +93,16 @@ def test_retail_bill_line(spark):
     assert row.referrer_name == L.WALK_IN and row.referrer_group == L.WALK_IN
 
 
+def test_bills_of_unknown_visits_take_the_specialty_of_their_service_lines(spark):
+    bills = [{"bill_id": i, "visit_id": 70 + i, "is_void": 0, "billed_at": ts(2025, 3, 5), "cashiered_at": ts(2025, 3, 5, 11),
+              "finished_at": ts(2025, 3, 5, 12)} for i in (1, 2)]
+    lines = [{"line_id": i, "bill_id": i, "item_id": 9, "price": D("1.00"), "quantity": D("1.00")} for i in (1, 2)]
+    t = make_tables(spark, visits=[visit(1)], services=[service(1, 71, performing_room_id=65), service(2, 1)],
+                    medicine_bills=bills, medicines=lines)
+    assert {r.line_id: r.specialty for r in ledger.medicine_revenue_lines(t).collect()} == {1: L.GASTRO, 2: L.GENERAL}
+    assert [r.line_id for r in ledger.service_revenue_lines(t).collect()] == [2]
+
+
 def test_receptions_and_owners_multiply_lines(spark):
     t = make_tables(
         spark,

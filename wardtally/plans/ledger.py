@@ -106,12 +106,13 @@ def _visit_facts(t: Tables) -> DataFrame:
 
     Specialty flags come from one grouped pass over all service lines of the
     visit; the group-by and the visit scan are both keyed by visit_id, so the
-    join between them needs no further shuffle.
+    join between them needs no further shuffle.  Visits that only service lines
+    name have their flags and nothing else, for medicine bills that name them too.
     """
     flags = visits.ledger_specialty_flags(
         t.services.select("visit_id", "item_code", "subgroup_id", "room_id", "performing_room_id")
         .filter(F.col("visit_id").isNotNull()))
-    v = t.visits.join(flags, "visit_id", "left")
+    v = t.visits.join(flags, "visit_id", "full")
     spec = visits.ledger_specialty_columns(day("admitted_at"), F.col("visit_type"))
     return v.select(
         "visit_id", "patient_code", "patient_name", "birth_year", "phone", "sex", "visit_type",

@@ -54,12 +54,12 @@ visit_flags AS (
                             OR room_id IN (65, 110, 270, 271, 272), false)) AS f_gastro
     FROM services WHERE visit_id IS NOT NULL GROUP BY visit_id),
 visit_spec AS (
-    SELECT v.visit_id,
+    SELECT coalesce(v.visit_id, f.visit_id) AS visit_id,
            coalesce(f.f_surgery, false) AS s_flag,
            coalesce(f.f_subgroup, false) AND CAST(v.admitted_at AS DATE) >= DATE '2025-07-01' AS o_flag,
            coalesce(v.visit_type = 2, false) AS i_flag,
            coalesce(f.f_gastro, false) AS g_flag
-    FROM visits v LEFT JOIN visit_flags f ON f.visit_id = v.visit_id),
+    FROM visits v FULL JOIN visit_flags f ON f.visit_id = v.visit_id),
 valid_invoice AS (
     SELECT invoice_id, amount, discount FROM invoices WHERE invoice_type = 1 AND is_void = 0),
 reception_day AS (
