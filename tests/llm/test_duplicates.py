@@ -92,3 +92,25 @@ def test_vectors_link_within_their_label(spark):
     near = {i: [j for j in good if j != i and good[i][1] == good[j][1] and good[i][0] @ good[j][0] >= 0.98] for i in good}
     assert {i: n for i, (n, _, _) in got.items()} == {i: len(near.get(i, ())) for i, _, _ in rows}
     assert got[203][1:] == (1, False) and got[301] == (0, 301, True) and got[304] == (0, 304, True)
+
+
+def test_split_trees_find_links_once(spark, monkeypatch):
+    """Many small cells and a dense group that is dealt out in parts: counts equal those of all pairs."""
+    monkeypatch.setattr(embeddings, "CELL", 60)
+    monkeypatch.setattr(embeddings, "GROUP_ROWS", 150)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(900, 32))
+    near = np.repeat(base[:300], 2, axis=0) + rng.normal(size=(600, 32)) * 0.12
+    dense = base[0] + rng.normal(size=(500, 32)) * 0.13
+    vectors = np.concatenate([base, near, dense])
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: r for r in embeddings.near_duplicate_vectors(table).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    np.fill_diagonal(linked, False)
+    counts = np.array([got[i].n_links for i in range(len(vectors))])
+    assert (counts <= linked.sum(1)).all() and counts.sum() >= 0.98 * linked.sum() > 10_000
+    groups = np.arange(len(vectors))
+    for _ in range(20):
+        groups = np.minimum(groups, np.where(linked, groups, len(groups)).min(1))
+    assert np.mean([got[i].component_id == g for i, g in enumerate(groups)]) > 0.99
