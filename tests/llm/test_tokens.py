@@ -40,7 +40,16 @@ def test_counts_and_prefixes_equal_the_library(documents, library):
     for i, text in enumerate(TEXTS):
         n = len(library.encode(text or "", add_special_tokens=False).ids)
         assert (got[i].n_tokens, got[i].n_bytes, got[i].over_limit) == (n, len((text or "").encode()), n > 4)
-    assert got[3].words_within == sum(n <= 4 for n in got[3].prefix_tokens)
+    assert got[3].words_within == 4 and got[3].n_tokens > 4
     counter = token_counts.PrefixCounter(vocabulary(read_vocabulary()))
     word = "unbelievablenesses"
     assert counter.prefixes(word) == [len(library.encode(word[:n], add_special_tokens=False).ids) for n in range(1, len(word) + 1)]
+
+
+def test_count_at_every_prefix_equals_the_library(documents, library):
+    """Odd texts made up for the test: contractions cut in two, special tokens cut short, composed letters."""
+    texts = [*TEXTS, "we're; they'll 've ''re", "end!<|endoftext|><|startoftext|> x", "ok <|endoftext", "don't\n\n  'llama'"]
+    got = {r.doc_id: r.prefix_tokens for r in token_counts.count_tokens(documents(enumerate(texts)), prefixes=True).collect()}
+    for i, text in enumerate(texts):
+        plain = library.normalizer.normalize_str(text or "") if text and "\n" not in text else text or ""
+        assert got[i] == [len(library.encode(plain[:n], add_special_tokens=False).ids) for n in range(1, len(plain) + 1)], text

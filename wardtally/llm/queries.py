@@ -50,8 +50,8 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Tokens of every document, and whether a context of 2048 tokens holds it."""
-    return token_counts.count_tokens(_table(spark, location, "documents"))
+    """Tokens of every document and of each of its prefixes, and whether a context of 2048 tokens holds it."""
+    return token_counts.count_tokens(_table(spark, location, "documents"), prefixes=True)
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:

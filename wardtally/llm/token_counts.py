@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,25 @@ from wardtally.llm.vocabulary import WORD_END, Vocabulary, read_vocabulary, voca
 
 # Words and token pairs that a worker remembers.
 REMEMBERED = 500_000
+# Longest beginning of a word, in bytes, that is remembered for other words.
+SHARED = 12
+
+
+def _packed_steps(counts: list[int]) -> bytes:
+    return array("i", map(sub, counts, [0, *counts])).tobytes()
+
+
+class _Steps(dict):
+    """By how many tokens each further character of a word, or of a blank, changes the count; packed 32-bit numbers."""
+
+    def __init__(self, counter: PrefixCounter):
+        self.counter = counter
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[piece] = _packed_steps(self.counter.by_character(piece))
+        return self[piece]
 
 
 class PrefixCounter:
@@ -27,58 +49,108 @@ class PrefixCounter:
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
         self.rank = {pair: i for i, pair in enumerate(vocab.merges)}
-        self.longest = max(len(t.removesuffix(WORD_END)) for t in vocab.ids)
+        self.inner = {t for t in vocab.ids if not t.endswith(WORD_END)}
+        self.final = {t.removesuffix(WORD_END) for t in vocab.ids if t.endswith(WORD_END)}
+        self.either = self.inner | self.final
+        self.longest = max(map(len, self.either))
         self.stable: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, int] = {}
+        self.begun: dict[str, tuple[str, int, int]] = {}
+        self.steps = _Steps(self)
 
     def _side_by_side(self, left: str, right: str) -> bool:
         """Whether encoding the text of both tokens gives these two tokens again."""
-        pair = left, right
-        if pair not in self.stable:
-            if len(self.stable) > REMEMBERED:
-                self.stable.clear()
-            parts = [*left, *right.removesuffix(WORD_END)]
-            if right.endswith(WORD_END):
-                parts[-1] += WORD_END
-            while len(parts) > 2:
-                low, at = min((self.rank.get(p, len(self.rank)), i) for i, p in enumerate(zip(parts, parts[1:])))
-                if low == len(self.rank):
-                    break
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            self.stable[pair] = parts == [left, right] and pair not in self.rank
-        return self.stable[pair]
-
-    def prefixes(self, word: str, whole_only: bool = False) -> list[int]:
+        parts = [*left, *right.removesuffix(WORD_END)]
+        if right.endswith(WORD_END):
+            parts[-1] += WORD_END
+        rank, none = self.rank, len(self.rank)
+        while len(parts) > 2:
+            ranks = [rank.get(p, none) for p in zip(parts, parts[1:])]
+            low = min(ranks)
+            if low == none:
+                break
+            at = ranks.index(low)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        if len(self.stable) > REMEMBERED:
+            self.stable.clear()
+        self.stable[left, right] = parts == [left, right] and (left, right) not in rank
+        return self.stable[left, right]
+
+    def _extended(self, text: str, last: list[str], count: list[int]) -> tuple[str, int, int]:
+        """Last token and count of ``text`` within a word, and its count as a whole word.
+
+        ``last`` and ``count`` hold the former two of each shorter prefix.
+        """
+        end, token, tokens, whole = len(last), None, 0, 0
+        stable = self.stable
+        for start in range(max(0, end - self.longest), end):
+            part = text[start:end]
+            if part not in self.either:
+                continue
+            before = last[start]
+            if token is None and part in self.inner:
+                good = not start or stable.get((before, part))
+                if good or good is None and self._side_by_side(before, part):
+                    token, tokens = part, count[start] + 1
+            if not whole and part in self.final:
+                part += WORD_END
+                good = not start or stable.get((before, part))
+                if good or good is None and self._side_by_side(before, part):
+                    whole = count[start] + 1
+            if whole and token is not None:
+                return token, tokens, whole
+        raise ValueError("the vocabulary lacks a byte")
+
+    def prefixes(self, word: str) -> list[int]:
         """Tokens of each prefix of the word's bytes, the first byte's first; each prefix ends as a word does.
 
-        ``whole_only`` leaves out all but the last.
+        Words that begin alike share the work on their beginnings.
         """
-        text, ids = self.vocab.symbols(word), self.vocab.ids
+        text = self.vocab.symbols(word)
         last, count, closed = [""], [0], []
-        n = len(text)
-        for end in range(1, n + 1):
-            for mark in (("", WORD_END) if end < n and not whole_only else ("",) if end < n else (WORD_END,)):
-                for start in range(max(0, end - self.longest), end):
-                    token = text[start:end] + mark
-                    if token in ids and (not start or self._side_by_side(last[start], token)):
-                        break
-                if mark:
-                    closed.append(count[start] + 1)
-                else:
-                    last.append(token)
-                    count.append(count[start] + 1)
+        for end in range(1, len(text) + 1):
+            begun = self.begun.get(text[:end]) if end <= SHARED else None
+            if begun is None:
+                begun = self._extended(text, last, count)
+                if end <= SHARED:
+                    if len(self.begun) > REMEMBERED:
+                        self.begun.clear()
+                    self.begun[text[:end]] = begun
+            last.append(begun[0])
+            count.append(begun[1])
+            closed.append(begun[2])
         return closed
 
-    def count(self, word: str) -> int:
-        if word not in self.known:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known[word] = 1 if word in self.vocab.special else self.prefixes(word, whole_only=True)[-1]
-        return self.known[word]
-
-    def after_words(self, text: str | None) -> np.ndarray:
-        """Tokens of the text up to the end of each of its words."""
-        return np.cumsum([self.count(w) for w in self.vocab.words(text)], dtype=np.int64)
+    def _tokens(self, text: str) -> int:
+        return sum(self.prefixes(w)[-1] for w in self.vocab.words(text))
+
+    def by_character(self, piece: str) -> list[int]:
+        """Tokens of the first character of a word or blank, of the first two, and so on."""
+        if piece[0] in self.vocab.blanks:
+            return [0] * len(piece)
+        if piece[0] == "'" and len(piece) == 3 and piece[1].isalpha():
+            # "'re" is one word, but "'r" is two.
+            return [self._tokens(piece[:n]) for n in (1, 2, 3)]
+        counts = self.prefixes(piece)
+        if piece.isascii():
+            return counts
+        return [counts[end - 1] for end in accumulate(len(c.encode("utf-8", "replace")) for c in piece)]
+
+    def _within_special(self, before: str, special: str) -> bytes:
+        """Steps of a special token, whose beginnings are plain text and may go on from the word before."""
+        counts = [self._tokens(before + special[:n]) - self._tokens(before) for n in range(1, len(special))] + [1]
+        return _packed_steps(counts)
+
+    def after_characters(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the normalised text up to each character, and up to the end of each word."""
+        pieces, steps = self.vocab.pieces(text), self.steps
+        if self.vocab.special.keys().isdisjoint(pieces):
+            packed = [steps[p] for p in pieces]
+        else:
+            packed = [self._within_special("" if before in self.vocab.special else before, p) if p in self.vocab.special else steps[p]
+                      for before, p in zip(["", *pieces], pieces)]
+        counts = np.cumsum(np.frombuffer(b"".join(packed), np.int32), dtype=np.int32)
+        ends = counts[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))) - 1]
+        return counts, ends[np.diff(ends, prepend=0) > 0]
 
 
 @lru_cache(maxsize=2)
@@ -92,9 +164,11 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``id_col``, ``n_bytes``, ``n_tokens``, ``over_limit`` (more than
     ``limit`` tokens) and ``words_within`` (whole words that fit into
-    ``limit``).  With ``prefixes`` also ``prefix_tokens``, the count up to the
-    end of each word, from which any other budget is answered without encoding
-    again.  Null texts count as empty; repeated rows are returned again.
+    ``limit``).  With ``prefixes`` also ``prefix_tokens``: the tokens of the
+    first character of the text, of the first two, and so on, from which any
+    other budget or cut is answered without encoding again.  Characters are
+    those of the text as the tokenizer normalises it (composed, lower case).
+    Null texts count as empty; repeated rows are returned again.
     """
     content = read_vocabulary(tokenizer)
 
@@ -103,19 +177,20 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in text_parts(texts):
-                sums = [work.after_words(t) for t in texts[start:end]]
+                counts, sums = zip(*[work.after_characters(t) for t in texts[start:end]])
                 columns = [batch.column(0).slice(start, end - start), batch.column(2).slice(start, end - start),
                            pa.array([int(s[-1]) if len(s) else 0 for s in sums], pa.int64()),
                            pa.array([int(np.searchsorted(s, limit, "right")) for s in sums], pa.int64())]
                 names = ["id", "n_bytes", "n_tokens", "words_within"]
                 if prefixes:
-                    columns.append(pa.array(sums, pa.list_(pa.int64())))
+                    ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(counts))))
                     names.append("prefix_tokens")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")).mapInArrow(
-        count, f"id {kind}, n_bytes long, n_tokens long, words_within long" + ", prefix_tokens array<long>" * prefixes)
+        count, f"id {kind}, n_bytes long, n_tokens long, words_within long" + ", prefix_tokens array<int>" * prefixes)
     return found.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
                         *found.columns[3:])

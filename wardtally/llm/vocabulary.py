@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import regex
@@ -33,27 +34,36 @@ class Vocabulary:
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         split = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
         self._words = regex.compile(split).findall
+        self._pieces = regex.compile(rf"{split}|\p{{White_Space}}+").findall
+        self.blanks = set(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3001)))))
         self._special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         # Printable bytes stand for themselves, the others for the characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self._bytes = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    def _plain(self, text: str) -> list[str]:
-        # Each capital is lowered by itself, also a sigma at the end of a word.
-        return self._words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+    def _split(self, text: str | None, find: Callable[[str], list[str]]) -> list[str]:
+        def plain(part: str) -> list[str]:
+            # Each capital is lowered by itself, also a sigma at the end of a word.
+            return find(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
 
-    def words(self, text: str | None) -> list[str]:
-        """Words of ``text`` in order; special tokens that it spells out are words of their own."""
         if not text:
             return []
         if self._special is None or not self._special.search(text):
-            return self._plain(text)
+            return plain(text)
         found, at = [], 0
         for match in self._special.finditer(text):
-            found += [*self._plain(text[at:match.start()]), match[0]]
+            found += [*plain(text[at:match.start()]), match[0]]
             at = match.end()
-        return found + self._plain(text[at:])
+        return found + plain(text[at:])
+
+    def words(self, text: str | None) -> list[str]:
+        """Words of ``text`` in order; special tokens that it spells out are words of their own."""
+        return self._split(text, self._words)
+
+    def pieces(self, text: str | None) -> list[str]:
+        """Words of ``text`` and the blanks between them, which together are the whole normalised text."""
+        return self._split(text, self._pieces)
 
     def symbols(self, word: str) -> str:
         """The word's UTF-8 bytes, one character each."""
