@@ -18,7 +18,7 @@ from wardtally.llm.vocabulary import WORD_END, Vocabulary, read_vocabulary, voca
 # Words and token pairs that a worker remembers.
 REMEMBERED = 500_000
 # Longest beginning of a word, in bytes, that is remembered for other words.
-SHARED = 12
+SHARED = 5
 
 
 def _packed_steps(counts: list[int]) -> bytes:
