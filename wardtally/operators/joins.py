@@ -148,3 +148,18 @@ def left_join_skip_nulls(left: DataFrame, right: DataFrame, key: str, row_id: st
     spread = left.withColumn("_spread", F.coalesce(zero, F.col(row_id)).cast("bigint"))
     keyed = right.withColumn("_spread", zero.cast("bigint"))
     return spread.join(keyed, on=[key, *also, "_spread"], how="left").drop("_spread")
+
+
+def join_within_groups(rows: DataFrame, source: DataFrame, group: str, key: str, *facts: DataFrame) -> DataFrame:
+    """Left join ``facts`` on ``key`` to ``rows`` that are split over the tasks by ``group``, where they lie.
+
+    Wide rows are not moved again for each look-up: only the pairs of
+    ``group`` and ``key`` in ``source``, which must hold all those of
+    ``rows``, go to the facts, and what they find comes back by ``group``.
+    NULL keys match nothing.
+    """
+    found = source.select(group, key).filter(F.col(group).isNotNull() & F.col(key).isNotNull()).distinct()
+    for fact in facts:
+        found = found.join(fact, key, "left")
+    # Without this, the planner may move the rows to the facts instead.
+    return rows.join(found.repartition(group), [group, key], "left")

@@ -76,12 +76,13 @@ def _with_referrer(t: Tables, df: DataFrame) -> DataFrame:
 
 
 def _service_lines(t: Tables, v: DataFrame) -> DataFrame:
-    s = (t.services.filter(F.col("quantity") != 0)
-         .select("line_id", "visit_id", "record_id", "referrer_id", "group_id", "performed_at",
-                 "total", "other_source", "insurer_pay"))
-    s = s.join(v.filter(F.col("real_patient")).drop("referrer_id"), "visit_id", "inner")
-    s = services.with_same_day_receptions(s, t.receptions, "performed_at")
-    s = services.with_record_facts(s, t.records)
+    lines = (t.services.filter((F.col("quantity") != 0) & F.col("visit_id").isNotNull())
+             .select("line_id", "visit_id", "record_id", "referrer_id", "group_id", "performed_at",
+                     "total", "other_source", "insurer_pay"))
+    # Lines are shuffled once, by visit, before they take on the wide columns of the visit.
+    s = services.with_record_facts(lines.repartition("visit_id"), lines, t.records)
+    v = v.filter(F.col("real_patient")).drop("referrer_id").join(services.reception_days(t.receptions), "visit_id", "left")
+    s = services.repeat_per_reception(s.join(v, "visit_id", "inner"), "performed_at")
     s = _with_referrer(t, s)
     return s.select(
         F.lit("service").alias("source"), "line_id",
@@ -110,16 +111,16 @@ def _retail_specialty(bills: DataFrame) -> Column:
 
 def _medicine_lines(t: Tables, v: DataFrame, retail_specialty: Column) -> DataFrame:
     bills = medicines.cashiered_medicine_bills(t.medicine_bills)
-    m = t.medicines.select("line_id", "bill_id", medicines.line_amount().alias("_amount"),
-                           (F.col("price") * F.col("quantity")).cast("decimal(38,4)").alias("amount"))
-    m = m.join(bills, "bill_id", "inner").drop("_amount")
     vcols = [c for c in v.columns if c != "visit_id"]
-    visit_lines = m.filter(~medicines.is_retail()).join(v, "visit_id", "left")
-    visit_lines = services.with_same_day_receptions(visit_lines, t.receptions, "cashiered_at").drop("reception_type")
-    retail = m.filter(medicines.is_retail()).select(
+    # Bills, fewer than their lines, meet the visits; the lines come last.
+    visit_bills = services.with_same_day_receptions(
+        bills.filter(~medicines.is_retail()), t.receptions, "cashiered_at").drop("reception_type").join(v, "visit_id", "left")
+    retail = bills.filter(medicines.is_retail()).select(
         "*", *[F.lit(None).cast(v.schema[c].dataType).alias(c) for c in vcols])
     retail = retail.withColumn("medicine_specialty", retail_specialty)
-    m = _with_referrer(t, visit_lines.unionByName(retail))
+    m = t.medicines.select("line_id", "bill_id",
+                           (F.col("price") * F.col("quantity")).cast("decimal(38,4)").alias("amount"))
+    m = _with_referrer(t, m.join(visit_bills.unionByName(retail), "bill_id", "inner"))
     dates = medicines.approval_bill_dates("discharged_at", "approved_at")
     ledger_dates = medicines.ledger_bill_dates("_adm_at")
     m = m.withColumn("_adm_at", F.col("v_admission_date").cast("timestamp_ntz"))

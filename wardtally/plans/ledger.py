@@ -21,7 +21,8 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from ..functions import labels as L
 from ..functions.expressions import date_lit, day, decode
 from ..operators import joins
-from ..operators.joins import bounded_broadcast, join_semi, join_valid_interval, left_join_skip_nulls
+from ..operators.joins import (bounded_broadcast, join_semi, join_valid_interval, join_within_groups,
+                               left_join_skip_nulls)
 from ..operators.projections import project_conform
 from ..sources.tables import Tables
 from . import codes, medicines, services, visits
@@ -96,34 +97,27 @@ def tables_of_visits(t: Tables, ids: DataFrame) -> Tables:
                      invoices=join_semi(t.invoices, lines.select("invoice_id"), "invoice_id"))
 
 
-def visit_facts(t: Tables) -> DataFrame:
-    """Per-visit columns shared by both ledger branches, one row per visit (built once per table set)."""
-    return t.memo("ledger_visit_facts", lambda: _visit_facts(t))
-
-
-def _visit_facts(t: Tables) -> DataFrame:
-    """Per-visit columns shared by both ledger branches, one row per visit.
-
-    Specialty flags come from one grouped pass over all service lines of the
-    visit; the group-by and the visit scan are both keyed by visit_id, so the
-    join between them needs no further shuffle.  Visits that only service lines
-    name have their flags and nothing else, for medicine bills that name them too.
-    """
-    flags = visits.ledger_specialty_flags(
+def specialty_flags(t: Tables) -> DataFrame:
+    """Specialty flags per visit, from one grouped pass over all service lines of the visit."""
+    return visits.ledger_specialty_flags(
         t.services.select("visit_id", "item_code", "subgroup_id", "room_id", "performing_room_id")
         .filter(F.col("visit_id").isNotNull()))
-    v = t.visits.join(flags, "visit_id", "full")
-    spec = visits.ledger_specialty_columns(day("admitted_at"), F.col("visit_type"))
-    return v.select(
+
+
+def visit_columns(t: Tables) -> DataFrame:
+    """Columns of the visit that ledger rows take over, one row per visit."""
+    return t.visits.select(
         "visit_id", "patient_code", "patient_name", "birth_year", "phone", "sex", "visit_type",
         "payer_type", "is_paid", "is_approved", "referrer_id",
         F.col("admitted_at").alias("v_admitted_at"),
         day("admitted_at").alias("v_admission_date"),
         visits.discharge_column().alias("v_discharge_date"),
         visits.address_ledger().alias("address"),
-        visits.real_patient().alias("real_patient"),
-        spec["service_specialty"].alias("service_specialty"),
-        spec["medicine_specialty"].alias("medicine_specialty"))
+        visits.real_patient().alias("real_patient"))
+
+
+def _specialty(name: str) -> Column:
+    return visits.ledger_specialty_columns(F.col("v_admission_date"), F.col("visit_type"))[name]
 
 
 def _referrer_columns(t: Tables, df: DataFrame, name_default: str, group_default: str) -> DataFrame:
@@ -155,14 +149,17 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False,
     every shuffle of lines carries only the period's.
     """
     t = period_tables(t, period)
-    s = t.services.filter(F.col("quantity") != 0).withColumnRenamed("payer_type", "line_payer_type")
-    v = visit_facts(t).filter(F.col("real_patient") & _admitted_in(period)).drop("referrer_id")
-    s = s.join(v, "visit_id", "inner")
-    s = services.with_same_day_receptions(s, t.receptions, "performed_at", single_match)
+    lines = (t.services.filter((F.col("quantity") != 0) & F.col("visit_id").isNotNull())
+             .withColumnRenamed("payer_type", "line_payer_type"))
+    # Lines are shuffled once, by visit, before they take on the wide columns of the visit.
+    s = services.with_record_facts(lines.repartition("visit_id"), lines, t.records, t.treatments)
     inv = services.valid_service_invoices(t.invoices).select(
         "invoice_id", F.col("amount").alias("inv_amount"), F.col("discount").alias("inv_discount"))
-    s = left_join_skip_nulls(s, inv, "invoice_id").withColumn("share", services.discount_share())
-    s = services.with_record_facts(s, t.records, t.treatments)
+    s = join_within_groups(s, lines, "visit_id", "invoice_id", inv).withColumn("share", services.discount_share())
+    v = visit_columns(t).filter(F.col("real_patient") & _admitted_in(period)).drop("referrer_id")
+    for facts in (specialty_flags(t), services.reception_days(t.receptions)):
+        v = v.join(facts, "visit_id", "left")
+    s = services.repeat_per_reception(s.join(v, "visit_id", "inner"), "performed_at", single_match)
     s = _referrer_columns(t, s, L.WALK_IN, L.WALK_IN_UPPER)
     s = services.with_group_codes(t, s)
     s = services.with_staff_places(t, s, treating_doctor=treating_doctor)
@@ -187,7 +184,7 @@ def service_revenue_lines(t: Tables, treating_doctor: bool = False,
         "total", "insurer_pay", "copay",
         prorated["patient_pay"].alias("patient_pay"),
         visits.label_columns()["paid_state"].alias("paid_state"),
-        F.col("service_specialty").alias("specialty"),
+        _specialty("service_specialty").alias("specialty"),
         "discount_reason", "referrer_code")
     return conform(out, LINE_COLUMNS)
 
@@ -215,19 +212,20 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
         records = join_semi(treatments, bills.select("treatment_id"), "treatment_id").select("record_id")
         treatments = join_semi(treatments, records, "record_id")
         receptions = join_semi(receptions, bills.select("visit_id"), "visit_id")
-    lines = t.medicines.select("line_id", "bill_id", "item_code", "item_name",
-                               medicines.line_amount().alias("amount"))
-    m = lines.join(bills, "bill_id", "inner")
     first = treatment_first_attributes(treatments).select(
         "treatment_id", F.col("room_id").alias("ft_room_id"),
         F.col("department_id").alias("ft_department_id"),
         F.col("performing_room_id"), F.col("performing_department_id"),
         F.col("performer_id").alias("ft_performer_id"), F.col("assistant_id").alias("ft_assistant_id"))
-    m = left_join_skip_nulls(m, first, "treatment_id")
-
-    v = visit_facts(period_tables(t, period)).withColumnRenamed("visit_id", "_visit")
-    m = left_join_skip_nulls(m, v, "_visit")
-    m = services.with_same_day_receptions(m, receptions, "cashiered_at", single_match, "_visit", "line_id")
+    # Bills, fewer than their lines, meet everything else first and the wide columns of the visit last.
+    m = left_join_skip_nulls(bills, first, "treatment_id", "bill_id")
+    m = services.with_same_day_receptions(m, receptions, "cashiered_at", single_match, "_visit", "bill_id")
+    cut = period_tables(t, period)
+    for facts in (specialty_flags(cut), visit_columns(cut)):
+        m = left_join_skip_nulls(m, facts.withColumnRenamed("visit_id", "_visit"), "_visit", "bill_id")
+    lines = t.medicines.select("line_id", "bill_id", "item_code", "item_name",
+                               medicines.line_amount().alias("amount"))
+    m = lines.join(m, "bill_id", "inner")
     m = m.withColumn("reception_type", F.when(retail, F.lit(L.RETAIL_MEDICINE)).otherwise(F.col("reception_type")))
 
     m = _referrer_columns(t, m, L.WALK_IN, L.WALK_IN)
@@ -235,7 +233,7 @@ def medicine_revenue_lines(t: Tables, period: tuple[_dt.date, _dt.date] | None =
     dates = medicines.ledger_bill_dates("v_admitted_at")
     # Retail sales have no visits row; their specialty falls through the
     # flag order to the default, like any visit without flags.
-    specialty = F.coalesce(F.col("medicine_specialty"), F.lit(L.GENERAL))
+    specialty = _specialty("medicine_specialty")
     out = m.select(
         "line_id",
         dates["admission_date"].alias("admission_date"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import labels as L
 from ..functions.expressions import day, to_double
 from ..operators.filters import exclude_code_keep_null, filter_valid
-from ..operators.joins import join_same_day, left_join_skip_nulls, same_day_counts
+from ..operators.joins import join_same_day, join_within_groups, left_join_skip_nulls, same_day_counts
 from ..sources.tables import Tables
 from . import codes
 from .treatments import first_treatment_per_record
@@ -78,13 +78,17 @@ def service_line_group_codes(t: Tables) -> DataFrame:
         "line_id", "category", "subgroup_code", "subgroup_name", "group_code")
 
 
-def with_first_treatment(services: DataFrame, treatments: DataFrame) -> DataFrame:
-    """Add the record's first treatment as ``ft_*`` columns (NULL without treatments)."""
-    first = first_treatment_per_record(treatments).select(
+def first_treatment_columns(treatments: DataFrame) -> DataFrame:
+    """The first treatment of each record as ``ft_*`` columns."""
+    return first_treatment_per_record(treatments).select(
         "record_id",
         F.col("room_id").alias("ft_room_id"), F.col("department_id").alias("ft_department_id"),
         F.col("assistant_id").alias("ft_assistant_id"), F.col("performer_id").alias("ft_performer_id"))
-    return services.join(first, on="record_id", how="left")
+
+
+def with_first_treatment(services: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Add the record's first treatment as ``ft_*`` columns (NULL without treatments)."""
+    return services.join(first_treatment_columns(treatments), on="record_id", how="left")
 
 
 STAFF_PLACE_COLUMNS = ("ordering_department", "ordering_room", "performing_department",
@@ -143,32 +147,42 @@ def with_same_day_receptions(lines: DataFrame, receptions: DataFrame, ts: str,
                           .otherwise(F.lit(L.NO_SAME_DAY_RECEPTION))).drop("same_day")
 
 
-def record_facts(records: DataFrame, treatments: DataFrame | None = None) -> DataFrame:
-    """Per record: whether its lines are excluded (cancelled or excluded discharge type),
-    and with ``treatments`` its first treatment as ``ft_*`` columns.
+def reception_days(receptions: DataFrame) -> DataFrame:
+    """Per visit: its number of receptions on each day, as the map ``receptions``."""
+    counts = same_day_counts(receptions, "visit_id", "received_at").filter(
+        F.col("visit_id").isNotNull() & F.col("match_day").isNotNull())
+    return counts.groupBy("visit_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("match_day", "matches"))).alias("receptions"))
 
-    Lines take both from one left join keyed by record.  A left join stays
-    where it is written (an anti join would be pushed below the visit join and
-    shuffle every line of all history before the period filter applies).
-    """
-    flags = records.select(
-        "record_id",
-        (F.coalesce(F.col("status") == L.CANCELLED_RECORD_STATUS, F.lit(False))
-         | F.coalesce(F.col("discharge_type") == L.EXCLUDED_DISCHARGE_TYPE, F.lit(False))).alias("_excluded"))
-    flags = flags.groupBy("record_id").agg(F.max("_excluded").alias("record_excluded"))
-    if treatments is None:
-        return flags
-    first = first_treatment_per_record(treatments).select(
-        "record_id",
-        F.col("room_id").alias("ft_room_id"), F.col("department_id").alias("ft_department_id"),
-        F.col("assistant_id").alias("ft_assistant_id"), F.col("performer_id").alias("ft_performer_id"))
-    return flags.join(first, "record_id", "full")
+
+def repeat_per_reception(lines: DataFrame, ts: str, single_match: bool = False) -> DataFrame:
+    """Like :func:`with_same_day_receptions`, for lines that hold the ``receptions`` of their visit."""
+    out = lines.withColumn("_matches", F.try_element_at("receptions", day(ts))).drop("receptions")
+    if not single_match:
+        out = out.withColumn("_repeat", F.explode(F.array_repeat(
+            F.lit(True), F.coalesce(F.col("_matches"), F.lit(1)).cast("int")))).drop("_repeat")
+    return out.withColumn("reception_type", F.when(F.col("_matches").isNotNull(), F.lit(L.SAME_DAY_RECEPTION))
+                          .otherwise(F.lit(L.NO_SAME_DAY_RECEPTION))).drop("_matches")
 
 
-def with_record_facts(lines: DataFrame, records: DataFrame, treatments: DataFrame | None = None) -> DataFrame:
-    """Drop lines of excluded records (NULL codes and missing records pass); add record facts."""
-    facts = record_facts(records, treatments)
-    return (lines.join(facts, "record_id", "left")
+def record_exclusions(records: DataFrame) -> DataFrame:
+    """Per record: whether its lines are excluded (cancelled or excluded discharge type)."""
+    excluded = (F.coalesce(F.col("status") == L.CANCELLED_RECORD_STATUS, F.lit(False))
+                | F.coalesce(F.col("discharge_type") == L.EXCLUDED_DISCHARGE_TYPE, F.lit(False)))
+    return records.groupBy("record_id").agg(F.max(excluded).alias("record_excluded"))
+
+
+def with_record_facts(lines: DataFrame, source: DataFrame, records: DataFrame,
+                      treatments: DataFrame | None = None) -> DataFrame:
+    """Drop lines of excluded records (NULL codes and missing records pass).
+
+    With ``treatments``, add the first treatment of the record as ``ft_*``
+    columns.  ``lines`` come from ``source`` and are split by visit.
+    """
+    facts = [record_exclusions(records)]
+    if treatments is not None:
+        facts.append(first_treatment_columns(treatments))
+    return (join_within_groups(lines, source, "visit_id", "record_id", *facts)
             .filter(~F.coalesce(F.col("record_excluded"), F.lit(False))).drop("record_excluded"))
 
 
