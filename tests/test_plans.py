@@ -104,3 +104,22 @@ def test_one_day_ledger_groups_only_its_own_rows(tables):
     day = dt.date(2025, 3, 3)
     assert _groups_are_cut(ledger.service_revenue_lines(tables, period=(day, day))) >= 4
     assert _groups_are_cut(ledger.medicine_revenue_lines(tables, period=(day, day))) >= 3
+
+
+def _moves_of_lines(df, spark, capsys):
+    """How many exchanges of the plan carry item names, so whole lines, when nothing is small enough to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        df.explain("formatted")
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return sum(bool(re.match(r"\(\d+\) Exchange\n", part)) and "item_name#" in part.split("\nArguments")[0]
+               for part in plan.split("\n\n"))
+
+
+def test_lines_are_shuffled_once(spark, tables, capsys):
+    assert _moves_of_lines(ledger.service_revenue_lines(tables), spark, capsys) == 1
+    assert _moves_of_lines(ledger.medicine_revenue_lines(tables), spark, capsys) == 1
