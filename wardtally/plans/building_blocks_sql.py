@@ -192,6 +192,7 @@ SELECT visit_id,
     CASE WHEN i_flag THEN 'Nội trú' WHEN s_flag THEN 'Phẫu thuật' WHEN o_flag THEN 'Ngoại phẫu'
          WHEN g_flag THEN 'Tiêu hóa' ELSE 'Đa Khoa' END AS medicine_specialty
 FROM visit_spec
+WHERE visit_id IN (SELECT visit_id FROM visits)
 """
 
 VISIT_SPECIALTY_APPROVAL_SQL = f"""
