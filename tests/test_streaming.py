@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from wardtally.operators import joins
 from wardtally.plans import ledger
 from wardtally.streaming import jobs
 
@@ -68,6 +69,22 @@ def test_service_lines_stream_matches_batch(spark, tables):
     assert _rows(out) == _rows(ledger.service_revenue_lines(tables))
 
 
+def test_reading_the_stream_result_moves_no_lines(spark, tables, monkeypatch):
+    """The rows of one batch are all current; a batch of very many visits gives the same rows."""
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 100)
+    work = tempfile.mkdtemp(prefix="stream-")
+    _feed(spark, _split(tables.services, f"{work}/parts", 1), f"{work}/source")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = jobs.service_lines_stream(tables, f"{work}/source", f"{work}/sink", f"{work}/ckpt")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert _rows(out) == _rows(ledger.service_revenue_lines(tables))
+
+
 def test_merged_batches_change_no_result(spark, tables, monkeypatch):
     """Lines fed in five batches, with a merge before every second one and one merge that fails."""
     monkeypatch.setattr(jobs, "MERGE_AFTER", 2)

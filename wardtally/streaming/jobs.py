@@ -23,7 +23,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..functions.expressions import day
 from ..plans import ledger
-from ..operators.joins import join_semi
+from ..operators import joins
+from ..operators.joins import bounded_broadcast, join_semi
 from ..schemas import TABLES
 from ..sinks.targets import path_exists, read_lines, rebalanced, write_text
 from ..sources.tables import Tables
@@ -170,7 +171,11 @@ def service_lines_stream(t: Tables, source: str, target: str, checkpoint: str,
         return found.groupBy("visit_id").agg(F.max("batch_id").alias("batch_id"))
 
     def latest_rows(found: DataFrame) -> DataFrame:
-        return join_semi(found, latest_visits(read_batches(spark, visits, visit_schema)), ["visit_id", "batch_id"]).select(*found.columns)
+        # Only visits that several batches have recomputed have older rows; these few go to the rows, not all rows to them.
+        again = (read_batches(spark, visits, visit_schema).groupBy("visit_id")
+                 .agg(F.max("batch_id").alias("_latest"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n"))
+        return (found.join(bounded_broadcast(again, again.count()), "visit_id", "left")
+                .filter(F.col("_latest").isNull() | (F.col("batch_id") == F.col("_latest"))).select(*found.columns))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batches(spark, arrived, STORED_LINES, batch_id)
@@ -179,7 +184,11 @@ def service_lines_stream(t: Tables, source: str, target: str, checkpoint: str,
         write_batch(batch.filter(F.col("visit_id").isNotNull()).withColumn(BUCKET, _bucket()), arrived, batch_id)
         touched = (read_batches(spark, arrived, STORED_LINES).filter(F.col("batch_id") == batch_id)
                    .select("visit_id").distinct())
-        cut = ledger.tables_of_visits(t.replace(services=lines_of_visits(spark, arrived, touched)), touched)
+        count = touched.count()
+        ids = bounded_broadcast(touched, count)
+        stored = t.replace(services=lines_of_visits(spark, arrived, ids))
+        # Too many visits to broadcast would move every other table once more, only to cut it.
+        cut = stored if count > joins.BROADCAST_ROW_LIMIT else ledger.tables_of_visits(stored, ids)
         write_batch(ledger.service_revenue_lines(cut), rows, batch_id)
         write_batch(touched, visits, batch_id)
 
