@@ -210,6 +210,23 @@ def test_slice_load_builds_only_the_slices_of_each_commit(spark):
     assert [r.rows for r in counts.collect()] == [2] * 6
 
 
+def test_resumed_load_builds_only_what_is_missing(spark):
+    start, end = dt.date(2025, 3, 1), dt.date(2025, 3, 12)
+    asked, target = [], tempfile.mkdtemp(prefix="slices-")
+
+    def report(low, high):
+        asked.append((low.day, high.day))
+        if asked == [(1, 4), (5, 8)]:
+            raise OSError("stopped")
+        return spark.createDataFrame([(d,) for i in range((high - low).days + 1) if (d := low + dt.timedelta(days=i))], "d date")
+
+    with pytest.raises(OSError, match="stopped"):
+        batches.load_by_slice(report, "d", start, end, 2, target)
+    counts = batches.load_by_slice(report, "d", start, end, 2, target, resume=True)
+    assert asked == [(1, 4), (5, 8), (5, 8), (9, 12)]
+    assert [r.rows for r in counts.collect()] == [2] * 6
+
+
 def test_chunks_leave_no_empty_file(spark):
     import glob
 

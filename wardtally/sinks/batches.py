@@ -69,6 +69,10 @@ def slice_counts(df: DataFrame) -> DataFrame:
             .orderBy(F.col("batch_start").asc_nulls_last()))
 
 
+def _slice_starts(low: _dt.date, high: _dt.date, days: int) -> list[_dt.date]:
+    return [low + _dt.timedelta(days=n) for n in range(0, (high - low).days + 1, days)]
+
+
 def _unfinished(spark: SparkSession, target: str, load: str) -> str | None:
     """Snapshot of a load of the same period and slices that has begun but not ended."""
     lines = targets.read_lines(spark, f"{target}/{LOADING_FILE}")
@@ -87,7 +91,7 @@ def load_by_slice(report: DataFrame | Callable[[_dt.date, _dt.date], DataFrame],
     NULL slice bounds).  Slices are committed in ``commits`` groups to a new
     snapshot, which readers see once all are written.  ``resume`` goes on with a stopped load of the same
     period and slice length: it keeps the slices that load committed and
-    writes all others whole.  Where no load was stopped, it loads afresh.
+    builds and writes all others whole.  Where no load was stopped, it loads afresh.
     """
     check_slice_days(days)
     build = report if callable(report) else lambda low, high: report
@@ -103,6 +107,11 @@ def load_by_slice(report: DataFrame | Callable[[_dt.date, _dt.date], DataFrame],
     for first in range(0, (end - start).days + 1, step):
         low = start + _dt.timedelta(days=first)
         high = min(end, low + _dt.timedelta(days=step - 1))
+        if not pending:
+            open_slices = [d for d in _slice_starts(low, high, days) if d not in done]
+            if not open_slices:
+                continue
+            low, high = open_slices[0], min(end, open_slices[-1] + _dt.timedelta(days=days - 1))
         labelled = assign_date_batch(build(low, high), date_col, start, end, days)
         if pending:
             labelled = labelled.withColumn(
