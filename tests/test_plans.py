@@ -123,3 +123,17 @@ def _moves_of_lines(df, spark, capsys):
 def test_lines_are_shuffled_once(spark, tables, capsys):
     assert _moves_of_lines(ledger.service_revenue_lines(tables), spark, capsys) == 1
     assert _moves_of_lines(ledger.medicine_revenue_lines(tables), spark, capsys) == 1
+
+
+@pytest.mark.parametrize("report", [ledger.service_revenue_lines, approval.approval_revenue_lines])
+def test_lines_are_not_sorted_for_each_lookup(spark, tables, report):
+    """Receipts and records are hashed when they are small enough, though nothing is broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = report(tables)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in final

@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 # "day of a timestamp" never depends on the machine zone, year-1 placeholder
 # dates are read as written, adaptive execution may re-plan joins and split
 # skewed partitions at run time, and partition overwrites replace only the
-# partitions written.
+# partitions written.  Report rows repeat the same names and take some twenty
+# times their shuffled size in memory, so tasks are given half of Spark's usual
+# amount; look-ups that stay below it are hashed, which spares sorting the lines.
 REPORT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInRead": "CORRECTED",
@@ -18,6 +20,8 @@ REPORT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A join on (visit, day) may reuse a partitioning on visit alone, so the
     # same-day reception join does not reshuffle lines already split by visit.
