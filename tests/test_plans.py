@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from wardtally.operators import joins
 from wardtally.plans import approval, followup, ledger
+from wardtally.sources import load_tables
 
 MARCH = (dt.date(2025, 3, 1), dt.date(2025, 3, 31))
 
@@ -137,3 +139,16 @@ def test_lines_are_not_sorted_for_each_lookup(spark, tables, report):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in final
+
+
+def test_period_of_many_visits_moves_no_table_to_cut_it(spark, sf_dir, monkeypatch):
+    half = (dt.date(2024, 7, 1), dt.date(2025, 3, 31))
+    cut = ledger.service_revenue_lines(load_tables(spark, sf_dir), period=half)
+    assert any("LeftSemi" in x for x in _optimized(cut))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 100)
+    whole = ledger.service_revenue_lines(load_tables(spark, sf_dir), period=half)
+    assert not any("LeftSemi" in x for x in _optimized(whole))
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
+    medicine = ledger.medicine_revenue_lines(load_tables(spark, sf_dir), period=half).collect()
+    monkeypatch.undo()
+    assert sorted(map(str, medicine)) == sorted(map(str, ledger.medicine_revenue_lines(load_tables(spark, sf_dir), period=half).collect()))

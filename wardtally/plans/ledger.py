@@ -67,10 +67,12 @@ def admitted_visits(t: Tables, period: tuple[_dt.date, _dt.date]) -> DataFrame:
 
 def know_admitted_visits(t: Tables, period: tuple[_dt.date, _dt.date], ids: Callable[[], DataFrame]) -> DataFrame:
     """Use ``ids`` as the visits admitted in the period, unless they are known already."""
+    name = f"admitted {period[0]} {period[1]}"
+
     def build() -> DataFrame:
         found = ids()
-        return bounded_broadcast(found, found.count())
-    return t.memo(f"admitted {period[0]} {period[1]}", build)
+        return bounded_broadcast(found, t.memo(f"number {name}", found.count))
+    return t.memo(name, build)
 
 
 def period_tables(t: Tables, period: tuple[_dt.date, _dt.date] | None) -> Tables:
@@ -78,9 +80,18 @@ def period_tables(t: Tables, period: tuple[_dt.date, _dt.date] | None) -> Tables
 
     Records and treatments are those that the remaining lines name, so facts
     per visit and per record are grouped from the period's rows only and come
-    out as they would from all history.  Without bounds nothing is cut.
+    out as they would from all history.  Without bounds nothing is cut, nor
+    where the visits are too many to broadcast: each cut would then move all
+    lines, while the reports drop other visits' lines in joins they make anyway.
+    Only the visits themselves are then cut, which moves nothing.
     """
-    return t if _is_open(period) else tables_of_visits(t, admitted_visits(t, period))
+    if _is_open(period):
+        return t
+    ids = admitted_visits(t, period)
+    many = t.memo(f"number admitted {period[0]} {period[1]}", ids.count) > joins.BROADCAST_ROW_LIMIT
+    if many:
+        return t.replace(visits=t.visits.filter(day("admitted_at").between(*map(date_lit, period))))
+    return tables_of_visits(t, ids)
 
 
 def tables_of_visits(t: Tables, ids: DataFrame) -> Tables:

@@ -89,7 +89,7 @@ class Tables:
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._memo: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame | int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -112,8 +112,8 @@ class Tables:
                     out.__dict__[key] = self.__dict__[key]
         return out
 
-    def memo(self, key: str, build) -> DataFrame:
-        """A derived frame built once per table set, so every plan that uses it shares one subplan."""
+    def memo(self, key: str, build) -> DataFrame | int:
+        """A derived frame or count made once per table set, so every plan that uses it shares one subplan."""
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
