@@ -237,6 +237,14 @@ def test_chunks_leave_no_empty_file(spark):
     assert sum(sizes) == 35 and min(sizes) > 0 and max(sizes) <= 10
 
 
+def test_chunks_keep_alike_rows_together(spark):
+    target = tempfile.mkdtemp(prefix="chunks-")
+    rows = spark.range(0, 4000, 1, 7).selectExpr("id", "id % 40 AS visit")
+    targets.load_chunked(rows, target, 0, together=["visit"])
+    files = targets.read_target(spark, target).selectExpr("visit", "input_file_name() AS file")
+    assert files.distinct().count() == 40 and files.count() == 4000
+
+
 def test_scan_fails_on_wrong_type_or_missing_column(spark):
     from wardtally.sources.tables import SchemaMismatch, scan_table
     folder = tempfile.mkdtemp(prefix="src-")

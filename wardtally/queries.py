@@ -344,7 +344,7 @@ def load_chunked(spark: SparkSession, location: str, rows_per_chunk: int = 1000,
                  target: str | None = None) -> DataFrame:
     t = load_tables(spark, location)
     return targets.load_chunked(ledger.revenue_ledger(t, start, end), _target(spark, "load_chunked", target),
-                                rows_per_chunk)
+                                rows_per_chunk, together=["visit_id", "admission_date"])
 
 
 def ledger_load_by_batch(spark: SparkSession, location: str, start: _dt.date | None = None,

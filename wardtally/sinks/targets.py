@@ -217,16 +217,18 @@ def clear_columns(spark: SparkSession, target: str, first: int = 1, last: int =
     return load_overwrite(current.select(*cols), target)
 
 
-def load_chunked(df: DataFrame, target: str, rows_per_chunk: int = 1000) -> DataFrame:
+def load_chunked(df: DataFrame, target: str, rows_per_chunk: int = 1000, together: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` with at most ``rows_per_chunk`` rows per file (no limit when <= 0).
 
+    Rows with the same ``together`` columns stay close to each other, so alike
+    rows are shuffled and stored in less space.
     Returns one row per data file written with its row count, computed from
     the files themselves.
     """
     spark = df.sparkSession
     limit = rows_per_chunk if rows_per_chunk and rows_per_chunk > 0 else None
     # The rebalance leaves no empty partition, which would be written as an empty file.
-    path = load_overwrite(df.hint("rebalance"), target, max_records_per_file=limit)
+    path = load_overwrite(rebalanced(df, together), target, max_records_per_file=limit)
     files = spark.read.parquet(path).select(F.input_file_name().alias("file"))
     return files.groupBy("file").agg(F.count(F.lit(1)).alias("rows")).select("rows")
 
