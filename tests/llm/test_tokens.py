@@ -53,3 +53,13 @@ def test_count_at_every_prefix_equals_the_library(documents, library):
     for i, text in enumerate(texts):
         plain = library.normalizer.normalize_str(text or "") if text and "\n" not in text else text or ""
         assert got[i] == [len(library.encode(plain[:n], add_special_tokens=False).ids) for n in range(1, len(plain) + 1)], text
+
+
+def test_words_share_the_work_on_their_beginnings():
+    """A new word costs only the bytes after a known beginning, also when it stands in other punctuation."""
+    counter = token_counts.PrefixCounter(vocabulary(read_vocabulary()))
+    done = []
+    extended = counter._extended
+    counter._extended = lambda more, *begun: done.append(more) or extended(more, *begun)
+    counter.after_characters("unbelievable, unbelievably (unbelievable)")
+    assert [d for d in done if len(d) > 1] == ["unbeli", "evable", "evably"]

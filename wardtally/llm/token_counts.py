@@ -17,16 +17,24 @@ from wardtally.llm.vocabulary import WORD_END, Vocabulary, read_vocabulary, voca
 
 # Words and token pairs that a worker remembers.
 REMEMBERED = 500_000
-# Longest beginning of a word, in bytes, that is remembered for other words.
-SHARED = 5
+# Longest text between two spaces, in characters, that is remembered.
+LONGEST = 40
+# Length of the beginnings, in bytes, on which words share the work, and how many are remembered.
+SHARED = 6
+BEGINNINGS = 100_000
+# Steps of a space.
+SPACE = bytes(4)
 
 
-def _packed_steps(counts: list[int]) -> bytes:
-    return array("i", map(sub, counts, [0, *counts])).tobytes()
+def _packed_steps(counts: list[int], word: bool = True) -> bytes:
+    """Differences of the counts as 32-bit numbers, doubled; an odd one marks the end of a word."""
+    doubled = [2 * n for n in counts]
+    doubled[-1] += word
+    return array("i", map(sub, doubled, [0, *doubled])).tobytes()
 
 
 class _Steps(dict):
-    """By how many tokens each further character of a word, or of a blank, changes the count; packed 32-bit numbers."""
+    """By how many tokens each further character of a word, or of a blank, changes the count; packed."""
 
     def __init__(self, counter: PrefixCounter):
         self.counter = counter
@@ -34,31 +42,39 @@ class _Steps(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        self[piece] = _packed_steps(self.counter.by_character(piece))
+        self[piece] = _packed_steps(self.counter.by_character(piece), piece[0] not in self.counter.vocab.blanks)
         return self[piece]
 
 
-class PrefixCounter:
-    """Exact token counts of all prefixes of a word.
+class _JoinedSteps(dict):
+    """Steps of texts between two spaces, such as a word with its comma."""
 
-    The encoding of a prefix is that of a shorter prefix and one more token,
-    where the last two tokens stand side by side also when encoded together.
-    So each prefix needs only the last token and the count of shorter ones.
-    """
+    def __init__(self, counter: PrefixCounter):
+        self.counter = counter
+
+    def __missing__(self, text: str) -> bytes:
+        packed = b"".join([self.counter.steps[p] for p in self.counter.vocab.pieces(text)])
+        if len(text) <= LONGEST:
+            if len(self) > REMEMBERED:
+                self.clear()
+            self[text] = packed
+        return packed
+
+
+class _Neighbours(dict):
+    """Whether encoding the text of two tokens gives these two tokens again; any token may begin a word."""
 
     def __init__(self, vocab: Vocabulary):
-        self.vocab = vocab
         self.rank = {pair: i for i, pair in enumerate(vocab.merges)}
-        self.inner = {t for t in vocab.ids if not t.endswith(WORD_END)}
-        self.final = {t.removesuffix(WORD_END) for t in vocab.ids if t.endswith(WORD_END)}
-        self.either = self.inner | self.final
-        self.longest = max(map(len, self.either))
-        self.stable: dict[tuple[str, str], bool] = {}
-        self.begun: dict[str, tuple[str, int, int]] = {}
-        self.steps = _Steps(self)
 
-    def _side_by_side(self, left: str, right: str) -> bool:
-        """Whether encoding the text of both tokens gives these two tokens again."""
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        left, right = pair
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[pair] = not left or self._apart(left, right)
+        return self[pair]
+
+    def _apart(self, left: str, right: str) -> bool:
         parts = [*left, *right.removesuffix(WORD_END)]
         if right.endswith(WORD_END):
             parts[-1] += WORD_END
@@ -70,35 +86,67 @@ class PrefixCounter:
                 break
             at = ranks.index(low)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        if len(self.stable) > REMEMBERED:
-            self.stable.clear()
-        self.stable[left, right] = parts == [left, right] and (left, right) not in rank
-        return self.stable[left, right]
+        return parts == [left, right] and (left, right) not in rank
+
+
+class _Endings(dict):
+    """Tokens that a text ends with, longest first, with their lengths: those within words, and those that end one."""
+
+    def __init__(self, vocab: Vocabulary):
+        self.ids = vocab.ids
+
+    def __missing__(self, text: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
+        ends = [(text[i:], len(text) - i) for i in range(len(text))]
+        self[text] = ([e for e in ends if e[0] in self.ids],
+                      [(t + WORD_END, n) for t, n in ends if t + WORD_END in self.ids])
+        return self[text]
+
+
+class PrefixCounter:
+    """Exact token counts of all prefixes of a word.
+
+    The encoding of a prefix is that of a shorter prefix and one more token,
+    where the last two tokens stand side by side also when encoded together.
+    So each prefix needs only the last token and the count of shorter ones.
+    The tokens it may end with follow from its longest ending that begins a token.
+    """
+
+    def __init__(self, vocab: Vocabulary):
+        self.vocab = vocab
+        self.beginnings = {t[:n] for t in (t.removesuffix(WORD_END) for t in vocab.ids) for n in range(len(t) + 1)}
+        self.endings = _Endings(vocab)
+        self.side_by_side = _Neighbours(vocab)
+        self.begun: dict[str, tuple[str, list[str], list[int], list[int]]] = {}
+        self.steps = _Steps(self)
+        self.joined = _JoinedSteps(self)
 
-    def _extended(self, text: str, last: list[str], count: list[int]) -> tuple[str, int, int]:
-        """Last token and count of ``text`` within a word, and its count as a whole word.
+    def _extended(self, more: str, ending: str, last: list[str], count: list[int],
+                  closed: list[int]) -> tuple[str, list[str], list[int], list[int]]:
+        """Go on with a word by the bytes ``more``.
 
-        ``last`` and ``count`` hold the former two of each shorter prefix.
+        ``ending`` is the longest ending so far that begins a token, ``last``
+        and ``count`` hold the last token and the count of each prefix within
+        the word, ``closed`` its count as a whole word.
         """
-        end, token, tokens, whole = len(last), None, 0, 0
-        stable = self.stable
-        for start in range(max(0, end - self.longest), end):
-            part = text[start:end]
-            if part not in self.either:
-                continue
-            before = last[start]
-            if token is None and part in self.inner:
-                good = not start or stable.get((before, part))
-                if good or good is None and self._side_by_side(before, part):
-                    token, tokens = part, count[start] + 1
-            if not whole and part in self.final:
-                part += WORD_END
-                good = not start or stable.get((before, part))
-                if good or good is None and self._side_by_side(before, part):
-                    whole = count[start] + 1
-            if whole and token is not None:
-                return token, tokens, whole
-        raise ValueError("the vocabulary lacks a byte")
+        beginnings, endings, side_by_side = self.beginnings, self.endings, self.side_by_side
+        last, count, closed = last.copy(), count.copy(), closed.copy()
+        for byte in more:
+            ending += byte
+            while ending not in beginnings:
+                ending = ending[1:]
+            within, final = endings[ending]
+            for token, size in final:
+                if side_by_side[last[-size], token]:
+                    closed.append(count[-size] + 1)
+                    break
+            for token, size in within:
+                if side_by_side[last[-size], token]:
+                    count.append(count[-size] + 1)
+                    last.append(token)
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a byte")
+        return ending, last, count, closed
 
     def prefixes(self, word: str) -> list[int]:
         """Tokens of each prefix of the word's bytes, the first byte's first; each prefix ends as a word does.
@@ -106,19 +154,13 @@ class PrefixCounter:
         Words that begin alike share the work on their beginnings.
         """
         text = self.vocab.symbols(word)
-        last, count, closed = [""], [0], []
-        for end in range(1, len(text) + 1):
-            begun = self.begun.get(text[:end]) if end <= SHARED else None
-            if begun is None:
-                begun = self._extended(text, last, count)
-                if end <= SHARED:
-                    if len(self.begun) > REMEMBERED:
-                        self.begun.clear()
-                    self.begun[text[:end]] = begun
-            last.append(begun[0])
-            count.append(begun[1])
-            closed.append(begun[2])
-        return closed
+        start = text[:SHARED]
+        begun = self.begun.get(start)
+        if begun is None:
+            if len(self.begun) > BEGINNINGS:
+                self.begun.clear()
+            begun = self.begun[start] = self._extended(start, "", [""], [0], [])
+        return self._extended(text[SHARED:], *begun)[3]
 
     def _tokens(self, text: str) -> int:
         return sum(self.prefixes(w)[-1] for w in self.vocab.words(text))
@@ -142,15 +184,17 @@ class PrefixCounter:
 
     def after_characters(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of the normalised text up to each character, and up to the end of each word."""
-        pieces, steps = self.vocab.pieces(text), self.steps
-        if self.vocab.special.keys().isdisjoint(pieces):
-            packed = [steps[p] for p in pieces]
-        else:
-            packed = [self._within_special("" if before in self.vocab.special else before, p) if p in self.vocab.special else steps[p]
-                      for before, p in zip(["", *pieces], pieces)]
-        counts = np.cumsum(np.frombuffer(b"".join(packed), np.int32), dtype=np.int32)
-        ends = counts[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))) - 1]
-        return counts, ends[np.diff(ends, prepend=0) > 0]
+        steps, packed, before = self.joined, [], ""
+        for i, part in enumerate(parts := self.vocab.parts(text)):
+            if i % 2:
+                packed.append(self._within_special(before, part))
+            else:
+                # No word holds a space.
+                packed.append(SPACE.join([steps[t] for t in part.split(" ")]))
+                before = self.vocab.pieces(part)[-1] if part and len(parts) > 1 else ""
+        found = np.frombuffer(b"".join(packed), np.int32)
+        counts = np.cumsum(found >> 1, dtype=np.int32)
+        return counts, counts[(found & 1).astype(bool)]
 
 
 @lru_cache(maxsize=2)

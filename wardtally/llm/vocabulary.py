@@ -36,34 +36,34 @@ class Vocabulary:
         self._words = regex.compile(split).findall
         self._pieces = regex.compile(rf"{split}|\p{{White_Space}}+").findall
         self.blanks = set(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3001)))))
-        self._special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
+        self._special = regex.compile(f"({'|'.join(map(regex.escape, self.special))})") if self.special else None
         # Printable bytes stand for themselves, the others for the characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self._bytes = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
+    def parts(self, text: str | None) -> list[str]:
+        """The normalised text, cut at the special tokens that it spells out: these are every second part."""
+        text = text or ""
+        spelt = self._special and any(t in text for t in self.special)
+        # Each capital is lowered by itself, also a sigma at the end of a word.
+        return [part if i % 2 else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                for i, part in enumerate(self._special.split(text) if spelt else [text])]
+
     def _split(self, text: str | None, find: Callable[[str], list[str]]) -> list[str]:
-        def plain(part: str) -> list[str]:
-            # Each capital is lowered by itself, also a sigma at the end of a word.
-            return find(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-
-        if not text:
-            return []
-        if self._special is None or not self._special.search(text):
-            return plain(text)
-        found, at = [], 0
-        for match in self._special.finditer(text):
-            found += [*plain(text[at:match.start()]), match[0]]
-            at = match.end()
-        return found + plain(text[at:])
+        first, *others = self.parts(text)
+        found = find(first)
+        for special, plain in zip(others[::2], others[1::2]):
+            found += [special, *find(plain)]
+        return found
 
     def words(self, text: str | None) -> list[str]:
         """Words of ``text`` in order; special tokens that it spells out are words of their own."""
         return self._split(text, self._words)
 
-    def pieces(self, text: str | None) -> list[str]:
-        """Words of ``text`` and the blanks between them, which together are the whole normalised text."""
-        return self._split(text, self._pieces)
+    def pieces(self, plain: str) -> list[str]:
+        """Words of a normalised text without special tokens and the blanks between them, which together are all of it."""
+        return self._pieces(plain)
 
     def symbols(self, word: str) -> str:
         """The word's UTF-8 bytes, one character each."""
